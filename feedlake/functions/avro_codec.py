@@ -249,6 +249,45 @@ RECORDS_DDL = ("struct<error: string, records: array<struct<"
                + ", bad_field: string>>>")
 
 
+_FIRST_TYPE = T.StructType(
+    [T.StructField("error", T.StringType()), T.StructField("n_records", T.IntegerType()),
+     T.StructField("bad_field", T.StringType())]
+    + [T.StructField(n, T.LongType() if t == "bigint" else
+                     T.IntegerType() if t == "int" else T.StringType())
+       for n, t in WIRE_FIELDS])
+
+
+def _first_records(payloads: pd.Series) -> pd.DataFrame:
+    columns: dict[str, list] = {f.name: [] for f in _FIRST_TYPE.fields}
+    for payload in payloads:
+        row: dict = {}
+        if payload is not None:
+            try:
+                _, records = read_container(payload)
+                row["n_records"] = len(records)
+                if records:
+                    row.update(_wire_record(records[0]))
+            except (AvroError, RecursionError, KeyError, TypeError, ValueError) as exc:
+                row = {"error": str(exc) or type(exc).__name__, "n_records": 0}
+        for name, values in columns.items():
+            values.append(row.get(name))
+    out = {}
+    for f in _FIRST_TYPE.fields:
+        if isinstance(f.dataType, T.IntegerType):
+            out[f.name] = pd.array(columns[f.name], dtype="Int32")
+        elif isinstance(f.dataType, T.LongType):
+            out[f.name] = pd.array(columns[f.name], dtype="Int64")
+        else:
+            out[f.name] = pd.Series(columns[f.name], dtype=object)
+    return pd.DataFrame(out)
+
+
+# Marked nondeterministic only as an optimization barrier: it keeps Catalyst
+# from copying the call (and everything built on it) into pushed-down
+# filters, so each payload is decoded once.
+_first_udf = F.pandas_udf(_first_records, _FIRST_TYPE).asNondeterministic()
+
+
 def is_avro_container(data: Column) -> Column:
     """True when the bytes start with the container magic ``4F 62 6A 01``."""
     return F.coalesce(F.substring(data, 1, 4) == F.lit(AVRO_MAGIC), F.lit(False))
@@ -261,3 +300,9 @@ def avro_records(data: Column) -> Column:
     """
     decoded = _containers_udf(F.when(is_avro_container(data), data))
     return F.from_json(decoded, RECORDS_DDL)
+
+
+def avro_first_record(data: Column) -> Column:
+    """``struct<error, n_records, bad_field, 20 wire fields>`` of the first
+    record of container payloads; all fields null for other rows."""
+    return _first_udf(F.when(is_avro_container(data), data))

@@ -13,77 +13,96 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.avro_codec import avro_records, is_avro_container
+from feedlake.functions.avro_codec import avro_first_record, is_avro_container
 from feedlake.functions.payloads import epoch_seconds, json_value, parse_time_text, \
     time_text, utf8_text
 from feedlake.schemas import POST_COLUMNS, POST_FIELDS, TIME_FIELDS, WIRE_COLUMNS
 
-_INT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+def _typed_keys(names: list[str], allowed: str) -> str:
+    """Regex finding a key of ``names`` whose type is not one of ``allowed``."""
+    return rf"(?:<|, )({'|'.join(names)}): (?!(?:{allowed})[,>])"
 
 
-def _json_field(v: Column, name: str, typ: str) -> tuple[Column, Column, Column]:
-    """(value, ok, present) of one post field of a parsed JSON object."""
-    path = f"$.{name}"
-    sub = F.variant_get(v, path, "variant")
-    kind = F.schema_of_variant(sub)
-    is_null = sub.isNull() | F.is_variant_null(sub)
-    if typ == "int":
-        value = F.when(kind.isin(_INT_TYPES), F.try_variant_get(v, path, "int"))
-    elif typ == "timestamp":
-        value = parse_time_text(F.when(kind == "STRING", F.variant_get(v, path, "string")))
-    else:
-        value = F.when(kind == "STRING", F.variant_get(v, path, "string"))
-    return value, is_null | value.isNotNull(), sub.isNotNull()
+_INT_NAMES = [n for n, t in POST_FIELDS if t == "int"]
+_TEXT_NAMES = [n for n, t in POST_FIELDS if t != "int"]
+# A counter or the layer holding something other than an integer or null.
+_BAD_INT = _typed_keys(_INT_NAMES, "TINYINT|SMALLINT|INT|BIGINT|VOID")
+# A text or time field holding something other than a string or null.
+_BAD_TEXT = _typed_keys(_TEXT_NAMES, "STRING|VOID")
+# Any post key at all.
+_ANY_KEY = rf"(?:<|, )(?:{'|'.join(POST_COLUMNS)}): "
+# All post fields as JSON types: integers as BIGINT, times still as text.
+_JSON_ROW = "struct<" + ", ".join(
+    f"{n}: {'bigint' if t == 'int' else 'string'}" for n, t in POST_FIELDS) + ">"
 
 
 def parse_posts(df: DataFrame, data: str = "data") -> DataFrame:
-    """Adds ``format``, the 21 post fields and ``reason`` (null for posts)."""
-    staged = df.select(
-        "*",
-        utf8_text(F.col(data)).alias("_text"),
-        avro_records(F.col(data)).alias("_avro"),
-    ).select("*", json_value(F.col("_text")).alias("_json"))
-
-    json_cols, json_bad, present = {}, [], []
+    """Adds ``format``, the 21 post fields and ``reason`` (null for posts).
+
+    JSON objects are parsed once into a VARIANT.  ``schema_of_variant``
+    gives the object's key types in one string, which three regular
+    expressions check; one struct-typed ``try_variant_get`` then reads all
+    values.  Avro containers are decoded by ``avro_first_record``.
+    """
+    body = F.col(data)
+    text = utf8_text(body)
+    kind = (F.when(body.isNull(), "null").when(F.length(body) == 0, "empty")
+             .when(is_avro_container(body), "avro").when(text.isNull(), "invalid")
+             .otherwise("text"))
+    # JSON is parsed and typed below the Avro decoder; the decoder's node is
+    # a barrier that filters on the result stop at, so they read these
+    # columns instead of parsing each payload again.
+    staged = (df.select("*", kind.alias("_kind"), json_value(text).alias("_json"))
+                .select("*", F.schema_of_variant("_json").alias("_jtypes"),
+                        F.try_variant_get("_json", "$", _JSON_ROW).alias("_jrow"))
+                .select("*", avro_first_record(body).alias("_avro")))
+
+    jrow = F.col("_jrow")
+    json_cols = {}
+    bad_time = []
     for name, typ in POST_FIELDS:
-        value, ok, has = _json_field(F.col("_json"), name, typ)
-        json_cols[name] = value
-        why = "unreadable time" if typ == "timestamp" else "wrong type"
-        json_bad.append(F.when(~ok, F.lit(f"{why}: {name}")))
-        present.append(has)
-    any_key = present[0]
-    for has in present[1:]:
-        any_key = any_key | has
-    json_reason = F.coalesce(*json_bad, F.when(~any_key, F.lit("no post fields")))
-
-    first = F.element_at(F.col("_avro.records"), 1)
+        if typ == "timestamp":
+            json_cols[name] = parse_time_text(jrow[name])
+            bad_time.append(F.when(jrow[name].isNotNull() & json_cols[name].isNull(),
+                                   F.lit(f"unreadable time: {name}")))
+        elif typ == "int":
+            json_cols[name] = F.when(jrow[name].between(-2**31, 2**31 - 1), jrow[name])
+        else:
+            json_cols[name] = jrow[name]
+    out_of_range = [F.when(jrow[n].isNotNull() & ~jrow[n].between(-2**31, 2**31 - 1),
+                           F.lit(f"wrong type: {n}")) for n in _INT_NAMES]
+    types = F.col("_jtypes")
+    bad_int = F.regexp_extract(types, _BAD_INT, 1)
+    bad_text = F.regexp_extract(types, _BAD_TEXT, 1)
+    json_reason = F.coalesce(
+        F.when(~types.rlike(_ANY_KEY), F.lit("no post fields")),
+        F.when(bad_int != "", F.concat(F.lit("wrong type: "), bad_int)),
+        F.when(bad_text != "", F.concat(F.lit("wrong type: "), bad_text)),
+        *out_of_range, *bad_time)
+
+    avro = F.col("_avro")
     avro_cols = {}
     for name, _ in POST_FIELDS:
         if name == "poster":
             avro_cols[name] = F.lit(None).cast("string")
         elif name in TIME_FIELDS:
-            avro_cols[name] = F.timestamp_seconds(first[name])
+            avro_cols[name] = F.timestamp_seconds(avro[name])
         else:
-            avro_cols[name] = first[name]
-    avro_reason = (F.when(F.col("_avro.error").isNotNull(),
-                          F.concat(F.lit("unreadable avro: "), F.col("_avro.error")))
-                    .when(F.size(F.col("_avro.records")) < 1, F.lit("empty avro container"))
-                    .when(first["bad_field"].isNotNull(),
-                          F.concat(F.lit("wrong type: "), first["bad_field"])))
-
-    is_avro = is_avro_container(F.col(data))
-    fmt = (F.when(F.col(data).isNull(), None)
-            .when(F.length(F.col(data)) == 0, None)
-            .when(is_avro, "avro")
-            .when(F.col("_json").isNotNull(), "json"))
-    reason = (F.when(F.col(data).isNull(), "null payload")
-               .when(F.length(F.col(data)) == 0, "empty payload")
-               .when(is_avro, avro_reason)
-               .when(F.col("_text").isNull(), "invalid utf-8")
-               .when(F.col("_json").isNull(), "not a json object")
-               .otherwise(json_reason))
-    fields = [F.when(fmt == "avro", avro_cols[n]).when(fmt == "json", json_cols[n])
-              .cast(t).alias(n) for n, t in POST_FIELDS]
+            avro_cols[name] = avro[name]
+    avro_reason = (F.when(avro["error"].isNotNull(),
+                          F.concat(F.lit("unreadable avro: "), avro["error"]))
+                    .when(avro["n_records"] < 1, F.lit("empty avro container"))
+                    .when(avro["bad_field"].isNotNull(),
+                          F.concat(F.lit("wrong type: "), avro["bad_field"])))
+
+    k = F.col("_kind")
+    is_json = F.col("_json").isNotNull()
+    fmt = F.when(k == "avro", "avro").when(is_json, "json")
+    reason = (F.when(k == "null", "null payload").when(k == "empty", "empty payload")
+               .when(k == "avro", avro_reason).when(k == "invalid", "invalid utf-8")
+               .when(~is_json, "not a json object").otherwise(json_reason))
+    fields = [F.when(k == "avro", avro_cols[n]).when(is_json, json_cols[n]).cast(t).alias(n)
+              for n, t in POST_FIELDS]
     return staged.select(*df.columns, fmt.alias("format"), *fields, reason.alias("reason"))
 
 
