@@ -119,3 +119,98 @@ def generate_posts_per_tick(spark: SparkSession, root: str, per_tick: int = 100,
     ticks = (events.where(F.col("resource").endswith(TICK_TOPIC))
                    .select("event_id").distinct())
     return tick_posts(ticks, per_tick, seed, as_of)
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------
+_ANY_NULL_COUNTER = " OR ".join(f"{c} IS NULL" for c in COUNTERS)
+
+ENGAGEMENT_BY_SOURCE_SQL = f"""
+SELECT source, count(*)::BIGINT AS posts,
+       coalesce(sum(like_count), 0)::BIGINT AS likes,
+       coalesce(sum(dislike_count), 0)::BIGINT AS dislikes,
+       coalesce(sum(comment_count), 0)::BIGINT AS comments,
+       coalesce(sum(share_count), 0)::BIGINT AS shares,
+       coalesce(sum(view_count), 0)::BIGINT AS views,
+       count(*) FILTER (WHERE {_ANY_NULL_COUNTER})::BIGINT AS rows_with_null_counter,
+       avg(like_count)::DOUBLE AS avg_likes
+FROM posts GROUP BY source
+"""
+
+TOP_AUTHORS_BY_LIKES_SQL = """
+SELECT (row_number() OVER (ORDER BY total_likes DESC, author_id))::INT AS rank,
+       author_id, posts, total_likes
+FROM (SELECT author_id, count(*)::BIGINT AS posts,
+             coalesce(sum(like_count), 0)::BIGINT AS total_likes
+      FROM posts WHERE author_id IS NOT NULL GROUP BY author_id)
+QUALIFY rank <= 10
+"""
+
+DAILY_POST_VOLUME_SQL = """
+SELECT (created_time AT TIME ZONE 'UTC')::DATE AS date, source,
+       count(*)::BIGINT AS rows, count(DISTINCT doc_id)::BIGINT AS distinct_docs
+FROM posts GROUP BY ALL
+"""
+
+FETCH_BEFORE_CREATE_SQL = """
+SELECT source, count(*)::BIGINT AS posts,
+       count(*) FILTER (WHERE fetched_time IS NOT NULL AND created_time IS NOT NULL)::BIGINT
+           AS comparable,
+       count(*) FILTER (WHERE fetched_time < created_time)::BIGINT AS fetched_first,
+       CASE WHEN comparable = 0 THEN NULL ELSE fetched_first::DOUBLE / comparable END AS share
+FROM posts GROUP BY source
+"""
+
+TAG_FREQUENCY_SQL = """
+SELECT tag, count(*)::BIGINT AS occurrences, count(DISTINCT doc_id)::BIGINT AS posts
+FROM (SELECT doc_id, unnest(string_split(tag, ',')) AS tag FROM posts WHERE tag IS NOT NULL)
+WHERE length(tag) > 0
+GROUP BY tag
+"""
+
+CONTENT_WORD_COUNT_SQL = r"""
+SELECT word, count(*)::BIGINT AS count
+FROM (SELECT unnest(regexp_extract_all(content, '[\p{L}\p{N}_'']+')) AS word FROM posts)
+GROUP BY word
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT doc_id, md5_id, fetched_time, copies
+FROM (SELECT *, count(*)::BIGINT AS copies FROM posts GROUP BY ALL)
+WHERE copies > 1
+"""
+
+MD5_COLLISIONS_SQL = """
+SELECT md5_id, list(DISTINCT doc_id ORDER BY doc_id) AS doc_ids,
+       count(DISTINCT doc_id)::BIGINT AS n_doc_ids, count(*)::BIGINT AS n_rows
+FROM posts WHERE md5_id IS NOT NULL AND doc_id IS NOT NULL
+GROUP BY md5_id HAVING count(DISTINCT doc_id) >= 2
+"""
+
+WIRE_PROJECTION_SQL = """
+SELECT article_layer, author, author_id, category, comment_count, content,
+       floor(epoch_us(created_time) / 1000000)::BIGINT AS created_time, dislike_count,
+       doc_id, floor(epoch_us(fetched_time) / 1000000)::BIGINT AS fetched_time,
+       image_url, like_count, link, md5_id, share_count, source, tag, title, uid, view_count
+FROM posts
+"""
+
+VIOLATIONS_SQL = f"""
+SELECT doc_id, md5_id, violations FROM (
+  SELECT doc_id, md5_id, list_filter([
+    CASE WHEN NOT coalesce(regexp_full_match(doc_id, '[0-9a-f]{{32}}'), true)
+           OR NOT coalesce(regexp_full_match(md5_id, '[0-9a-f]{{32}}'), true)
+         THEN 'bad_id' END,
+    CASE WHEN {" OR ".join(f"coalesce({c} < 0 OR {c} > 999, false)" for c in COUNTERS)}
+         THEN 'counter' END,
+    CASE WHEN coalesce(article_layer NOT IN (0, 1), true) THEN 'layer' END,
+    CASE WHEN {" OR ".join(f"{c} IS NULL" for c in
+                            ["article_layer", "author", "author_id", "category", "content",
+                             "created_time", "doc_id", "fetched_time", "image_url", "link",
+                             "md5_id", "poster", "source", "tag", "title", "uid"])}
+         THEN 'missing' END,
+    CASE WHEN coalesce(source NOT IN ('NEWS', 'FORUM', 'BLOG'), true) THEN 'source' END,
+    CASE WHEN coalesce(length(content) > 2000, false) THEN 'too_long' END
+  ], lambda x: x IS NOT NULL) AS violations
+  FROM posts)
+WHERE len(violations) > 0
+"""

@@ -135,3 +135,75 @@ def purchase_model_coefficients(spark: SparkSession, root: str, name: str = MODE
     model_root = run_folder(spark, "models")
     train_purchase_model(sessions, model_root, name).unpersist()
     return m.coefficients(m.load(model_root, name), spark)
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------
+_LABEL = "CASE WHEN totals.transactions IS NULL THEN 0 ELSE 1 END"
+_FEATURES = f"""fullVisitorId, visitId, table_suffix, ({_LABEL})::INT AS label,
+       coalesce(device.operatingSystem, '') AS os, device.isMobile AS is_mobile,
+       coalesce(geoNetwork.country, '') AS country,
+       coalesce(totals.pageviews, 0)::BIGINT AS pageviews"""
+_REVENUE = "coalesce(sum(totals.transactionRevenue), 0)::DOUBLE / 1000000"
+
+SHARD_SCAN_SQL = """
+SELECT * FROM web_sessions WHERE table_suffix BETWEEN '20160801' AND '20170631'
+"""
+
+TRAINING_FEATURES_SQL = f"""
+SELECT {_FEATURES} FROM web_sessions WHERE table_suffix BETWEEN '20160801' AND '20170631'
+"""
+
+CAPPED_TRAINING_SQL = f"""
+SELECT {_FEATURES} FROM web_sessions WHERE table_suffix BETWEEN '20160801' AND '20170631'
+ORDER BY table_suffix NULLS FIRST, fullVisitorId NULLS FIRST, visitId NULLS FIRST,
+         visitStartTime NULLS FIRST
+LIMIT 100000
+"""
+
+CONVERSION_BY_DEVICE_SQL = f"""
+SELECT coalesce(device.operatingSystem, '') AS os, device.isMobile AS is_mobile,
+       count(*)::BIGINT AS sessions, sum({_LABEL})::BIGINT AS purchases,
+       sum({_LABEL})::DOUBLE / count(*) AS rate
+FROM web_sessions GROUP BY ALL
+"""
+
+CONVERSION_BY_COUNTRY_SQL = f"""
+SELECT coalesce(geoNetwork.country, '') AS country, count(*)::BIGINT AS sessions,
+       sum({_LABEL})::BIGINT AS purchases, sum({_LABEL})::DOUBLE / count(*) AS rate,
+       {_REVENUE} AS revenue
+FROM web_sessions GROUP BY ALL
+"""
+
+DAILY_KPIS_SQL = f"""
+SELECT table_suffix, count(*)::BIGINT AS sessions,
+       count(DISTINCT fullVisitorId)::BIGINT AS visitors,
+       coalesce(sum(totals.pageviews), 0)::BIGINT AS pageviews,
+       coalesce(sum(totals.transactions), 0)::BIGINT AS transactions,
+       coalesce(sum(totals.bounces), 0)::BIGINT AS bounces,
+       {_REVENUE} AS revenue
+FROM web_sessions GROUP BY table_suffix
+"""
+
+REVENUE_BY_CHANNEL_SQL = f"""
+SELECT channelGrouping, count(*)::BIGINT AS sessions,
+       coalesce(sum(totals.transactions), 0)::BIGINT AS transactions, {_REVENUE} AS revenue
+FROM web_sessions GROUP BY channelGrouping
+"""
+
+TOP_VISITORS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY sessions DESC, fullVisitorId))::INT AS rank,
+       fullVisitorId, sessions, purchases
+FROM (SELECT fullVisitorId, count(*)::BIGINT AS sessions, sum({_LABEL})::BIGINT AS purchases
+      FROM web_sessions WHERE fullVisitorId IS NOT NULL GROUP BY fullVisitorId)
+QUALIFY rank <= 10
+"""
+
+DEDUP_SESSIONS_SQL = "SELECT DISTINCT * FROM web_sessions"
+
+MISFILED_SQL = """
+SELECT table_suffix, count(*)::BIGINT AS sessions,
+       count(*) FILTER (WHERE date IS NULL OR date IS DISTINCT FROM table_suffix)::BIGINT
+           AS misfiled,
+       misfiled::DOUBLE / sessions AS misfiled_share
+FROM web_sessions GROUP BY table_suffix
+"""

@@ -115,3 +115,57 @@ def checked_word_count_in_files(spark: SparkSession, input_folder: str, output_f
 def word_count_table(spark: SparkSession, root: str) -> DataFrame:
     """Unicode word count over the ``corpus_lines`` table: word, count, line."""
     return wc.with_count_lines(wc.count_words(_lines(spark, root), "value"))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------
+# Word rules in RE2 syntax; both engines read \p{L} and \p{N} as Unicode classes.
+_WORDS_SQL = r"regexp_extract_all(value, '[\p{L}\p{N}_'']+')"
+_ASCII_WORDS_SQL = r"regexp_extract_all(value, '[A-Za-z'']+')"
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*)::BIGINT AS count, word || ': ' || count(*)::BIGINT AS line
+FROM (SELECT unnest({_WORDS_SQL}) AS word FROM corpus_lines)
+GROUP BY word
+"""
+
+ASCII_WORD_COUNT_SQL = f"""
+SELECT word, count(*)::BIGINT AS count, word || ': ' || count(*)::BIGINT AS line
+FROM (SELECT unnest({_ASCII_WORDS_SQL}) AS word FROM corpus_lines)
+GROUP BY word
+"""
+
+KEPT_WORD_COUNT_SQL = f"""
+SELECT word, count(*)::BIGINT AS count, word || ': ' || count(*)::BIGINT AS line
+FROM (SELECT unnest({_WORDS_SQL}) AS word FROM corpus_lines)
+WHERE regexp_matches(word, '^(?:Flourish|stomach)')
+GROUP BY word
+"""
+
+TOKENS_SQL = f"""
+SELECT line_id, unnest(range(1, len(w) + 1))::INT AS position, unnest(w) AS word
+FROM (SELECT line_id, {_WORDS_SQL} AS w FROM corpus_lines)
+"""
+
+ASCII_TOKENS_SQL = f"""
+SELECT line_id, unnest(range(1, len(w) + 1))::INT AS position, unnest(w) AS word
+FROM (SELECT line_id, {_ASCII_WORDS_SQL} AS w FROM corpus_lines)
+"""
+
+WORD_COUNT_PER_PATH_SQL = f"""
+SELECT path, word, count(*)::BIGINT AS count
+FROM (SELECT path, unnest({_WORDS_SQL}) AS word FROM corpus_lines)
+GROUP BY path, word
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY count DESC, word))::INT AS rank, word, count
+FROM (SELECT word, count(*)::BIGINT AS count
+      FROM (SELECT unnest({_WORDS_SQL}) AS word FROM corpus_lines) GROUP BY word)
+QUALIFY rank <= 20
+"""
+
+TEXT_LINES_SQL = """
+SELECT path, line_no,
+       CASE WHEN suffix(value, chr(13)) THEN value[1:length(value) - 1] ELSE value END AS value
+FROM corpus_lines
+"""

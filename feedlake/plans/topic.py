@@ -185,3 +185,69 @@ def export_named_objects(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "objects")
     export_objects(_objects(spark, root).select("name", "data"), out)
     return read_objects(spark, out)
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------
+_MINUTE = "(epoch_us(publish_time) - epoch_us(publish_time) % 60000000)"
+_CLEAN64 = "regexp_replace(data, '[^A-Za-z0-9+/=]', '', 'g')"
+_OK64 = (f"coalesce(length({_CLEAN64}) % 4 = 0 "
+         f"AND regexp_full_match({_CLEAN64}, '[A-Za-z0-9+/]*={{0,2}}'), false)")
+
+DECODE_PAYLOADS_SQL = """
+SELECT message_id, publish_time, TRY(decode(data)) AS text,
+       TRY(decode(data)) IS NOT NULL AS valid
+FROM topic_messages
+"""
+
+MESSAGES_TO_TEXT_SQL = """
+SELECT message_id, publish_time, TRY(decode(data)) AS text
+FROM topic_messages WHERE TRY(decode(data)) IS NOT NULL
+"""
+
+FIRST_COPIES_SQL = """
+SELECT DISTINCT ON (message_id) message_id, publish_time, data
+FROM topic_messages ORDER BY message_id, publish_time, data
+"""
+
+TUMBLING_WINDOW_COUNTS_SQL = f"""
+SELECT make_timestamp({_MINUTE}) AS window_start,
+       make_timestamp({_MINUTE} + 60000000) AS window_end,
+       count(*)::BIGINT AS messages, count(DISTINCT message_id)::BIGINT AS distinct_messages,
+       coalesce(sum(octet_length(data)), 0)::BIGINT AS bytes
+FROM topic_messages GROUP BY ALL
+"""
+
+LABEL_COLLISIONS_SQL = f"""
+SELECT strftime(make_timestamp(start_us), '%H:%M') || '-'
+       || strftime(make_timestamp(start_us + 60000000), '%H:%M') AS label,
+       count(*)::BIGINT AS windows, make_timestamp(min(start_us)) AS first_start,
+       make_timestamp(max(start_us)) AS last_start, sum(messages)::BIGINT AS messages
+FROM (SELECT {_MINUTE} AS start_us, count(*) AS messages FROM topic_messages GROUP BY 1)
+GROUP BY label HAVING count(*) >= 2
+"""
+
+UNWRAP_PUSH_EVENTS_SQL = f"""
+SELECT event_id, event_time, resource,
+       CASE WHEN {_OK64} THEN from_base64({_CLEAN64}) END AS payload, {_OK64} AS ok
+FROM push_events
+"""
+
+PUSH_DAILY_COUNTS_SQL = f"""
+SELECT (event_time AT TIME ZONE 'UTC')::DATE AS date, resource,
+       count(*)::BIGINT AS deliveries, count(DISTINCT event_id)::BIGINT AS distinct_events,
+       count(*) FILTER (WHERE NOT {_OK64})::BIGINT AS rejected
+FROM push_events GROUP BY ALL
+"""
+
+ARCHIVE_BY_DATE_SQL = f"""
+SELECT DISTINCT ON (object_name) object_name, event_id, event_time, data, content_type
+FROM (SELECT 'events-by-date/' || strftime(event_time AT TIME ZONE 'UTC', '%Y-%m-%d') || '/'
+             || event_id AS object_name, event_id, event_time,
+             from_base64({_CLEAN64}) AS data, 'avro/binary' AS content_type
+      FROM push_events WHERE suffix(resource, '/topics/post_feed') AND {_OK64})
+ORDER BY object_name, event_time DESC, data DESC
+"""
+
+EXPORTED_OBJECTS_SQL = """
+SELECT name, octet_length(data)::BIGINT AS size, data FROM archived_objects
+"""
