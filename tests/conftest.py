@@ -58,3 +58,9 @@ def duck(root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="feedlake-case-")
+
+
+@pytest.fixture(scope="session")
+def spark_session_cache(spark):
+    """The session under a name hypothesis accepts for function-scoped reuse."""
+    return spark
