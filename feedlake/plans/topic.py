@@ -183,8 +183,9 @@ def archive_format_census(spark: SparkSession, root: str) -> DataFrame:
 def export_named_objects(spark: SparkSession, root: str) -> DataFrame:
     """Writes every archived object as a file named exactly by its name."""
     out = run_folder(spark, "objects")
-    export_objects(_objects(spark, root).select("name", "data"), out)
-    return read_objects(spark, out)
+    objects = _objects(spark, root).select("name", "data")
+    export_objects(objects, out)
+    return read_objects(spark, out, objects.where(F.length("data") == 0))
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------
