@@ -91,6 +91,12 @@ def encode_posts_as_avro(posts: DataFrame, folder: str, rejects: str,
     cannot be encoded and go to ``rejects`` with the offending fields.
     """
     wire = posts.select(*wire_columns())
+    # One small container per record is I/O per row; when the input arrives
+    # in fewer partitions than there are cores, spread the writing.  Large
+    # inputs already have enough partitions and are not shuffled.
+    cores = posts.sparkSession.sparkContext.defaultParallelism
+    if wire.rdd.getNumPartitions() < cores and records_per_file < 1000:
+        wire = wire.repartition(cores)
     required = [c for c in WIRE_COLUMNS if c not in COUNTERS]
     nulls = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]),
                      lambda x: x.isNotNull())

@@ -141,3 +141,21 @@ def test_running_author_counts_equal_batch(spark):
                   .agg(F.count(F.lit(1)).alias("posts"), F.min("publish_time").alias("first_seen"),
                        F.max("publish_time").alias("last_seen")))
     assert_same_rows(streamed.collect(), batch.collect())
+
+
+def test_published_posts_equal_batch_generation(spark):
+    from feedlake.plans import posts as post_plans
+    from feedlake.plans import streams as stream_plans
+    root = data_root("sf0.001")
+    published = stream_plans.generate_posts_per_tick(spark, root)
+    batch = post_plans.generate_posts_per_tick(spark, root)
+    assert_same_rows(published.collect(), batch.select(*published.columns).collect())
+
+
+def test_key_archive_stream_equals_batch(spark):
+    from feedlake.operators.topic import archive_by_key
+    from feedlake.plans import streams as stream_plans
+    root = data_root()
+    streamed = stream_plans.consume_topic_archive_by_key(spark, root)
+    batch, _ = archive_by_key(spark.read.parquet(f"{root}/topic_messages.parquet"))
+    assert_same_rows(streamed.collect(), batch.select(*streamed.columns).collect())
