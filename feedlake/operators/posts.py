@@ -94,19 +94,18 @@ def duplicate_rows(posts: DataFrame) -> DataFrame:
 def md5_collisions(posts: DataFrame) -> DataFrame:
     """md5_id values carried by at least two distinct doc_ids.
 
-    Pairs are reduced first (shuffle on both columns), so a hot md5_id only
-    ever holds one row per distinct doc_id in the second aggregation.
+    (md5_id, doc_id) pairs are reduced first, shuffling on both columns, so
+    repeated rows never reach the second aggregation; it then lists each
+    key's distinct doc_ids, which is the report itself.
     """
     pairs = (posts.where(F.col("md5_id").isNotNull() & F.col("doc_id").isNotNull())
                   .groupBy("md5_id", "doc_id").agg(F.count(F.lit(1)).alias("n")))
-    per_key = pairs.groupBy("md5_id").agg(F.count(F.lit(1)).alias("n_doc_ids"),
-                                          F.sum("n").alias("n_rows"))
-    listed = (pairs.join(per_key.where(F.col("n_doc_ids") >= 2), "md5_id", "left_semi")
-                   .groupBy("md5_id")
-                   .agg(F.sort_array(F.collect_list("doc_id")).alias("doc_ids")))
-    return (listed.join(per_key, "md5_id")
-                  .select("md5_id", "doc_ids", F.col("n_doc_ids").cast("bigint"),
-                          F.col("n_rows").cast("bigint")))
+    return (pairs.groupBy("md5_id")
+                 .agg(F.count(F.lit(1)).alias("n_doc_ids"), F.sum("n").alias("n_rows"),
+                      F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
+                 .where(F.col("n_doc_ids") >= 2)
+                 .select("md5_id", "doc_ids", F.col("n_doc_ids").cast("bigint"),
+                         F.col("n_rows").cast("bigint")))
 
 
 _HEX32 = r"\A[0-9a-f]{32}\z"

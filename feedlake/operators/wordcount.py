@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.config import ensure_rdd_checkpoint_dir
 from feedlake.functions.text import UNICODE_WORD, format_count, words
 
 
@@ -91,6 +92,7 @@ def heavy_hitters(tokens: DataFrame, support: float = 0.001, error: float = 0.00
     """
     k = math.ceil(1 / error)
     summaries = tokens.select("word").mapInPandas(_misra_gries(k), "word string, count bigint")
+    ensure_rdd_checkpoint_dir(tokens.sparkSession)
     summaries = summaries.checkpoint(eager=True)
     total = summaries.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 0
     threshold = (support - error) * total

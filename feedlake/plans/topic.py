@@ -72,24 +72,33 @@ def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     return ops.late_messages(in_arrival_order(_messages(spark, root)))
 
 
-def window_shard_batches(spark: SparkSession, root: str, seconds: int = 60, shards: int = 5
-                         ) -> DataFrame:
+def window_shard_batches(spark: SparkSession, root: str, seconds: int = 60, shards: int = 5,
+                         max_batch: int = 10_000) -> DataFrame:
     """Each (window, shard) batch of (publish_time, body) pairs, every message kept.
 
-    A batch holds the shard's share of one window; raise ``shards`` when a
-    window's messages would not fit one task's memory.
+    ``shards`` spreads a window over several batches by message id, as the
+    windowed writer does.  A (window, shard) group larger than ``max_batch``
+    is split further into ``part``s by message id, so a hot window never
+    lands whole in one task; the count per group comes from a small
+    aggregate (one row per window and shard).
     """
     messages = _messages(spark, root)
     body = F.try_validate_utf8(F.col("data").cast("string"))
-    start = window_start(F.col("publish_time"), seconds)
-    return (messages.where(body.isNotNull())
-                    .groupBy(start.alias("window_start"),
-                             shard_of(F.col("message_id"), shards).alias("shard"))
-                    .agg(F.sort_array(F.collect_list(F.struct("publish_time", body.alias("body"))))
-                         .alias("messages"))
-                    .select("window_start", window_end(F.col("window_start"), seconds)
-                            .alias("window_end"), "shard", F.size("messages").alias("n"),
-                            "messages"))
+    keyed = (messages.where(body.isNotNull())
+                     .select(window_start(F.col("publish_time"), seconds).alias("window_start"),
+                             shard_of(F.col("message_id"), shards).alias("shard"),
+                             "message_id", "publish_time", body.alias("body")))
+    sizes = (keyed.groupBy("window_start", "shard").agg(F.count(F.lit(1)).alias("size"))
+                  .withColumn("parts", F.ceil(F.col("size") / F.lit(max_batch)).cast("int")))
+    parted = (keyed.join(sizes, ["window_start", "shard"])
+                   .withColumn("part", F.pmod(F.xxhash64(F.lit(1), "message_id"), F.col("parts"))
+                               .cast("int")))
+    return (parted.groupBy("window_start", "shard", "part")
+                  .agg(F.sort_array(F.collect_list(F.struct("publish_time", "body")))
+                       .alias("messages"))
+                  .select("window_start", window_end(F.col("window_start"), seconds)
+                          .alias("window_end"), "shard", "part", F.size("messages").alias("n"),
+                          "messages"))
 
 
 def windowed_sharded_archive(spark: SparkSession, root: str, window_minutes: float = 1.0,
