@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.config import run_folder, use_utc
+from feedlake.functions.payloads import base64_ok
 from feedlake.functions.posts import parse_posts
 from feedlake.functions.windows import hour_start, shard_of, window_end, window_start
 from feedlake.operators import archive as arc
@@ -33,8 +34,19 @@ def _objects(spark: SparkSession, root: str) -> DataFrame:
 
 # --- topic ------------------------------------------------------------------------
 
+def _with_rejects(spark: SparkSession, name: str, rejects: DataFrame) -> None:
+    """Writes a job's rejects below a fresh run folder."""
+    rejects.write.mode("overwrite").parquet(f"{run_folder(spark, name)}/rejects")
+
+
 def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return ops.decode_messages(_messages(spark, root))
+    """Decoded bodies with a validity flag; invalid bodies also go to rejects."""
+    messages = _messages(spark, root)
+    decoded = ops.decode_messages(messages)
+    _with_rejects(spark, "decode_payloads",
+                  messages.where(F.try_validate_utf8(F.col("data").cast("string")).isNull())
+                          .select("message_id", "publish_time", "data"))
+    return decoded
 
 
 def redelivery_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -58,16 +70,15 @@ def message_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_topic_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Typed posts of the topic; other messages are quarantined with a reason."""
     parsed = parse_posts(_messages(spark, root).select("message_id", "publish_time", "data"))
+    _with_rejects(spark, "topic_quarantine",
+                  parsed.where(F.col("reason").isNotNull())
+                        .select("message_id", "publish_time", "data", "reason"))
     return parsed.where(F.col("reason").isNull()).select("message_id", "publish_time",
                                                          "format", *POST_COLUMNS)
 
 
-def topic_rejects(spark: SparkSession, root: str) -> DataFrame:
-    parsed = parse_posts(_messages(spark, root).select("message_id", "publish_time", "data"))
-    return parsed.where(F.col("reason").isNotNull()).select("message_id", "reason")
-
-
 def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     return ops.late_messages(in_arrival_order(_messages(spark, root)))
 
@@ -157,7 +168,12 @@ def consume_topic_archive_by_key(spark: SparkSession, root: str) -> DataFrame:
 # --- push events -----------------------------------------------------------------
 
 def unwrap_push_events(spark: SparkSession, root: str) -> DataFrame:
-    return ops.unwrap_push_events(_events(spark, root))
+    """Payload bytes of push events; undecodable events also go to rejects."""
+    events = _events(spark, root)
+    unwrapped = ops.unwrap_push_events(events)
+    _with_rejects(spark, "push_rejects",
+                  events.where(~base64_ok(F.col("data"))))
+    return unwrapped
 
 
 def push_event_daily_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +188,10 @@ def archive_push_events_by_date(spark: SparkSession, root: str) -> DataFrame:
 # --- object archive -----------------------------------------------------------------
 
 def load_avro_archive(spark: SparkSession, root: str) -> DataFrame:
-    records, _ = arc.load_containers(_objects(spark, root))
+    """Every record of every Avro container in the archive; unreadable
+    containers go to rejects with their name and reason."""
+    records, rejects = arc.load_containers(_objects(spark, root))
+    _with_rejects(spark, "avro_archive", rejects)
     return records
 
 
@@ -209,10 +228,6 @@ SELECT message_id, publish_time, TRY(decode(data)) AS text,
 FROM topic_messages
 """
 
-MESSAGES_TO_TEXT_SQL = """
-SELECT message_id, publish_time, TRY(decode(data)) AS text
-FROM topic_messages WHERE TRY(decode(data)) IS NOT NULL
-"""
 
 FIRST_COPIES_SQL = """
 SELECT DISTINCT ON (message_id) message_id, publish_time, data
@@ -249,14 +264,6 @@ SELECT (event_time AT TIME ZONE 'UTC')::DATE AS date, resource,
 FROM push_events GROUP BY ALL
 """
 
-ARCHIVE_BY_DATE_SQL = f"""
-SELECT DISTINCT ON (object_name) object_name, event_id, event_time, data, content_type
-FROM (SELECT 'events-by-date/' || strftime(event_time AT TIME ZONE 'UTC', '%Y-%m-%d') || '/'
-             || event_id AS object_name, event_id, event_time,
-             from_base64({_CLEAN64}) AS data, 'avro/binary' AS content_type
-      FROM push_events WHERE suffix(resource, '/topics/post_feed') AND {_OK64})
-ORDER BY object_name, event_time DESC, data DESC
-"""
 
 EXPORTED_OBJECTS_SQL = """
 SELECT name, octet_length(data)::BIGINT AS size, data FROM archived_objects

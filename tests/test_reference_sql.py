@@ -38,13 +38,15 @@ CASES = [
     (sessions.dedup_sessions, sessions.DEDUP_SESSIONS_SQL),
     (sessions.late_session_shards, sessions.MISFILED_SQL),
     (topic.decode_payloads, topic.DECODE_PAYLOADS_SQL),
-    (topic.stream_messages_to_text, topic.MESSAGES_TO_TEXT_SQL),
+    (topic.stream_messages_to_text, streams.MESSAGES_TO_TEXT_SQL),
+    (streams.stream_messages_to_text, streams.MESSAGES_TO_TEXT_SQL),
     (topic.redelivery_dedup, topic.FIRST_COPIES_SQL),
     (topic.tumbling_window_counts, topic.TUMBLING_WINDOW_COUNTS_SQL),
     (topic.window_label_collisions, topic.LABEL_COLLISIONS_SQL),
     (topic.unwrap_push_events, topic.UNWRAP_PUSH_EVENTS_SQL),
     (topic.push_event_daily_counts, topic.PUSH_DAILY_COUNTS_SQL),
-    (topic.archive_push_events_by_date, topic.ARCHIVE_BY_DATE_SQL),
+    (topic.archive_push_events_by_date, streams.ARCHIVE_BY_DATE_SQL),
+    (streams.archive_push_events_by_date, streams.ARCHIVE_BY_DATE_SQL),
     (topic.export_named_objects, topic.EXPORTED_OBJECTS_SQL),
     (streams.subscription_resume, streams.TOPIC_ROWS_SQL),
     (streams.archive_topic_by_date, streams.DATE_ARCHIVE_SQL),
@@ -52,7 +54,8 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+@pytest.mark.parametrize("query,sql", CASES,
+                         ids=[f"{q.__module__.rsplit('.', 1)[-1]}.{q.__name__}" for q, _ in CASES])
 def test_query_matches_sql(spark, duck, root, query, sql):
     df = query(spark, root)
     expected = duck.execute(sql).fetchall()
