@@ -79,6 +79,17 @@ def parse_topic_posts(spark: SparkSession, root: str) -> DataFrame:
                                                          "format", *POST_COLUMNS)
 
 
+def post_rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Topic messages that are not posts, per publish hour and reason, with
+    their bytes: the quarantine's size and make-up over time."""
+    parsed = parse_posts(_messages(spark, root).select("message_id", "publish_time", "data"))
+    return (parsed.where(F.col("reason").isNotNull())
+                  .groupBy(hour_start(F.col("publish_time")).alias("hour_start"), "reason")
+                  .agg(F.count(F.lit(1)).alias("messages"),
+                       F.sum(F.coalesce(F.octet_length("data"), F.lit(0))).cast("bigint")
+                       .alias("bytes")))
+
+
 def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     return ops.late_messages(in_arrival_order(_messages(spark, root)))
 

@@ -49,6 +49,8 @@ def test_deflate_and_multi_record_containers(spark, scratch):
 
 def test_broken_containers_are_rejected(spark, scratch):
     blob = _containers(spark, f"{scratch}/avro")[0]
+    # Deliberately damaged copies, made up for the test: cut short, wrong
+    # sync marker, header only.
     for broken in (blob[:-5], blob[:-16] + b"x" * 16, blob[:30]):
         try:
             read_container(broken)

@@ -159,3 +159,32 @@ def test_key_archive_stream_equals_batch(spark):
     streamed = stream_plans.consume_topic_archive_by_key(spark, root)
     batch, _ = archive_by_key(spark.read.parquet(f"{root}/topic_messages.parquet"))
     assert_same_rows(streamed.collect(), batch.select(*streamed.columns).collect())
+
+
+def test_consumer_replays_a_failed_batch(spark, scratch):
+    topic = f"{scratch}/topic"
+    add_file(topic, "1.parquet", [("1", at(0, 0, 1), b"a"), ("2", at(0, 0, 2), b"b")])
+    seen = []
+
+    def failing(batch, batch_id):
+        raise RuntimeError("handler failed")
+
+    def recording(batch, batch_id):
+        seen.append((batch_id, sorted(r["message_id"] for r in batch.collect())))
+
+    try:
+        jobs.consume(spark, topic, None, f"{scratch}/ck", failing)
+        raise AssertionError("the failure did not stop the stream")
+    except Exception as exc:
+        assert "handler failed" in str(exc)
+    jobs.consume(spark, topic, None, f"{scratch}/ck", recording)
+    jobs.consume(spark, topic, None, f"{scratch}/ck", recording)
+    assert seen == [(0, ["1", "2"])]
+
+
+def test_post_rejects_by_reason_covers_all_rejects(spark):
+    from feedlake.plans import topic
+    root = data_root()
+    total = sum(r["messages"] for r in topic.post_rejects_by_reason(spark, root).collect())
+    posts = topic.parse_topic_posts(spark, root).count()
+    assert total + posts == spark.read.parquet(f"{root}/topic_messages.parquet").count()
