@@ -3,9 +3,9 @@
 ``parse_posts`` adds, to any DataFrame with a binary payload column, the
 payload ``format`` (json or avro), the 21 typed post fields and a ``reason``
 that is null for posts and names why other payloads are not posts.  JSON is
-parsed once into a VARIANT on the JVM; each field is type-checked with
-``schema_of_variant`` so that a number in a string field (or the reverse) is
-a reject and not a silent cast.
+parsed once into a VARIANT on the JVM; field types are checked against the
+object's ``schema_of_variant`` so that a number in a string field (or the
+reverse) is a reject and not a silent cast.
 """
 
 from __future__ import annotations
@@ -18,17 +18,15 @@ from feedlake.functions.payloads import epoch_seconds, json_value, parse_time_te
     time_text, utf8_text
 from feedlake.schemas import POST_COLUMNS, POST_FIELDS, TIME_FIELDS, WIRE_COLUMNS
 
-def _typed_keys(names: list[str], allowed: str) -> str:
-    """Regex finding a key of ``names`` whose type is not one of ``allowed``."""
-    return rf"(?:<|, )({'|'.join(names)}): (?!(?:{allowed})[,>])"
-
-
 _INT_NAMES = [n for n, t in POST_FIELDS if t == "int"]
 _TEXT_NAMES = [n for n, t in POST_FIELDS if t != "int"]
-# A counter or the layer holding something other than an integer or null.
-_BAD_INT = _typed_keys(_INT_NAMES, "TINYINT|SMALLINT|INT|BIGINT|VOID")
-# A text or time field holding something other than a string or null.
-_BAD_TEXT = _typed_keys(_TEXT_NAMES, "STRING|VOID")
+_INT_KINDS = "TINYINT|SMALLINT|INT|BIGINT|VOID"
+_TEXT_KINDS = "STRING|VOID"
+# In the type string of an object (``OBJECT<key: TYPE, ...>``), the first
+# post key whose type is wrong: a counter or the layer that is not an
+# integer or null, or a text or time field that is not a string or null.
+_BAD_TYPE = (rf"(?:<|, )((?:{'|'.join(_INT_NAMES)})(?=: (?!(?:{_INT_KINDS})[,>]))"
+             rf"|(?:{'|'.join(_TEXT_NAMES)})(?=: (?!(?:{_TEXT_KINDS})[,>])))")
 # Any post key at all.
 _ANY_KEY = rf"(?:<|, )(?:{'|'.join(POST_COLUMNS)}): "
 # All post fields as JSON types: integers as BIGINT, times still as text.
@@ -40,7 +38,7 @@ def parse_posts(df: DataFrame, data: str = "data") -> DataFrame:
     """Adds ``format``, the 21 post fields and ``reason`` (null for posts).
 
     JSON objects are parsed once into a VARIANT.  ``schema_of_variant``
-    gives the object's key types in one string, which three regular
+    gives the object's key types in one string, which two regular
     expressions check; one struct-typed ``try_variant_get`` then reads all
     values.  Avro containers are decoded by ``avro_first_record``.
     """
@@ -49,36 +47,38 @@ def parse_posts(df: DataFrame, data: str = "data") -> DataFrame:
     kind = (F.when(body.isNull(), "null").when(F.length(body) == 0, "empty")
              .when(is_avro_container(body), "avro").when(text.isNull(), "invalid")
              .otherwise("text"))
-    # JSON is parsed and typed below the Avro decoder; the decoder's node is
-    # a barrier that filters on the result stop at, so they read these
-    # columns instead of parsing each payload again.
+    # JSON is parsed once below the Avro decoder.  Filters on ``reason`` are
+    # pushed down to the decoder and evaluated without shared
+    # subexpressions, so ``reason`` reads the object's type string once and
+    # single fields by path, never the whole typed row.
     staged = (df.select("*", kind.alias("_kind"), json_value(text).alias("_json"))
                 .select("*", F.schema_of_variant("_json").alias("_jtypes"),
                         F.try_variant_get("_json", "$", _JSON_ROW).alias("_jrow"))
                 .select("*", avro_first_record(body).alias("_avro")))
 
     jrow = F.col("_jrow")
+    jv = F.col("_json")
     json_cols = {}
-    bad_time = []
     for name, typ in POST_FIELDS:
         if typ == "timestamp":
             json_cols[name] = parse_time_text(jrow[name])
-            bad_time.append(F.when(jrow[name].isNotNull() & json_cols[name].isNull(),
-                                   F.lit(f"unreadable time: {name}")))
         elif typ == "int":
             json_cols[name] = F.when(jrow[name].between(-2**31, 2**31 - 1), jrow[name])
         else:
             json_cols[name] = jrow[name]
-    out_of_range = [F.when(jrow[n].isNotNull() & ~jrow[n].between(-2**31, 2**31 - 1),
-                           F.lit(f"wrong type: {n}")) for n in _INT_NAMES]
     types = F.col("_jtypes")
-    bad_int = F.regexp_extract(types, _BAD_INT, 1)
-    bad_text = F.regexp_extract(types, _BAD_TEXT, 1)
-    json_reason = F.coalesce(
-        F.when(~types.rlike(_ANY_KEY), F.lit("no post fields")),
-        F.when(bad_int != "", F.concat(F.lit("wrong type: "), bad_int)),
-        F.when(bad_text != "", F.concat(F.lit("wrong type: "), bad_text)),
-        *out_of_range, *bad_time)
+    bad = F.regexp_extract(types, _BAD_TYPE, 1)
+    checks = [F.when(~types.rlike(_ANY_KEY), F.lit("no post fields")),
+              F.when(bad != "", F.concat(F.lit("wrong type: "), bad))]
+    for name in _INT_NAMES:
+        big = F.try_variant_get(jv, f"$.{name}", "bigint")
+        checks.append(F.when(big.isNotNull() & F.try_variant_get(jv, f"$.{name}", "int").isNull(),
+                             F.lit(f"wrong type: {name}")))
+    for name in TIME_FIELDS:
+        raw = F.try_variant_get(jv, f"$.{name}", "string")
+        checks.append(F.when(raw.isNotNull() & parse_time_text(raw).isNull(),
+                             F.lit(f"unreadable time: {name}")))
+    json_reason = F.coalesce(*checks)
 
     avro = F.col("_avro")
     avro_cols = {}
