@@ -37,6 +37,11 @@ _JSON_ROW = "struct<" + ", ".join(
 def parse_posts(df: DataFrame, data: str = "data") -> DataFrame:
     """Adds ``format``, the 21 post fields and ``reason`` (null for posts).
 
+    ``format`` is json or avro for every readable object or container, and
+    each field holds its value when it has the right type, else null; so a
+    job that needs one field can use messages whose other fields are
+    broken, while ``reason`` is null only when every field is well typed.
+
     JSON objects are parsed once into a VARIANT.  ``schema_of_variant``
     gives the object's key types in one string, which two regular
     expressions check; one struct-typed ``try_variant_get`` then reads all
@@ -54,20 +59,23 @@ def parse_posts(df: DataFrame, data: str = "data") -> DataFrame:
     staged = (df.select("*", kind.alias("_kind"), json_value(text).alias("_json"))
                 .select("*", F.schema_of_variant("_json").alias("_jtypes"),
                         F.try_variant_get("_json", "$", _JSON_ROW).alias("_jrow"))
-                .select("*", avro_first_record(body).alias("_avro")))
+                .select("*", F.regexp_extract_all("_jtypes", F.lit(_BAD_TYPE), 1).alias("_jbad"),
+                        avro_first_record(body).alias("_avro")))
 
     jrow = F.col("_jrow")
     jv = F.col("_json")
+    jbad = F.col("_jbad")
     json_cols = {}
     for name, typ in POST_FIELDS:
+        typed = ~F.array_contains(jbad, name)
         if typ == "timestamp":
-            json_cols[name] = parse_time_text(jrow[name])
+            json_cols[name] = F.when(typed, parse_time_text(jrow[name]))
         elif typ == "int":
-            json_cols[name] = F.when(jrow[name].between(-2**31, 2**31 - 1), jrow[name])
+            json_cols[name] = F.when(typed & jrow[name].between(-2**31, 2**31 - 1), jrow[name])
         else:
-            json_cols[name] = jrow[name]
+            json_cols[name] = F.when(typed, jrow[name])
     types = F.col("_jtypes")
-    bad = F.regexp_extract(types, _BAD_TYPE, 1)
+    bad = F.try_element_at(jbad, F.lit(1))
     checks = [F.when(~types.rlike(_ANY_KEY), F.lit("no post fields")),
               F.when(bad != "", F.concat(F.lit("wrong type: "), bad))]
     for name in _INT_NAMES:
@@ -97,7 +105,8 @@ def parse_posts(df: DataFrame, data: str = "data") -> DataFrame:
 
     k = F.col("_kind")
     is_json = F.col("_json").isNotNull()
-    fmt = F.when(k == "avro", "avro").when(is_json, "json")
+    readable = avro["error"].isNull() & (avro["n_records"] >= 1)
+    fmt = F.when(k == "avro", F.when(readable, "avro")).when(is_json, "json")
     reason = (F.when(k == "null", "null payload").when(k == "empty", "empty payload")
                .when(k == "avro", avro_reason).when(k == "invalid", "invalid utf-8")
                .when(~is_json, "not a json object").otherwise(json_reason))

@@ -31,7 +31,7 @@ FROM __THIS__
 """
 
 
-def purchase_pipeline(max_iter: int = 200, tol: float = 1e-9) -> Pipeline:
+def purchase_pipeline(max_iter: int = 100, tol: float = 1e-6) -> Pipeline:
     cats = [f"{c}_cat" for c in CATEGORICAL]
     idx = [f"{c}_idx" for c in CATEGORICAL]
     vec = [f"{c}_vec" for c in CATEGORICAL]

@@ -128,12 +128,14 @@ def archive_by_key(messages: DataFrame, prefix: str = "posts-by-key"
                    ) -> tuple[DataFrame, DataFrame]:
     """(objects, rejects): post payloads filed under ``prefix/MD5_ID``.
 
-    The original bytes are kept.  Several messages with one key leave the
-    latest by (publish_time, message_id).
+    A payload qualifies when it is a readable JSON object or Avro container
+    whose md5_id is a non-empty string, whatever its other fields hold.  The
+    original bytes are kept.  Several messages with one key leave the latest
+    by (publish_time, message_id).
     """
     parsed = parse_posts(messages.select("message_id", "publish_time", "data"))
     key_ok = F.col("md5_id").isNotNull() & (F.length("md5_id") > 0)
-    is_post = F.col("reason").isNull() & key_ok
+    is_post = F.col("format").isNotNull() & key_ok
     rejects = (parsed.where(~is_post)
                      .select("message_id", "publish_time", "data",
                              F.coalesce("reason", F.lit("no md5_id")).alias("reason")))

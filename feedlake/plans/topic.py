@@ -137,14 +137,14 @@ def stream_messages_to_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _unique_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Posts parsed from the earliest copy of every message id."""
-    return parse_posts(ops.first_copies(_messages(spark, root))).where(F.col("reason").isNull())
+    """Readable post objects from the earliest copy of every message id."""
+    return parse_posts(ops.first_copies(_messages(spark, root))).where(F.col("format").isNotNull())
 
 
 def approx_distinct_authors_per_hour(spark: SparkSession, root: str, rsd: float = 0.01
                                      ) -> DataFrame:
     messages = _messages(spark, root).select("message_id", "publish_time", "data")
-    posts = parse_posts(messages).where(F.col("reason").isNull()
+    posts = parse_posts(messages).where(F.col("format").isNotNull()
                                         & F.col("author_id").isNotNull())
     return (posts.groupBy(hour_start(F.col("publish_time")).alias("hour_start"))
                  .agg(F.count(F.lit(1)).alias("posts"),

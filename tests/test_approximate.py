@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from feedlake.functions.posts import parse_posts
 from feedlake.operators.wordcount import heavy_hitters
 from feedlake.plans import posts, sessions, text, topic
 from tests.conftest import data_root
@@ -57,7 +58,9 @@ def test_distinct_estimates_within_bounds(spark, duck):
     for r in text.approx_distinct_words_per_path(spark, root).collect():
         assert _within(r["vocabulary_estimate"], vocab[r["path"]])
         assert r["lines"] == lines[r["path"]]
-    parsed = topic.parse_topic_posts(spark, root).where(F.col("author_id").isNotNull())
+    messages = spark.read.parquet(f"{root}/topic_messages.parquet")
+    parsed = parse_posts(messages).where(F.col("format").isNotNull()
+                                         & F.col("author_id").isNotNull())
     exact = {r[0]: (r[1], r[2]) for r in parsed.groupBy(
         F.date_trunc("hour", "publish_time")).agg(F.count(F.lit(1)),
                                                   F.count_distinct("author_id")).collect()}

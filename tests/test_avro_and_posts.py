@@ -87,6 +87,9 @@ def test_parse_json_and_avro_posts(spark, scratch):
     assert all(r["reason"] is None and r["format"] == "avro" and r["poster"] is None
                for r in avro_rows)
     assert sorted(r["doc_id"] for r in avro_rows) == sorted(p["doc_id"] for p in ODD)
+    # A wrong-typed field is null; the object stays readable as json.
+    assert by_id["x4"]["format"] == "json" and by_id["x4"]["like_count"] is None
+    assert by_id["x8"]["author"] is None and by_id["x1"]["format"] is None
     reasons = {k: by_id[k]["reason"] for k in by_id if k.startswith("x")}
     assert reasons == {"x1": "not a json object", "x2": "not a json object",
                        "x3": "empty payload", "x4": "wrong type: like_count",

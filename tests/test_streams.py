@@ -136,7 +136,7 @@ def test_running_author_counts_equal_batch(spark):
     jobs.author_counts(spark, root, "topic_messages.parquet", f"{ck}/ck", f"{ck}/out")
     streamed = jobs.read_latest(spark, f"{ck}/out", ["author_id"])
     posts = parse_posts(first_copies(spark.read.parquet(f"{root}/topic_messages.parquet")))
-    batch = (posts.where(F.col("reason").isNull() & F.col("author_id").isNotNull())
+    batch = (posts.where(F.col("format").isNotNull() & F.col("author_id").isNotNull())
                   .groupBy("author_id")
                   .agg(F.count(F.lit(1)).alias("posts"), F.min("publish_time").alias("first_seen"),
                        F.max("publish_time").alias("last_seen")))
@@ -188,3 +188,17 @@ def test_post_rejects_by_reason_covers_all_rejects(spark):
     total = sum(r["messages"] for r in topic.post_rejects_by_reason(spark, root).collect())
     posts = topic.parse_topic_posts(spark, root).count()
     assert total + posts == spark.read.parquet(f"{root}/topic_messages.parquet").count()
+
+
+def test_hourly_word_counts_equal_batch(spark):
+    from feedlake.functions.text import unicode_words
+    root = data_root()
+    ck = spark.conf.get("spark.checkpoint.dir") + "/words-test"
+    jobs.hourly_word_counts(spark, root, "topic_messages.parquet", f"{ck}/ck", f"{ck}/out")
+    streamed = jobs.read_latest(spark, f"{ck}/out", ["hour_start", "word"])
+    posts = parse_posts(first_copies(spark.read.parquet(f"{root}/topic_messages.parquet")))
+    batch = (posts.where(F.col("format").isNotNull() & F.col("content").isNotNull())
+                  .select(F.date_trunc("hour", "publish_time").alias("hour_start"),
+                          F.explode(unicode_words(F.col("content"))).alias("word"))
+                  .groupBy("hour_start", "word").agg(F.count(F.lit(1)).alias("count")))
+    assert_same_rows(streamed.collect(), batch.collect())
