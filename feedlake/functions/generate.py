@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedlake.schemas import POST_FIELDS
+
 # Given names and family names for English person names.
 EN_FIRST = ["Aldo", "Bram", "Corvin", "Delphine", "Edric", "Fenna", "Greta", "Hollis",
             "Ingrid", "Jessamy", "Kasimir", "Lorna", "Marek", "Nolan", "Oriel", "Petra",
@@ -163,10 +165,14 @@ def _cut(text: Column, limit: int) -> Column:
         F.when(F.length(cut) > 0, cut).otherwise(head))
 
 
-def post_columns(seed: int, as_of: dt.datetime, *key: Column) -> list[Column]:
-    """The 21 post fields for the row identified by ``key``."""
+def post_columns(seed: int, as_of: dt.datetime, *key: Column,
+                 overrides: dict[str, Column] | None = None) -> list[Column]:
+    """The 21 post fields for the row identified by ``key``.
+
+    ``overrides`` supplies any field as a Column instead of drawing it.
+    """
     d = Draws(seed, *key)
-    return [
+    drawn = [
         d.integer("article_layer", 0, 1).alias("article_layer"),
         d.person_name("author").alias("author"),
         d.user_name("author_id").alias("author_id"),
@@ -189,3 +195,6 @@ def post_columns(seed: int, as_of: dt.datetime, *key: Column) -> list[Column]:
         d.user_name("uid").alias("uid"),
         d.integer("view_count", 0, 999).alias("view_count"),
     ]
+    overrides = overrides or {}
+    return [overrides[name].cast(typ).alias(name) if name in overrides else column
+            for column, (name, typ) in zip(drawn, POST_FIELDS)]

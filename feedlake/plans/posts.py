@@ -116,6 +116,30 @@ def posts_to_avro_containers(spark: SparkSession, root: str, namespace: str = "d
     return read_avro(spark, f"{out}/avro").select(*WIRE_COLUMNS)
 
 
+def publish_generated_posts(spark: SparkSession, topic: str, n: int = 100, seed: int = 42,
+                            as_of: dt.datetime = dt.datetime(2024, 3, 4), batch: str = "0",
+                            overrides: dict | None = None) -> DataFrame:
+    """Generates ``n`` posts for batch ``batch`` and appends them to ``topic``
+    as JSON messages; returns the envelopes written.
+
+    Message ids derive from (batch, index), so publishing a batch again
+    yields the same messages, which readers remove as redeliveries.
+    """
+    from feedlake.functions.generate import post_columns
+    from feedlake.sinks.files import write_topic
+    use_utc(spark)
+    ids = spark.range(n).select(F.lit(batch).alias("batch"), F.col("id").alias("post_index"))
+    posts = ids.select("batch", "post_index",
+                       *post_columns(seed, as_of, F.col("batch"), F.col("post_index"),
+                                     overrides=overrides))
+    envelopes = posts.select(
+        F.concat(F.col("batch"), F.lpad(F.col("post_index").cast("string"), 4, "0"))
+         .alias("message_id"),
+        F.current_timestamp().alias("publish_time"), post_json(posts).alias("data"))
+    write_topic(envelopes, topic)
+    return spark.read.parquet(topic)
+
+
 def generate_posts_per_tick(spark: SparkSession, root: str, per_tick: int = 100,
                             seed: int = 42, as_of: dt.datetime = dt.datetime(2024, 3, 4)
                             ) -> DataFrame:

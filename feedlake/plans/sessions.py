@@ -25,6 +25,13 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SESSION_DDL).parquet(path)
 
 
+def write_shards(sessions: DataFrame, folder: str) -> None:
+    """Lays sessions out as one folder per daily shard (``table_suffix=...``),
+    so that suffix ranges prune whole folders when read back."""
+    (sessions.repartition("table_suffix").write.mode("overwrite")
+             .partitionBy("table_suffix").parquet(folder))
+
+
 def _sessions(spark: SparkSession, root: str) -> DataFrame:
     return read_shards(spark, table_path(root, "web_sessions"))
 

@@ -45,3 +45,16 @@ def test_same_rows_on_any_partitioning(spark):
     assert sums[0] == sums[1]
     c = tick_posts(_ticks(spark, 5, 1), 100, 43, AS_OF)
     assert sorted(a.collect()) != sorted(c.collect())
+
+
+def test_overrides_and_publishing(spark, scratch):
+    from feedlake.functions.posts import parse_posts
+    from feedlake.plans.posts import publish_generated_posts
+    topic = f"{scratch}/topic"
+    fixed = {"source": F.lit("BLOG"), "like_count": F.lit(None).cast("int")}
+    publish_generated_posts(spark, topic, 25, overrides=fixed)
+    back = publish_generated_posts(spark, topic, 25, overrides=fixed)
+    assert back.count() == 50 and back.select("message_id").distinct().count() == 25
+    posts = parse_posts(back).where(F.col("reason").isNull()).collect()
+    assert len(posts) == 50
+    assert {r["source"] for r in posts} == {"BLOG"} and {r["like_count"] for r in posts} == {None}
