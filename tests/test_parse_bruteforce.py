@@ -28,6 +28,42 @@ def _time(text):
         return None
 
 
+def fully_valid(data: bytes) -> bool:
+    """Whether every present post field has its type (a whole, valid post)."""
+    if data is None or len(data) == 0:
+        return False
+    if data[:4] == AVRO_MAGIC:
+        try:
+            _, records = read_container(data)
+        except AvroError:
+            return False
+        if not records:
+            return False
+        source = records[0]
+    else:
+        try:
+            source = json.loads(data.decode("utf-8"))
+        except (UnicodeDecodeError, ValueError):
+            return False
+        if not isinstance(source, dict) or not any(n in source for n, _ in POST_FIELDS):
+            return False
+    for name, typ in POST_FIELDS:
+        value = source.get(name)
+        if value is None:
+            continue
+        if typ == "int" or (typ == "timestamp" and data[:4] == AVRO_MAGIC):
+            if not isinstance(value, int) or isinstance(value, bool):
+                return False
+            if typ == "int" and not -2**31 <= value < 2**31:
+                return False
+        elif typ == "timestamp":
+            if not isinstance(value, str) or _time(value) is None:
+                return False
+        elif not isinstance(value, str):
+            return False
+    return True
+
+
 def expected_post(data: bytes):
     """(format, fields) for a post payload, or None."""
     if data is None or len(data) == 0:
@@ -84,6 +120,8 @@ def test_parse_matches_python(spark, scale, table, key):
     for r in rows:
         want = expected_post(bytes(r["data"]) if r["data"] is not None else None)
         got = parsed[r[key]][0]
+        raw = bytes(r["data"]) if r["data"] is not None else None
+        assert (got["reason"] is None) == fully_valid(raw), (r[key], got["reason"])
         if want is None:
             assert got["format"] is None, (r[key], got["reason"])
             continue
