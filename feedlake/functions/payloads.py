@@ -27,24 +27,41 @@ def utf8_text(data: Column) -> Column:
 
 
 def base64_clean(text: Column) -> Column:
-    return F.regexp_replace(text, _BASE64_NOISE, "")
+    """``text`` without characters outside ``A-Z a-z 0-9 + / =``.
 
+    The common case - clean base64, possibly broken into MIME lines - is
+    handled by dropping line breaks with ``translate``; only text with other
+    stray characters goes through the regular expression.
+    """
+    fast = F.translate(text, "\r\n", "")
+    return F.when(fast.rlike(_BASE64_SHAPE), fast).otherwise(
+        F.regexp_replace(text, _BASE64_NOISE, ""))
 
-def base64_ok(text: Column) -> Column:
-    """True when ``text``, after dropping foreign characters, is standard base64.
 
-    Standard means: length a multiple of 4 and ``=`` only as final padding.
-    Null text is not decodable.
+def base64_decode(text: Column) -> Column:
+    """``struct<payload: binary, ok: boolean>``, decoded once per row.
+
+    After dropping foreign characters the text must be standard base64: a
+    length that is a multiple of 4 and ``=`` only as final padding.  Null
+    text is not decodable; empty text decodes to empty bytes.
     """
-    cleaned = base64_clean(text)
-    return F.coalesce((F.length(cleaned) % 4 == 0) & cleaned.rlike(_BASE64_SHAPE),
-                      F.lit(False))
+    fast = F.translate(text, "\r\n", "")
+    fast_ok = fast.rlike(_BASE64_SHAPE)
+    cleaned = F.when(fast_ok, fast).otherwise(F.regexp_replace(text, _BASE64_NOISE, ""))
+    shaped = F.when(fast_ok, F.lit(True)).otherwise(cleaned.rlike(_BASE64_SHAPE))
+    ok = F.coalesce((F.length(cleaned) % 4 == 0) & shaped, F.lit(False))
+    return F.struct(F.when(ok, F.try_to_binary(cleaned, F.lit("base64"))).alias("payload"),
+                    ok.alias("ok"))
+
+
+def base64_ok(text: Column) -> Column:
+    """True when ``text`` decodes under the rules of ``base64_decode``."""
+    return base64_decode(text)["ok"]
 
 
 def base64_payload(text: Column) -> Column:
-    """Decoded bytes, or null when ``base64_ok`` fails."""
-    cleaned = base64_clean(text)
-    return F.when(base64_ok(text), F.try_to_binary(cleaned, F.lit("base64")))
+    """Decoded bytes, or null when the text is not decodable."""
+    return base64_decode(text)["payload"]
 
 
 def json_value(text: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.payloads import base64_ok, base64_payload, payload_kind, utf8_text
+from feedlake.functions.payloads import base64_decode, base64_ok, payload_kind, utf8_text
 from feedlake.functions.posts import parse_posts
 from feedlake.functions.windows import (file_name, hour_start, message_line, shard_of,
                                         short_label, window_end, window_start)
@@ -82,9 +82,9 @@ def label_collisions(messages: DataFrame, seconds: int = 60) -> DataFrame:
 
 def unwrap_push_events(events: DataFrame) -> DataFrame:
     """event_id, event_time, resource, payload (null when undecodable), ok."""
-    return events.select("event_id", "event_time", "resource",
-                         base64_payload(F.col("data")).alias("payload"),
-                         base64_ok(F.col("data")).alias("ok"))
+    return (events.select("event_id", "event_time", "resource",
+                          base64_decode(F.col("data")).alias("d"))
+                  .select("event_id", "event_time", "resource", "d.payload", "d.ok"))
 
 
 def push_daily_counts(events: DataFrame) -> DataFrame:
@@ -94,33 +94,41 @@ def push_daily_counts(events: DataFrame) -> DataFrame:
                        F.count_if(~base64_ok(F.col("data"))).alias("rejected")))
 
 
+def decode_feed_events(events: DataFrame, topic_suffix: str = DATA_TOPIC) -> DataFrame:
+    """Push events of the data topic with ``payload`` and ``ok``, decoded once."""
+    return (events.where(F.col("resource").endswith(topic_suffix))
+                  .select("event_id", "event_time", "data",
+                          base64_decode(F.col("data")).alias("d"))
+                  .select("event_id", "event_time", "data", "d.payload", "d.ok"))
+
+
 def archive_by_date(events: DataFrame, prefix: str = "events-by-date",
-                    topic_suffix: str = DATA_TOPIC) -> tuple[DataFrame, DataFrame]:
+                    topic_suffix: str = DATA_TOPIC, decoded: DataFrame | None = None
+                    ) -> tuple[DataFrame, DataFrame]:
     """(objects, rejects) for push events of the data topic.
 
     Objects are named ``prefix/yyyy-MM-dd/EVENT_ID`` by the event's UTC date.
     Redeliveries share a name and leave one object; should copies decode
-    differently, the latest event_time wins, then the greatest bytes.
+    differently, the latest event_time wins, then the greatest bytes.  The
+    winner is chosen inside the aggregation (undecodable copies count as
+    null), so decoding runs once per event.  ``decoded`` may be passed when
+    the caller already holds ``decode_feed_events(events)``.
     """
-    feed = events.where(F.col("resource").endswith(topic_suffix))
-    decoded = feed.select("event_id", "event_time",
-                          base64_payload(F.col("data")).alias("payload"),
-                          base64_ok(F.col("data")).alias("ok"), "data")
+    decoded = decoded if decoded is not None else decode_feed_events(events, topic_suffix)
     rejects = (decoded.where(~F.col("ok"))
                       .select("event_id", "event_time", "data",
                               F.when(F.col("data").isNull(), "null data")
                                .otherwise("not standard base64").alias("reason")))
-    named = (decoded.where("ok")
-                    .withColumn("object_name",
-                                F.concat_ws("/", F.lit(prefix),
-                                            F.date_format("event_time", "yyyy-MM-dd"),
-                                            F.col("event_id"))))
-    objects = (named.groupBy("object_name")
-                    .agg(F.max(F.struct("event_time", "payload", "event_id")).alias("w"))
-                    .select("object_name", F.col("w.event_id").alias("event_id"),
-                            F.col("w.event_time").alias("event_time"),
-                            F.col("w.payload").alias("data"),
-                            F.lit(ARCHIVE_CONTENT_TYPE).alias("content_type")))
+    name = F.concat_ws("/", F.lit(prefix), F.date_format("event_time", "yyyy-MM-dd"),
+                       F.col("event_id"))
+    candidate = F.when(F.col("ok"), F.struct("event_time", "payload", "event_id"))
+    objects = (decoded.groupBy(name.alias("object_name"))
+                      .agg(F.max(candidate).alias("w"))
+                      .where(F.col("w").isNotNull())
+                      .select("object_name", F.col("w.event_id").alias("event_id"),
+                              F.col("w.event_time").alias("event_time"),
+                              F.col("w.payload").alias("data"),
+                              F.lit(ARCHIVE_CONTENT_TYPE).alias("content_type")))
     return objects, rejects
 
 

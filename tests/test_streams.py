@@ -202,3 +202,27 @@ def test_hourly_word_counts_equal_batch(spark):
                           F.explode(unicode_words(F.col("content"))).alias("word"))
                   .groupBy("hour_start", "word").agg(F.count(F.lit(1)).alias("count")))
     assert_same_rows(streamed.collect(), batch.collect())
+
+
+def test_windowed_archive_writes_one_named_file_per_window_and_shard(spark, scratch):
+    topic = f"{scratch}/topic"
+    add_file(topic, "1.parquet", [("a", at(0, 0, 10), b"first"), ("b", at(0, 0, 59, 999999), b"x,y"),
+                                  ("c", at(0, 1, 0), b"next"), ("bad", at(0, 1, 1), b"\xff"),
+                                  ("z", at(23, 59, 59), b"last")])
+    for _ in range(2):
+        jobs.windowed_archive(spark, topic, None, f"{scratch}/ck", f"{scratch}/out", shards=1)
+    files = {}
+    for folder, _, names in os.walk(f"{scratch}/out/files"):
+        for name in names:
+            path = os.path.join(folder, name)
+            text = open(path).read()
+            assert text.endswith("\n")
+            files[os.path.relpath(path, f"{scratch}/out/files")] = sorted(text.splitlines())
+    assert files == {
+        "batch_id=0/2024-01-01/output-00:00-00:01-0":
+            ["first,2024-01-01 00:00:10.000000", "x,y,2024-01-01 00:00:59.999999"],
+        "batch_id=0/2024-01-01/output-00:01-00:02-0": ["next,2024-01-01 00:01:00.000000"],
+        "batch_id=0/2024-01-01/output-23:59-00:00-0": ["last,2024-01-01 23:59:59.000000"],
+    }
+    rejects = spark.read.parquet(f"{scratch}/out/rejects").collect()
+    assert [r["message_id"] for r in rejects] == ["bad"]
