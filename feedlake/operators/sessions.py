@@ -135,3 +135,24 @@ def misfiled_by_shard(sessions: DataFrame) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("sessions"),
                          F.count_if(F.coalesce(misfiled, F.lit(True))).alias("misfiled"))
                     .withColumn("misfiled_share", F.col("misfiled") / F.col("sessions")))
+
+
+def bounce_rate_by_source(sessions: DataFrame) -> DataFrame:
+    """Per traffic source: sessions, bounces (sessions with totals.bounces
+    set and positive) and their share."""
+    bounced = F.coalesce(F.col("totals.bounces") > 0, F.lit(False))
+    return (sessions.groupBy(F.col("trafficSource.source").alias("source"))
+                    .agg(F.count(F.lit(1)).alias("sessions"),
+                         F.count_if(bounced).alias("bounces"))
+                    .withColumn("bounce_rate", F.col("bounces") / F.col("sessions")))
+
+
+def conversion_by_visit_kind(sessions: DataFrame) -> DataFrame:
+    """Conversion of first visits against returning ones (visitNumber > 1)."""
+    kind = (F.when(F.col("visitNumber").isNull(), "unknown")
+             .when(F.col("visitNumber") <= 1, "new").otherwise("returning"))
+    return (sessions.groupBy(kind.alias("visit_kind"))
+                    .agg(F.count(F.lit(1)).alias("sessions"),
+                         F.sum(purchase_label()).cast("bigint").alias("purchases"),
+                         _revenue().alias("revenue"))
+                    .withColumn("rate", F.col("purchases") / F.col("sessions")))

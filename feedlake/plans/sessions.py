@@ -88,6 +88,14 @@ def late_session_shards(spark: SparkSession, root: str) -> DataFrame:
     return ops.misfiled_by_shard(_sessions(spark, root))
 
 
+def bounce_rate_by_traffic_source(spark: SparkSession, root: str) -> DataFrame:
+    return ops.bounce_rate_by_source(_sessions(spark, root))
+
+
+def conversion_by_visit_kind(spark: SparkSession, root: str) -> DataFrame:
+    return ops.conversion_by_visit_kind(_sessions(spark, root))
+
+
 # --- purchase model ----------------------------------------------------------------
 
 def train_purchase_model(sessions: DataFrame, model_root: str, name: str = MODEL_NAME,
@@ -214,3 +222,18 @@ SELECT table_suffix, count(*)::BIGINT AS sessions,
        misfiled::DOUBLE / sessions AS misfiled_share
 FROM web_sessions GROUP BY table_suffix
 """
+
+BOUNCE_RATE_SQL = """
+SELECT trafficSource.source AS source, count(*)::BIGINT AS sessions,
+       count(*) FILTER (WHERE coalesce(totals.bounces > 0, false))::BIGINT AS bounces,
+       bounces::DOUBLE / sessions AS bounce_rate
+FROM web_sessions GROUP BY ALL
+"""
+
+VISIT_KIND_SQL = f"""
+SELECT CASE WHEN visitNumber IS NULL THEN 'unknown' WHEN visitNumber <= 1 THEN 'new'
+            ELSE 'returning' END AS visit_kind,
+       count(*)::BIGINT AS sessions, sum({_LABEL})::BIGINT AS purchases,
+       {_REVENUE} AS revenue, sum({_LABEL})::DOUBLE / count(*) AS rate
+FROM web_sessions GROUP BY ALL
+"""

@@ -37,6 +37,8 @@ CASES = [
     (sessions.top_visitors_by_sessions, sessions.TOP_VISITORS_SQL),
     (sessions.dedup_sessions, sessions.DEDUP_SESSIONS_SQL),
     (sessions.late_session_shards, sessions.MISFILED_SQL),
+    (sessions.bounce_rate_by_traffic_source, sessions.BOUNCE_RATE_SQL),
+    (sessions.conversion_by_visit_kind, sessions.VISIT_KIND_SQL),
     (topic.decode_payloads, topic.DECODE_PAYLOADS_SQL),
     (topic.stream_messages_to_text, streams.MESSAGES_TO_TEXT_SQL),
     (streams.stream_messages_to_text, streams.MESSAGES_TO_TEXT_SQL),
@@ -67,6 +69,7 @@ def test_query_matches_sql(spark, duck, root, query, sql):
     (posts.validate_posts, posts.VIOLATIONS_SQL),
     (posts.md5_key_collisions, posts.MD5_COLLISIONS_SQL),
     (sessions.dedup_sessions, sessions.DEDUP_SESSIONS_SQL),
+    (sessions.conversion_by_visit_kind, sessions.VISIT_KIND_SQL),
     (topic.decode_payloads, topic.DECODE_PAYLOADS_SQL),
     (topic.unwrap_push_events, topic.UNWRAP_PUSH_EVENTS_SQL),
     (text.word_count_table, text.WORD_COUNT_SQL),
