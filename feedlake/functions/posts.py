@@ -116,10 +116,12 @@ def parse_posts(df: DataFrame, data: str = "data") -> DataFrame:
 
 
 def posts_only(parsed: DataFrame) -> DataFrame:
+    """Rows of ``parse_posts`` that are whole, valid posts."""
     return parsed.where(F.col("reason").isNull())
 
 
 def rejects_only(parsed: DataFrame) -> DataFrame:
+    """Rows of ``parse_posts`` that are not posts, with their reason."""
     return parsed.where(F.col("reason").isNotNull())
 
 

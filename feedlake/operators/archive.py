@@ -38,6 +38,7 @@ def restore_posts(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def format_census(objects: DataFrame) -> DataFrame:
+    """Objects and bytes per name prefix, declared content type and detected payload format."""
     prefix = F.substring_index(F.col("name"), "/", 1)
     return (objects.groupBy(prefix.alias("prefix"), "content_type",
                             payload_kind(F.col("data")).alias("format"))

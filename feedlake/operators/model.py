@@ -32,6 +32,8 @@ FROM __THIS__
 
 
 def purchase_pipeline(max_iter: int = 100, tol: float = 1e-6) -> Pipeline:
+    """The unfitted pipeline: category preparation, indexing, one-hot encoding, assembly and
+    the logistic regression."""
     cats = [f"{c}_cat" for c in CATEGORICAL]
     idx = [f"{c}_idx" for c in CATEGORICAL]
     vec = [f"{c}_vec" for c in CATEGORICAL]
@@ -48,6 +50,7 @@ def purchase_pipeline(max_iter: int = 100, tol: float = 1e-6) -> Pipeline:
 
 
 def train(rows: DataFrame, **kwargs) -> PipelineModel:
+    """Fits the purchase pipeline on rows with label and the four features."""
     return purchase_pipeline(**kwargs).fit(rows.withColumn("label", F.col("label").cast("double")))
 
 
@@ -59,6 +62,7 @@ def save(model: PipelineModel, model_root: str, name: str) -> str:
 
 
 def load(model_root: str, name: str) -> PipelineModel:
+    """The model saved under ``name``."""
     return PipelineModel.load(f"{model_root.rstrip('/')}/{name}")
 
 

@@ -20,6 +20,8 @@ def _sum0(c: str):
 
 
 def engagement_by_source(posts: DataFrame) -> DataFrame:
+    """Per source (exact, null its own group): rows, sums of non-null counters, rows with
+    any null counter and the mean like_count."""
     any_null = F.lit(False)
     for c in COUNTERS:
         any_null = any_null | F.col(c).isNull()
@@ -35,6 +37,7 @@ def engagement_by_source(posts: DataFrame) -> DataFrame:
 
 
 def top_authors_by_likes(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` author_ids with the most likes (ties by id), with their rows."""
     totals = (posts.where(F.col("author_id").isNotNull())
                    .groupBy("author_id")
                    .agg(F.count(F.lit(1)).alias("posts"), _sum0("like_count").alias("total_likes")))
@@ -43,12 +46,14 @@ def top_authors_by_likes(posts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def daily_volume(posts: DataFrame) -> DataFrame:
+    """Rows and distinct non-null doc_ids per UTC creation date and source."""
     return (posts.groupBy(F.to_date("created_time").alias("date"), "source")
                  .agg(F.count(F.lit(1)).alias("rows"),
                       F.count_distinct("doc_id").alias("distinct_docs")))
 
 
 def fetch_before_create(posts: DataFrame) -> DataFrame:
+    """Per source: rows, rows with both times, rows fetched before creation and that share."""
     both = F.col("fetched_time").isNotNull() & F.col("created_time").isNotNull()
     first = both & (F.col("fetched_time") < F.col("created_time"))
     return (posts.groupBy("source")
@@ -59,6 +64,8 @@ def fetch_before_create(posts: DataFrame) -> DataFrame:
 
 
 def tag_frequency(posts: DataFrame) -> DataFrame:
+    """Per comma-separated tag item (exact, empty ones skipped): occurrences and distinct
+    doc_ids."""
     items = (posts.where(F.col("tag").isNotNull())
                   .select("doc_id", F.explode(F.split("tag", ",", -1)).alias("tag"))
                   .where(F.length("tag") > 0))
@@ -67,6 +74,7 @@ def tag_frequency(posts: DataFrame) -> DataFrame:
 
 
 def content_word_count(posts: DataFrame) -> DataFrame:
+    """Unicode word frequencies over all post bodies, repeated rows included."""
     return count_words(posts, "content")
 
 

@@ -24,6 +24,7 @@ def in_suffix_range(sessions: DataFrame, low: str, high: str) -> DataFrame:
 
 
 def training_features(sessions: DataFrame) -> DataFrame:
+    """Visitor, visit and shard keys with the label and four features."""
     return sessions.select("fullVisitorId", "visitId", "table_suffix", *feature_columns())
 
 
@@ -62,6 +63,8 @@ def capped_rows(sessions: DataFrame, cap: int, order: list[str] = TRAIN_ORDER
 
 
 def conversion_by_device(sessions: DataFrame) -> DataFrame:
+    """Sessions, purchases and rate per (os, is_mobile); null os becomes the empty string,
+    null is_mobile stays its own group."""
     return (sessions.select(F.coalesce(F.col("device.operatingSystem"), F.lit("")).alias("os"),
                             F.col("device.isMobile").alias("is_mobile"),
                             purchase_label().alias("label"))
@@ -76,6 +79,8 @@ def _revenue():
 
 
 def conversion_by_country(sessions: DataFrame) -> DataFrame:
+    """Sessions, purchases, rate and revenue (in currency units) per country; null country
+    becomes the empty string."""
     return (sessions.groupBy(F.coalesce(F.col("geoNetwork.country"), F.lit("")).alias("country"))
                     .agg(F.count(F.lit(1)).alias("sessions"),
                          F.sum(purchase_label()).cast("bigint").alias("purchases"),
@@ -85,6 +90,8 @@ def conversion_by_country(sessions: DataFrame) -> DataFrame:
 
 
 def daily_kpis(sessions: DataFrame) -> DataFrame:
+    """Per shard: sessions, distinct visitors and sums of the non-null totals; a null totals
+    only counts as a session."""
     def s(c):
         return F.coalesce(F.sum(f"totals.{c}"), F.lit(0)).cast("bigint")
     return sessions.groupBy("table_suffix").agg(
@@ -95,6 +102,7 @@ def daily_kpis(sessions: DataFrame) -> DataFrame:
 
 
 def revenue_by_channel(sessions: DataFrame) -> DataFrame:
+    """Sessions, transactions and revenue per channel grouping (null its own group)."""
     return sessions.groupBy("channelGrouping").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.coalesce(F.sum("totals.transactions"), F.lit(0)).cast("bigint").alias("transactions"),
@@ -102,6 +110,7 @@ def revenue_by_channel(sessions: DataFrame) -> DataFrame:
 
 
 def top_visitors(sessions: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` visitors with the most sessions, ties by id, with their purchases."""
     per_visitor = (sessions.where(F.col("fullVisitorId").isNotNull())
                            .groupBy("fullVisitorId")
                            .agg(F.count(F.lit(1)).alias("sessions"),
@@ -111,12 +120,14 @@ def top_visitors(sessions: DataFrame, k: int = 10) -> DataFrame:
 
 
 def approx_visitors(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Exact sessions and a HyperLogLog++ estimate of distinct visitors per shard."""
     return sessions.groupBy("table_suffix").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.approx_count_distinct("fullVisitorId", rsd).alias("visitors_estimate"))
 
 
 def pageview_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate p50, p90 and p99 of non-null page views per device category."""
     q = F.percentile_approx("totals.pageviews", [0.5, 0.9, 0.99], accuracy)
     return (sessions.where(F.col("totals.pageviews").isNotNull())
                     .groupBy(F.col("device.deviceCategory").alias("deviceCategory"))
@@ -126,10 +137,13 @@ def pageview_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 
 def dedup(sessions: DataFrame) -> DataFrame:
+    """Sessions without exact repeats (all columns, nested fields and nulls included)."""
     return sessions.dropDuplicates()
 
 
 def misfiled_by_shard(sessions: DataFrame) -> DataFrame:
+    """Per shard: sessions, those whose visit date differs from the shard (or is null), and
+    their share."""
     misfiled = F.col("date").isNull() | (F.col("date") != F.col("table_suffix"))
     return (sessions.groupBy("table_suffix")
                     .agg(F.count(F.lit(1)).alias("sessions"),

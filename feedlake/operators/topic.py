@@ -40,12 +40,14 @@ def first_copies(messages: DataFrame, key: str = "message_id") -> DataFrame:
 
 
 def kind_census(messages: DataFrame) -> DataFrame:
+    """Messages and bytes per publish hour and payload kind."""
     return (messages.groupBy(hour_start(F.col("publish_time")).alias("hour_start"),
                              payload_kind(F.col("data")).alias("kind"))
                     .agg(F.count(F.lit(1)).alias("messages"), F.sum(_size()).alias("bytes")))
 
 
 def size_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Exact message count and approximate p50, p90, p99 of body bytes per publish hour."""
     q = F.percentile_approx(_size(), [0.5, 0.9, 0.99], accuracy)
     return (messages.groupBy(hour_start(F.col("publish_time")).alias("hour_start"))
                     .agg(F.count(F.lit(1)).alias("messages"), q.alias("q"))
@@ -55,6 +57,7 @@ def size_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def window_counts(messages: DataFrame, seconds: int = 60, distinct: bool = True
                   ) -> DataFrame:
+    """Messages, distinct ids (optional) and bytes per fixed publish-time window."""
     start = window_start(F.col("publish_time"), seconds)
     aggs = [F.count(F.lit(1)).alias("messages")]
     if distinct:
@@ -88,6 +91,7 @@ def unwrap_push_events(events: DataFrame) -> DataFrame:
 
 
 def push_daily_counts(events: DataFrame) -> DataFrame:
+    """Deliveries, distinct events and undecodable payloads per UTC day and resource."""
     return (events.groupBy(F.to_date("event_time").alias("date"), "resource")
                   .agg(F.count(F.lit(1)).alias("deliveries"),
                        F.count_distinct("event_id").alias("distinct_events"),

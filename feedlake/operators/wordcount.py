@@ -49,6 +49,7 @@ def top_ranked(df: DataFrame, k: int, order: list[Column], cols: list[str]) -> D
 
 
 def top_words(counts: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent words, ties by word, ranked 1..k."""
     return top_ranked(counts, k, [F.col("count").desc(), F.col("word").asc()],
                       ["word", "count"])
 

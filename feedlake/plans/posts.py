@@ -23,47 +23,58 @@ def _posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_engagement_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement totals per source, null counters counted apart."""
     return ops.engagement_by_source(_posts(spark, root))
 
 
 def top_authors_by_likes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` authors with the most likes."""
     return ops.top_authors_by_likes(_posts(spark, root), k)
 
 
 def daily_post_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct documents per creation day and source."""
     return ops.daily_volume(_posts(spark, root))
 
 
 def fetch_before_create_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per source, how many posts were fetched before they were created."""
     return ops.fetch_before_create(_posts(spark, root))
 
 
 def tag_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences and posts per tag item."""
     return ops.tag_frequency(_posts(spark, root))
 
 
 def post_content_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Unicode word frequencies over all post bodies."""
     return ops.content_word_count(_posts(spark, root))
 
 
 def like_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and p90 of like_count per source."""
     return ops.like_quantiles(_posts(spark, root))
 
 
 def duplicate_post_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Post rows occurring more than once, with their number of copies."""
     return ops.duplicate_rows(_posts(spark, root))
 
 
 def md5_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """md5_id values shared by several documents."""
     return ops.md5_collisions(_posts(spark, root))
 
 
 def posts_to_json_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Each post as the JSON payload the publisher sends."""
     posts = _posts(spark, root)
     return posts.select("doc_id", post_json(posts).alias("payload"))
 
 
 def post_wire_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Each post as the 20-field wire record."""
     return _posts(spark, root).select(*wire_columns())
 
 
@@ -78,6 +89,8 @@ def split_valid_posts(posts: DataFrame, passing: str, failing: str) -> None:
 
 
 def validate_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Splits posts into passing and failing rows and returns the failing ones with their
+    broken rules."""
     out = run_folder(spark, "validate_posts")
     split_valid_posts(_posts(spark, root), f"{out}/passing", f"{out}/failing")
     return spark.read.parquet(f"{out}/failing").select("doc_id", "md5_id", "violations")
@@ -110,6 +123,7 @@ def encode_posts_as_avro(posts: DataFrame, folder: str, rejects: str,
 
 def posts_to_avro_containers(spark: SparkSession, root: str, namespace: str = "demo.feed",
                              records_per_file: int = 1) -> DataFrame:
+    """Writes posts as Avro containers and returns the records read back."""
     out = run_folder(spark, "posts_to_avro")
     encode_posts_as_avro(_posts(spark, root), f"{out}/avro", f"{out}/rejects", namespace,
                          records_per_file)

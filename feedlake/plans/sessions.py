@@ -38,61 +38,75 @@ def _sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_shard_scan(spark: SparkSession, root: str, low: str = ops.TRAIN_RANGE[0],
                      high: str = ops.TRAIN_RANGE[1]) -> DataFrame:
+    """All sessions of the shards with low <= table_suffix <= high (strings)."""
     return ops.in_suffix_range(_sessions(spark, root), low, high)
 
 
 def session_training_features(spark: SparkSession, root: str,
                               low: str = ops.TRAIN_RANGE[0], high: str = ops.TRAIN_RANGE[1]
                               ) -> DataFrame:
+    """Label and the four model features of every session in the range."""
     return ops.training_features(daily_shard_scan(spark, root, low, high))
 
 
 def capped_training_set(spark: SparkSession, root: str, cap: int = TRAIN_CAP) -> DataFrame:
+    """The model's training rows: the first ``cap`` feature rows in a repeatable order."""
     rows = ops.in_suffix_range(_sessions(spark, root), *ops.TRAIN_RANGE)
     return ops.training_features(ops.capped_rows(rows, cap))
 
 
 def conversion_by_device(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, purchases and conversion rate per (os, is_mobile)."""
     return ops.conversion_by_device(_sessions(spark, root))
 
 
 def conversion_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, purchases, rate and revenue per country."""
     return ops.conversion_by_country(_sessions(spark, root))
 
 
 def daily_session_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, visitors, page views, transactions, bounces and revenue per shard."""
     return ops.daily_kpis(_sessions(spark, root))
 
 
 def revenue_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, transactions and revenue per channel grouping."""
     return ops.revenue_by_channel(_sessions(spark, root))
 
 
 def top_visitors_by_sessions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` visitors with the most sessions."""
     return ops.top_visitors(_sessions(spark, root), k)
 
 
 def approx_visitors_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Exact sessions and estimated distinct visitors per shard."""
     return ops.approx_visitors(_sessions(spark, root))
 
 
 def pageview_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of page views per device category."""
     return ops.pageview_quantiles(_sessions(spark, root))
 
 
 def dedup_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions without exact repeated rows."""
     return ops.dedup(_sessions(spark, root))
 
 
 def late_session_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Per shard: sessions whose visit date differs from the shard."""
     return ops.misfiled_by_shard(_sessions(spark, root))
 
 
 def bounce_rate_by_traffic_source(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, bounces and bounce rate per traffic source."""
     return ops.bounce_rate_by_source(_sessions(spark, root))
 
 
 def conversion_by_visit_kind(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion and revenue of new against returning visits."""
     return ops.conversion_by_visit_kind(_sessions(spark, root))
 
 
@@ -121,6 +135,8 @@ def score_sessions(sessions: DataFrame, model_root: str, name: str = MODEL_NAME,
 
 def purchase_model_train_evaluate(spark: SparkSession, root: str, name: str = MODEL_NAME
                                   ) -> DataFrame:
+    """Trains and saves the purchase model, reloads it and returns one row of evaluation
+    metrics with the training and evaluation row counts."""
     sessions = _sessions(spark, root)
     model_root = run_folder(spark, "models")
     train_rows = train_purchase_model(sessions, model_root, name)
@@ -136,6 +152,8 @@ def purchase_model_train_evaluate(spark: SparkSession, root: str, name: str = MO
 
 def purchase_model_score(spark: SparkSession, root: str, name: str = MODEL_NAME
                          ) -> DataFrame:
+    """Trains and saves the purchase model, reloads it by name and writes the scored
+    evaluation sessions; returns them read back."""
     sessions = _sessions(spark, root)
     model_root = run_folder(spark, "models")
     train_purchase_model(sessions, model_root, name).unpersist()
@@ -146,6 +164,7 @@ def purchase_model_score(spark: SparkSession, root: str, name: str = MODEL_NAME
 
 def purchase_model_coefficients(spark: SparkSession, root: str, name: str = MODEL_NAME
                                 ) -> DataFrame:
+    """Trains the purchase model and returns its intercept and one weight per feature value."""
     sessions = _sessions(spark, root)
     model_root = run_folder(spark, "models")
     train_purchase_model(sessions, model_root, name).unpersist()

@@ -24,29 +24,35 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tokenize_unicode(spark: SparkSession, root: str) -> DataFrame:
+    """One row per Unicode word occurrence: line_id, position, word."""
     return wc.tokenize(_lines(spark, root), "value", UNICODE_WORD, keep=("line_id",))
 
 
 def tokenize_ascii(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ASCII word occurrence: line_id, position, word."""
     return wc.tokenize(_lines(spark, root), "value", ASCII_WORD, keep=("line_id",))
 
 
 def word_count_per_path(spark: SparkSession, root: str) -> DataFrame:
+    """Unicode word frequencies per source file."""
     return wc.count_words(_lines(spark, root), "value", by=("path",))
 
 
 def top_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent Unicode words."""
     return wc.top_words(wc.count_words(_lines(spark, root), "value"), k)
 
 
 def approx_top_words(spark: SparkSession, root: str, support: float = 0.001,
                      error: float = 0.0001) -> DataFrame:
+    """Heavy-hitter words with estimates, in one bounded-memory pass."""
     lines = _lines(spark, root)
     tokens = lines.select(F.explode(wc.words("value")).alias("word"))
     return wc.heavy_hitters(tokens, support, error)
 
 
 def approx_distinct_words_per_path(spark: SparkSession, root: str) -> DataFrame:
+    """Exact lines and estimated vocabulary per source file."""
     return wc.vocabulary_estimate(_lines(spark, root))
 
 
@@ -80,6 +86,7 @@ def count_words_in_files(spark: SparkSession, input_folder: str, output_folder:
 
 def count_ascii_words_in_files(spark: SparkSession, input_folder: str, output_folder: str
                                ) -> DataFrame:
+    """ASCII word count of a folder of text files, written as lines."""
     return count_words_in_files(spark, input_folder, output_folder, ASCII_WORD)
 
 

@@ -50,22 +50,27 @@ def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def redelivery_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One envelope per message id: the earliest copy."""
     return ops.first_copies(_messages(spark, root))
 
 
 def tumbling_window_counts(spark: SparkSession, root: str, seconds: int = 60) -> DataFrame:
+    """Messages, distinct messages and bytes per fixed publish-time window."""
     return ops.window_counts(_messages(spark, root), seconds)
 
 
 def window_label_collisions(spark: SparkSession, root: str, seconds: int = 60) -> DataFrame:
+    """Short window labels that several windows share."""
     return ops.label_collisions(_messages(spark, root), seconds)
 
 
 def payload_kind_census(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and bytes per publish hour and payload kind."""
     return ops.kind_census(_messages(spark, root))
 
 
 def message_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of body size per publish hour."""
     return ops.size_quantiles(_messages(spark, root))
 
 
@@ -91,6 +96,7 @@ def post_rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_message_report(spark: SparkSession, root: str) -> DataFrame:
+    """Messages published earlier than one that arrived before them, with the lag."""
     return ops.late_messages(in_arrival_order(_messages(spark, root)))
 
 
@@ -125,6 +131,7 @@ def window_shard_batches(spark: SparkSession, root: str, seconds: int = 60, shar
 
 def windowed_sharded_archive(spark: SparkSession, root: str, window_minutes: float = 1.0,
                              shards: int = 5, prefix: str = "output") -> DataFrame:
+    """The windowed archive's rows (window, shard, file name, line), computed in batch."""
     from feedlake.functions.windows import window_seconds
     rows, _ = ops.windowed_lines(_messages(spark, root), window_seconds(window_minutes),
                                  shards, prefix)
@@ -132,6 +139,7 @@ def windowed_sharded_archive(spark: SparkSession, root: str, window_minutes: flo
 
 
 def stream_messages_to_text(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded text of every valid message, computed in batch."""
     decoded = ops.decode_messages(_messages(spark, root))
     return decoded.where("valid").select("message_id", "publish_time", "text")
 
@@ -143,6 +151,7 @@ def _unique_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_authors_per_hour(spark: SparkSession, root: str, rsd: float = 0.01
                                      ) -> DataFrame:
+    """Exact post count and estimated distinct authors per publish hour."""
     messages = _messages(spark, root).select("message_id", "publish_time", "data")
     posts = parse_posts(messages).where(F.col("format").isNotNull()
                                         & F.col("author_id").isNotNull())
@@ -152,6 +161,7 @@ def approx_distinct_authors_per_hour(spark: SparkSession, root: str, rsd: float
 
 
 def post_freshness_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Lag between fetch and publish time of posts, per publish hour."""
     posts = _unique_posts(spark, root).where(F.col("fetched_time").isNotNull())
     lag = (F.unix_micros("publish_time") - F.unix_micros("fetched_time")) / F.lit(1e6)
     return (posts.groupBy(hour_start(F.col("publish_time")).alias("hour_start"))
@@ -172,6 +182,7 @@ def upsert_posts_by_doc_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def consume_topic_archive_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """The key archive's objects computed in batch (latest message per md5_id)."""
     objects, _ = ops.archive_by_key(_messages(spark, root))
     return objects
 
@@ -188,10 +199,12 @@ def unwrap_push_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def push_event_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries, distinct events and undecodable payloads per day and topic."""
     return ops.push_daily_counts(_events(spark, root))
 
 
 def archive_push_events_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """The date archive's objects of push events, computed in batch."""
     objects, _ = ops.archive_by_date(_events(spark, root))
     return objects
 
@@ -216,6 +229,7 @@ def restore_archived_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_format_census(spark: SparkSession, root: str) -> DataFrame:
+    """Objects and bytes per name prefix, declared content type and detected format."""
     return arc.format_census(_objects(spark, root))
 
 

@@ -31,6 +31,7 @@ def write_avro(df: DataFrame, folder: str, schema_json: str, records_per_file: i
 
 
 def read_avro(spark: SparkSession, folder: str, schema_json: str | None = None) -> DataFrame:
+    """Avro files of ``folder`` as a table, optionally with a reader schema."""
     reader = spark.read.format(AVRO_FORMAT)
     if schema_json:
         reader = reader.option("avroSchema", schema_json)

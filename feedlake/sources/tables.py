@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: str | None = None
                ) -> DataFrame:
+    """Table ``name`` below ``root``, optionally with a declared schema."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(table_path(root, name))
