@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.config import run_folder, use_utc
+from feedlake.config import ensure_rdd_checkpoint_dir, run_folder, use_utc
 from feedlake.functions.payloads import base64_ok
 from feedlake.functions.posts import parse_posts
 from feedlake.functions.windows import hour_start, shard_of, window_end, window_start
@@ -169,16 +169,24 @@ def post_freshness_by_hour(spark: SparkSession, root: str) -> DataFrame:
                       F.max(lag).alias("max_lag_s"), F.avg(lag).alias("avg_lag_s")))
 
 
-def upsert_posts_by_doc_id(spark: SparkSession, root: str) -> DataFrame:
-    """Merges topic posts into the post table and writes the new version."""
-    target = read_table(spark, root, "posts")
-    incoming = parse_posts(_messages(spark, root).select("message_id", "publish_time", "data")
+def upsert_into(spark: SparkSession, table: str, incoming_messages: DataFrame) -> DataFrame:
+    """Merges posts parsed from ``incoming_messages`` into the Parquet post
+    table at ``table`` in place, keyed by doc_id; returns the new table.
+
+    Rows without doc_id go to ``table + "_rejects"``.  The merged rows are
+    checkpointed to the shared checkpoint folder before the table is
+    overwritten, since Spark cannot overwrite a path it is reading.  Merging
+    the same messages again leaves the table unchanged.
+    """
+    ensure_rdd_checkpoint_dir(spark)
+    target = spark.read.parquet(table)
+    incoming = parse_posts(incoming_messages.select("message_id", "publish_time", "data")
                            ).where(F.col("reason").isNull())
-    merged, rejects = arc.upsert_posts(target, incoming)
-    out = run_folder(spark, "posts_merged")
-    merged.write.mode("overwrite").parquet(f"{out}/posts")
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    return spark.read.parquet(f"{out}/posts")
+    merged, rejects = arc.upsert_posts(target.select(*POST_COLUMNS), incoming)
+    merged = merged.checkpoint(eager=True)
+    rejects.write.mode("append").parquet(table.rstrip("/") + "_rejects")
+    merged.select(*POST_COLUMNS).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
 
 
 def consume_topic_archive_by_key(spark: SparkSession, root: str) -> DataFrame:
