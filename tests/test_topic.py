@@ -112,3 +112,16 @@ def test_unwrap_and_archive_by_date(spark):
     assert [r["event_id"] for r in rejects.collect()] == ["2"]
     flags = [r["ok"] for r in ops.unwrap_push_events(events).orderBy("event_id").collect()]
     assert flags == [True, True, False, True, True]
+
+
+def test_kafka_records_become_envelopes(spark):
+    from feedlake.sources.topic import kafka_envelope
+    # Made-up records in the shape Spark's Kafka source produces.
+    records = spark.createDataFrame(
+        [(b"k", b"body", "feed", 2, 41, at(0, 0, 1), 0, [("format", b"json")])],
+        "key binary, value binary, topic string, partition int, offset long, "
+        "timestamp timestamp, timestampType int, headers array<struct<key:string,value:binary>>")
+    row = kafka_envelope(records).first()
+    assert (row["message_id"], row["publish_time"], bytes(row["data"])) == \
+        ("2:41", at(0, 0, 1), b"body")
+    assert [(a["key"], a["value"]) for a in row["attributes"]] == [("format", "json")]
