@@ -302,7 +302,11 @@ def avro_records(data: Column) -> Column:
     return F.from_json(decoded, RECORDS_DDL)
 
 
-def avro_first_record(data: Column) -> Column:
+def avro_first_record(data: Column, is_container: Column | None = None) -> Column:
     """``struct<error, n_records, bad_field, 20 wire fields>`` of the first
-    record of container payloads; all fields null for other rows."""
-    return _first_udf(F.when(is_avro_container(data), data))
+    record of container payloads; all fields null for other rows.
+
+    ``is_container`` may pass a precomputed container test for ``data``.
+    """
+    test = is_avro_container(data) if is_container is None else is_container
+    return _first_udf(F.when(test, data))

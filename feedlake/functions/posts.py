@@ -22,16 +22,16 @@ _INT_NAMES = [n for n, t in POST_FIELDS if t == "int"]
 _TEXT_NAMES = [n for n, t in POST_FIELDS if t != "int"]
 _INT_KINDS = "TINYINT|SMALLINT|INT|BIGINT|VOID"
 _TEXT_KINDS = "STRING|VOID"
-# In the type string of an object (``OBJECT<key: TYPE, ...>``), the first
-# post key whose type is wrong: a counter or the layer that is not an
-# integer or null, or a text or time field that is not a string or null.
+# In the type string of an object (``OBJECT<key: TYPE, ...>``), a post key
+# whose type is wrong: a counter or the layer that is not an integer or
+# null, or a text or time field that is not a string or null.
 _BAD_TYPE = (rf"(?:<|, )((?:{'|'.join(_INT_NAMES)})(?=: (?!(?:{_INT_KINDS})[,>]))"
              rf"|(?:{'|'.join(_TEXT_NAMES)})(?=: (?!(?:{_TEXT_KINDS})[,>])))")
-# Any post key at all.
-_ANY_KEY = rf"(?:<|, )(?:{'|'.join(POST_COLUMNS)}): "
 # All post fields as JSON types: integers as BIGINT, times still as text.
 _JSON_ROW = "struct<" + ", ".join(
     f"{n}: {'bigint' if t == 'int' else 'string'}" for n, t in POST_FIELDS) + ">"
+# Any post key at all.
+_ANY_KEY = rf"(?:<|, )(?:{'|'.join(POST_COLUMNS)}): "
 
 
 def parse_posts(df: DataFrame, data: str = "data") -> DataFrame:
@@ -42,28 +42,30 @@ def parse_posts(df: DataFrame, data: str = "data") -> DataFrame:
     job that needs one field can use messages whose other fields are
     broken, while ``reason`` is null only when every field is well typed.
 
-    JSON objects are parsed once into a VARIANT.  ``schema_of_variant``
-    gives the object's key types in one string, which two regular
-    expressions check; one struct-typed ``try_variant_get`` then reads all
-    values.  Avro containers are decoded by ``avro_first_record``.
+    JSON objects are parsed once into a VARIANT, read into one typed row, and
+    type-checked against the object's type string (``schema_of_variant``):
+    a field whose JSON type is wrong is null and named in ``reason``.  Avro
+    containers are decoded by ``avro_first_record``.
     """
     body = F.col(data)
     text = utf8_text(body)
     kind = (F.when(body.isNull(), "null").when(F.length(body) == 0, "empty")
              .when(is_avro_container(body), "avro").when(text.isNull(), "invalid")
              .otherwise("text"))
-    # JSON is parsed once below the Avro decoder.  Filters on ``reason`` are
-    # pushed down to the decoder and evaluated without shared
-    # subexpressions, so ``reason`` reads the object's type string once and
-    # single fields by path, never the whole typed row.
-    staged = (df.select("*", kind.alias("_kind"), json_value(text).alias("_json"))
-                .select("*", F.schema_of_variant("_json").alias("_jtypes"),
-                        F.try_variant_get("_json", "$", _JSON_ROW).alias("_jrow"))
-                .select("*", F.regexp_extract_all("_jtypes", F.lit(_BAD_TYPE), 1).alias("_jbad"),
-                        avro_first_record(body).alias("_avro")))
+    # The payload kind and the parsed JSON are computed first; the Avro
+    # decoder's input reads the kind, so Spark must evaluate that projection
+    # below the decoder.  Filters on the result are pushed down only as far
+    # as the decoder and read the parsed JSON as a column: each payload is
+    # parsed once even though filters do not share subexpressions.
+    parsed = json_value(text)
+    types = F.schema_of_variant(parsed)
+    staged = (df.select("*", kind.alias("_kind"), parsed.alias("_json"),
+                        types.alias("_jtypes"),
+                        F.try_variant_get(parsed, "$", _JSON_ROW).alias("_jrow"),
+                        F.regexp_extract_all(types, F.lit(_BAD_TYPE), 1).alias("_jbad"))
+                .select("*", avro_first_record(body, F.col("_kind") == "avro").alias("_avro")))
 
     jrow = F.col("_jrow")
-    jv = F.col("_json")
     jbad = F.col("_jbad")
     json_cols = {}
     for name, typ in POST_FIELDS:
@@ -77,14 +79,12 @@ def parse_posts(df: DataFrame, data: str = "data") -> DataFrame:
     types = F.col("_jtypes")
     bad = F.try_element_at(jbad, F.lit(1))
     checks = [F.when(~types.rlike(_ANY_KEY), F.lit("no post fields")),
-              F.when(bad != "", F.concat(F.lit("wrong type: "), bad))]
+              F.when(bad.isNotNull(), F.concat(F.lit("wrong type: "), bad))]
     for name in _INT_NAMES:
-        big = F.try_variant_get(jv, f"$.{name}", "bigint")
-        checks.append(F.when(big.isNotNull() & F.try_variant_get(jv, f"$.{name}", "int").isNull(),
+        checks.append(F.when(jrow[name].isNotNull() & ~jrow[name].between(-2**31, 2**31 - 1),
                              F.lit(f"wrong type: {name}")))
     for name in TIME_FIELDS:
-        raw = F.try_variant_get(jv, f"$.{name}", "string")
-        checks.append(F.when(raw.isNotNull() & parse_time_text(raw).isNull(),
+        checks.append(F.when(jrow[name].isNotNull() & parse_time_text(jrow[name]).isNull(),
                              F.lit(f"unreadable time: {name}")))
     json_reason = F.coalesce(*checks)
 

@@ -2,8 +2,9 @@
 and push deliveries (``event_id, event_time, resource, data``).
 
 Redeliveries repeat a whole envelope with the same id.  De-duplication keeps
-the earliest copy by ``(publish_time, data)`` through ``min_by`` on a struct,
-a partial aggregation that never gathers a group's rows in one place.
+the earliest copy by ``(publish_time, data)`` as the minimum of a struct, an
+aggregation with a map-side partial step that never gathers a group's rows in
+one place.
 """
 
 from __future__ import annotations
@@ -63,11 +64,10 @@ def window_counts(messages: DataFrame, seconds: int = 60, distinct: bool = True
     if distinct:
         aggs.append(F.count_distinct("message_id").alias("distinct_messages"))
     aggs.append(F.sum(_size()).alias("bytes"))
+    counts = ["messages", "distinct_messages"] if distinct else ["messages"]
     return (messages.groupBy(start.alias("window_start")).agg(*aggs)
                     .select("window_start", window_end(F.col("window_start"), seconds)
-                            .alias("window_end"), *[a for a in
-                            (["messages", "distinct_messages"] if distinct else ["messages"])],
-                            "bytes"))
+                            .alias("window_end"), *counts, "bytes"))
 
 
 def label_collisions(messages: DataFrame, seconds: int = 60) -> DataFrame:
