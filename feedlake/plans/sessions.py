@@ -117,8 +117,11 @@ def train_purchase_model(sessions: DataFrame, model_root: str, name: str = MODEL
     """Fits on the capped training range and saves the model under ``name``.
 
     Returns the training rows (materialized once for the fit)."""
-    rows = ops.training_features(ops.capped_rows(ops.in_suffix_range(sessions, *train_range),
-                                                 cap)).persist()
+    # At most ``cap`` rows of five columns: a few partitions hold them, and
+    # each optimizer iteration then schedules a few tasks instead of one per
+    # input split.
+    capped = ops.capped_rows(ops.in_suffix_range(sessions, *train_range), cap)
+    rows = ops.training_features(capped).coalesce(max(1, cap // 50_000)).persist()
     model = m.train(rows)
     m.save(model, model_root, name)
     return rows
