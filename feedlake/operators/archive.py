@@ -29,9 +29,15 @@ def load_containers(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, rejects
 
 
-def restore_posts(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(posts, rejects): archived objects holding a post, whatever their label."""
-    parsed = parse_posts(objects.select("name", "data"))
+def restore_posts(objects: DataFrame, parsed: DataFrame | None = None
+                  ) -> tuple[DataFrame, DataFrame]:
+    """(posts, rejects): archived objects holding a post, whatever their label.
+
+    ``parsed`` may pass ``parse_posts`` of the objects' (name, data) when the
+    caller holds it already.
+    """
+    if parsed is None:
+        parsed = parse_posts(objects.select("name", "data"))
     posts = parsed.where(F.col("reason").isNull()).select("name", "format", *POST_COLUMNS)
     rejects = parsed.where(F.col("reason").isNotNull()).select("name", "reason")
     return posts, rejects

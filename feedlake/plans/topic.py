@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,13 +76,25 @@ def message_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_topic_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Typed posts of the topic; other messages are quarantined with a reason."""
+    """Typed posts of the topic, written with a quarantine of the other
+    messages and their reasons; returns the posts read back.
+
+    Each message is parsed once: the parsed rows are persisted (spilling to
+    disk) while both outputs are written.
+    """
+    out = run_folder(spark, "topic_posts")
     parsed = parse_posts(_messages(spark, root).select("message_id", "publish_time", "data"))
-    _with_rejects(spark, "topic_quarantine",
-                  parsed.where(F.col("reason").isNotNull())
-                        .select("message_id", "publish_time", "data", "reason"))
-    return parsed.where(F.col("reason").isNull()).select("message_id", "publish_time",
-                                                         "format", *POST_COLUMNS)
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (parsed.where(F.col("reason").isNotNull())
+               .select("message_id", "publish_time", "data", "reason")
+               .write.mode("overwrite").parquet(f"{out}/quarantine"))
+        (parsed.where(F.col("reason").isNull())
+               .select("message_id", "publish_time", "format", *POST_COLUMNS)
+               .write.mode("overwrite").parquet(f"{out}/posts"))
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(f"{out}/posts")
 
 
 def post_rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
@@ -229,10 +242,15 @@ def load_avro_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def restore_archived_posts(spark: SparkSession, root: str) -> DataFrame:
     """Restores the archive into a post table written below the run folder."""
-    posts, rejects = arc.restore_posts(_objects(spark, root))
     out = run_folder(spark, "restored_posts")
-    posts.write.mode("overwrite").parquet(f"{out}/posts")
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    parsed = parse_posts(_objects(spark, root).select("name", "data"))
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        posts, rejects = arc.restore_posts(_objects(spark, root), parsed=parsed)
+        posts.write.mode("overwrite").parquet(f"{out}/posts")
+        rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/posts")
 
 
