@@ -121,3 +121,15 @@ def test_avro_sink_rejects_rows_with_nulls(spark, scratch):
     files = [f for f in os.listdir(f"{scratch}/avro") if f.endswith(".avro")]
     counts = [len(read_container(open(f"{scratch}/avro/{f}", "rb").read())[1]) for f in files]
     assert sum(counts) == len(ODD) and max(counts) == 1
+
+
+def test_containers_carry_the_record_schema(spark, scratch):
+    encode_posts_as_avro(posts_df(spark, ODD), f"{scratch}/avro", f"{scratch}/rejects",
+                         namespace="demo.feed")
+    files = [f for f in os.listdir(f"{scratch}/avro") if f.endswith(".avro")]
+    schema, records = read_container(open(f"{scratch}/avro/{files[0]}", "rb").read())
+    assert (schema["name"], schema["namespace"]) == ("social_media", "demo.feed")
+    assert [f["name"] for f in schema["fields"]] == WIRE_COLUMNS
+    types = {f["name"]: f["type"] for f in schema["fields"]}
+    assert types["like_count"] == ["int", "null"] and types["created_time"] == "long"
+    assert types["author"] == "string" and types["article_layer"] == "int"

@@ -108,3 +108,12 @@ def test_checked_count_fails_on_mismatch(spark, scratch):
                                          expected=[("Flourish", 3), ("stomach", 1)])
     assert "Flourish" in str(err.value) and "stomachs" in str(err.value)
     assert not os.path.exists(f"{scratch}/out")
+
+
+def test_expect_rows_is_a_multiset_check(spark):
+    from feedlake.operators.checks import expect_rows
+    got = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "word string, count bigint")
+    expect_rows(got, spark.createDataFrame([("b", 2), ("a", 1), ("a", 1)], got.schema))
+    with pytest.raises(RowsMismatch) as err:
+        expect_rows(got, spark.createDataFrame([("a", 1), ("b", 2)], got.schema))
+    assert "unexpected rows: [('a', 1)]" in str(err.value)
