@@ -242,7 +242,8 @@ def _containers_to_json(payloads: pd.Series) -> pd.Series:
     return pd.Series(results, dtype=object)
 
 
-_containers_udf = F.pandas_udf(_containers_to_json, T.StringType())
+# Nondeterministic only as an optimization barrier (see ``_first_udf``).
+_containers_udf = F.pandas_udf(_containers_to_json, T.StringType()).asNondeterministic()
 
 RECORDS_DDL = ("struct<error: string, records: array<struct<"
                + ", ".join(f"{n}: {t}" for n, t in WIRE_FIELDS)
