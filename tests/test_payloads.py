@@ -70,3 +70,31 @@ def test_time_text_round_trip(spark):
     parsed = [r[0] for r in bad.select(parse_time_text(F.col("s"))).collect()]
     assert parsed[:3] == [None, None, None]
     assert parsed[3] == dt.datetime(2021, 1, 2, 3, 4, 5, 500000)
+
+
+def python_base64(text):
+    """The decoding rule in plain Python: drop foreign characters, then
+    require standard base64 with padding only at the end."""
+    if text is None:
+        return None
+    kept = "".join(ch for ch in text if ch.isascii() and (ch.isalnum() or ch in "+/="))
+    if len(kept) % 4 or "=" in kept.rstrip("="):
+        return None
+    if len(kept) - len(kept.rstrip("=")) > 2:
+        return None
+    try:
+        return base64.b64decode(kept, validate=True)
+    except ValueError:
+        return None
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(
+    st.text(alphabet="ABCDEFGHabcdefgh0123456789+/=\r\n !é-_.", max_size=24),
+    st.binary(max_size=18).map(lambda b: base64.b64encode(b).decode()),
+    st.binary(max_size=18).map(lambda b: base64.encodebytes(b).decode())),
+    min_size=1, max_size=12))
+def test_base64_rule_matches_python(spark_session_cache, texts):
+    df = spark_session_cache.createDataFrame([(t,) for t in texts], "d string")
+    got = [r[0] for r in df.select(base64_payload(F.col("d"))).collect()]
+    assert [bytes(g) if g is not None else None for g in got] == [python_base64(t) for t in texts]

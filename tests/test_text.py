@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
-import re
+import unicodedata
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import ascii_words, strip_one_cr, unicode_words
@@ -38,13 +40,46 @@ def test_word_rules(spark):
         assert row["a"] == asc, line
 
 
-def test_unicode_rule_agrees_with_python(spark):
-    """Python's \\w without combining marks is the same word rule."""
-    lines = [c[0] for c in CASES] + ["àb c²d ⅷ ٣ _x_ don't", "ǅungla Ωmega 𝔘nicode"]
-    rule = re.compile(r"(?:[^\Ẁ-ͯ]|')+")
+def python_words(line: str, ascii_only: bool = False) -> list[str]:
+    """Maximal runs of word characters, from Unicode categories directly."""
+    def is_word(ch: str) -> bool:
+        if ascii_only:
+            return ch == "'" or ("A" <= ch <= "Z") or ("a" <= ch <= "z")
+        return ch in "_'" or unicodedata.category(ch)[0] in "LN"
+    out, run = [], []
+    for ch in line:
+        if is_word(ch):
+            run.append(ch)
+        elif run:
+            out.append("".join(run))
+            run = []
+    if run:
+        out.append("".join(run))
+    return out
+
+
+# Characters from long-standing Unicode blocks: letters with and without
+# accents, combining marks, CJK, digits of several scripts, superscripts,
+# Roman numerals, full-width and mathematical letters, emoji, punctuation.
+ALPHABET = ("aZé'_ \t\r-.,!?\u0301\u0308\u20dd你好世界，。ΩжЖ٣४²³⁴ⅷⅧ０ＡＢｃ𝔘𝕏😀🙂"
+            "ǅᾈ\u00a0\u2028«»—…·")
+
+
+def test_unicode_rule_agrees_with_categories(spark):
+    lines = [c[0] for c in CASES] + ["àb c²d ⅷ ٣ _x_ don't", "ǅungla Ωmega 𝔘nicode"]
     df = spark.createDataFrame([(v,) for v in lines], "value string")
-    got = [r[0] for r in df.select(unicode_words("value")).collect()]
-    assert got == [rule.findall(v) for v in lines]
+    got = df.select(unicode_words("value").alias("u"), ascii_words("value").alias("a")).collect()
+    assert [r["u"] for r in got] == [python_words(v) for v in lines]
+    assert [r["a"] for r in got] == [python_words(v, ascii_only=True) for v in lines]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=20))
+def test_word_rules_on_random_lines(spark_session_cache, lines):
+    df = spark_session_cache.createDataFrame([(v,) for v in lines], "value string")
+    got = df.select(unicode_words("value").alias("u"), ascii_words("value").alias("a")).collect()
+    assert [r["u"] for r in got] == [python_words(v) for v in lines]
+    assert [r["a"] for r in got] == [python_words(v, ascii_only=True) for v in lines]
 
 
 def test_strip_one_cr(spark):
