@@ -152,3 +152,10 @@ def test_expect_rows_is_a_multiset_check(spark):
     with pytest.raises(RowsMismatch) as err:
         expect_rows(got, spark.createDataFrame([("a", 1), ("b", 2)], got.schema))
     assert "unexpected rows: [('a', 1)]" in str(err.value)
+
+
+def test_command_line_lists_and_runs(spark, capsys):
+    from feedlake.__main__ import JOBS, main
+    assert "top_words" in JOBS and "upsert_into" not in JOBS
+    assert main(["list"]) == 0
+    assert "top_words" in capsys.readouterr().out
