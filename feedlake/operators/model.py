@@ -5,8 +5,8 @@ numeric feature (pageviews).
 Categories are prefixed before indexing, because the indexer rejects the
 empty string that stands for a missing os or country, and ``is_mobile`` is
 turned into text so that a null stays its own category.  Values unseen in
-training encode as all-zero vectors (``handleInvalid="keep"`` with the last,
-invalid slot dropped).
+training fall into one extra slot per feature (``handleInvalid="keep"``);
+no training row has it, so its weight stays zero.
 """
 
 from __future__ import annotations
@@ -111,16 +111,24 @@ def evaluate(scored: DataFrame, eps: float = 1e-15) -> DataFrame:
         "log_loss double, roc_auc double")
 
 
-def coefficients(model: PipelineModel, spark: SparkSession) -> DataFrame:
-    """Intercept and one weight per encoded feature value."""
+def coefficients(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Intercept and one weight per encoded feature value.
+
+    Slot names come from the assembled feature vector's metadata, so they
+    match the weights exactly; each categorical feature also has a slot for
+    values not seen in training, reported with value ``(unseen)``.
+    ``rows`` supplies the input columns (no rows are read).
+    """
+    meta = model.transform(rows.limit(0)).schema["features"].metadata["ml_attr"]["attrs"]
+    slots = sorted((a["idx"], a["name"]) for group in meta.values() for a in group)
     lr = model.stages[-1]
-    indexer = model.stages[1]
-    names = []
-    for feature, labels in zip(CATEGORICAL, indexer.labelsArray):
-        for label in labels:
-            names.append((feature, label.split("=", 1)[1]))
-    names += [(n, None) for n in NUMERIC]
-    weights = list(lr.coefficients.toArray())
-    rows = [("(intercept)", None, float(lr.intercept))]
-    rows += [(f, v, float(w)) for (f, v), w in zip(names, weights)]
-    return spark.createDataFrame(rows, "feature string, value string, weight double")
+    weights = lr.coefficients.toArray()
+    out = [("(intercept)", None, float(lr.intercept))]
+    for idx, name in slots:
+        if name.endswith("_num"):
+            out.append((name[: -len("_num")], None, float(weights[idx])))
+            continue
+        feature, _, label = name.partition("_vec_")
+        value = "(unseen)" if label == "__unknown" else label.split("=", 1)[1]
+        out.append((feature, value, float(weights[idx])))
+    return rows.sparkSession.createDataFrame(out, "feature string, value string, weight double")

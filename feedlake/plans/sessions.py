@@ -170,8 +170,10 @@ def purchase_model_coefficients(spark: SparkSession, root: str, name: str = MODE
     """Trains the purchase model and returns its intercept and one weight per feature value."""
     sessions = _sessions(spark, root)
     model_root = run_folder(spark, "models")
-    train_purchase_model(sessions, model_root, name).unpersist()
-    return m.coefficients(m.load(model_root, name), spark)
+    rows = train_purchase_model(sessions, model_root, name)
+    weights = m.coefficients(m.load(model_root, name), rows)
+    rows.unpersist()
+    return weights
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------

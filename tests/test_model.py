@@ -69,3 +69,22 @@ def test_fit_agrees_with_newton_solution(spark, scratch):
     exact = 1 / (1 + np.exp(-_design(scored[seen], levels) @ beta))
     ours = scored.loc[seen, "probability"].to_numpy()
     assert np.all((np.abs(ours - exact) <= 0.01) | (np.abs(ours - exact) <= 0.05 * exact))
+
+
+def test_reported_coefficients_reproduce_the_scores(spark, scratch):
+    import math
+    sessions = read_shards(spark, table_path(data_root(), "web_sessions"))
+    rows = ops.training_features(ops.in_suffix_range(sessions, *ops.TRAIN_RANGE))
+    model = m.train(rows)
+    weights = {(r["feature"], r["value"]): r["weight"]
+               for r in m.coefficients(model, rows).collect()}
+    intercept = weights.pop(("(intercept)", None))
+    scored = m.score(model, ops.training_features(ops.in_suffix_range(sessions, *ops.EVAL_RANGE)))
+    for r in scored.limit(200).collect():
+        z = intercept + weights[("pageviews", None)] * r["pageviews"]
+        for feature in m.CATEGORICAL:
+            value = r[feature]
+            key = "null" if value is None else str(value).lower() if feature == "is_mobile" \
+                else value
+            z += weights.get((feature, key), weights[(feature, "(unseen)")])
+        assert abs(1 / (1 + math.exp(-z)) - r["probability"]) < 1e-9
