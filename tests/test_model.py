@@ -79,6 +79,7 @@ def test_reported_coefficients_reproduce_the_scores(spark, scratch):
     weights = {(r["feature"], r["value"]): r["weight"]
                for r in m.coefficients(model, rows).collect()}
     intercept = weights.pop(("(intercept)", None))
+    assert all(weights[(f, "(unseen)")] == 0.0 for f in m.CATEGORICAL)
     scored = m.score(model, ops.training_features(ops.in_suffix_range(sessions, *ops.EVAL_RANGE)))
     for r in scored.limit(200).collect():
         z = intercept + weights[("pageviews", None)] * r["pageviews"]
