@@ -229,3 +229,39 @@ def test_windowed_archive_writes_one_named_file_per_window_and_shard(spark, scra
     }
     rejects = spark.read.parquet(f"{scratch}/out/rejects").collect()
     assert [r["message_id"] for r in rejects] == ["bad"]
+
+
+def test_windowed_archive_files_hold_their_rows(spark):
+    from collections import defaultdict
+    from feedlake.plans import streams as stream_plans
+    rows = stream_plans.windowed_sharded_archive(spark, data_root()).collect()
+    expected = defaultdict(int)
+    for r in rows:
+        name = f"{r['window_start'].strftime('%Y-%m-%d')}/{r['file_name']}"
+        expected[name] += len(r["line"].encode("utf-8")) + 1
+    runs = os.path.join(spark.conf.get("spark.checkpoint.dir"), "runs")
+    folder = sorted((p for p in os.listdir(runs) if p.startswith("windowed_archive-")),
+                    key=lambda p: os.path.getmtime(os.path.join(runs, p)))[-1]
+    files = {}
+    for base, _, names in os.walk(os.path.join(runs, folder, "archive", "files")):
+        for name in names:
+            path = os.path.join(base, name)
+            rel = os.path.relpath(path, os.path.join(runs, folder, "archive", "files"))
+            files[rel.split("/", 1)[1]] = os.path.getsize(path)
+    assert files == dict(expected)
+
+
+def test_date_archive_files_hold_the_payloads(spark):
+    from feedlake.plans import streams as stream_plans
+    objects = {r["object_name"]: bytes(r["data"])
+               for r in stream_plans.archive_push_events_by_date(spark, data_root()).collect()}
+    runs = os.path.join(spark.conf.get("spark.checkpoint.dir"), "runs")
+    folder = sorted((p for p in os.listdir(runs) if p.startswith("push_archive-")),
+                    key=lambda p: os.path.getmtime(os.path.join(runs, p)))[-1]
+    root = os.path.join(runs, folder, "archive", "objects")
+    files = {}
+    for base, _, names in os.walk(root):
+        for name in names:
+            path = os.path.join(base, name)
+            files[os.path.relpath(path, root)] = open(path, "rb").read()
+    assert files == objects
