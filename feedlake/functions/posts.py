@@ -115,16 +115,6 @@ def parse_posts(df: DataFrame, data: str = "data") -> DataFrame:
     return staged.select(*df.columns, fmt.alias("format"), *fields, reason.alias("reason"))
 
 
-def posts_only(parsed: DataFrame) -> DataFrame:
-    """Rows of ``parse_posts`` that are whole, valid posts."""
-    return parsed.where(F.col("reason").isNull())
-
-
-def rejects_only(parsed: DataFrame) -> DataFrame:
-    """Rows of ``parse_posts`` that are not posts, with their reason."""
-    return parsed.where(F.col("reason").isNotNull())
-
-
 def post_json(df: DataFrame) -> Column:
     """UTF-8 JSON object of the 21 post fields; nulls kept, times as text."""
     values = [time_text(F.col(n)).alias(n) if n in TIME_FIELDS else F.col(n)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.observation import Observation
 
 
 class RowsMismatch(AssertionError):
@@ -28,22 +27,8 @@ def expect_rows(actual: DataFrame, expected: DataFrame, limit: int = 20) -> None
         raise RowsMismatch(f"missing rows: {missing}; unexpected rows: {unexpected}")
 
 
-def split_counted(df: DataFrame, keep: Column, name: str = "match_counters"
-                  ) -> tuple[DataFrame, Observation]:
-    """Keeps rows where ``keep`` holds and counts kept and dropped rows.
-
-    The counters are ``matched_words`` and ``unmatched_words``; they are
-    filled when an action runs on the returned DataFrame.  ``observe`` sits
-    below the filter, so Catalyst cannot push the filter under it.
-    """
-    obs = Observation(name)
-    flagged = df.withColumn("_keep", F.coalesce(keep, F.lit(False)))
-    observed = flagged.observe(obs, F.count_if(F.col("_keep")).alias("matched_words"),
-                               F.count_if(~F.col("_keep")).alias("unmatched_words"))
-    return observed.where("_keep").drop("_keep"), obs
-
-
 def match_counts(df: DataFrame, keep: Column) -> DataFrame:
-    """The same counters as one row, for use in a table."""
+    """One row: ``matched_words`` (rows where ``keep`` holds) and
+    ``unmatched_words`` (the others, null counting as not kept)."""
     return df.agg(F.count_if(F.coalesce(keep, F.lit(False))).alias("matched_words"),
                   F.count_if(~F.coalesce(keep, F.lit(False))).alias("unmatched_words"))

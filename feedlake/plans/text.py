@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedlake.config import use_utc
 from feedlake.functions.text import ASCII_WORD, UNICODE_WORD
 from feedlake.operators import wordcount as wc
-from feedlake.operators.checks import expect_rows, split_counted
+from feedlake.operators.checks import expect_rows, match_counts
 from feedlake.sinks.files import write_text
 from feedlake.sources.tables import read_table
 from feedlake.sources.text import read_lines, read_numbered_lines
@@ -104,18 +104,19 @@ def checked_word_count_in_files(spark: SparkSession, input_folder: str, output_f
     and the counters.
     """
     use_utc(spark)
-    counts = wc.count_words(read_lines(spark, input_folder), "value")
-    kept, observation = split_counted(counts, F.col("word").rlike(f"\\A(?:{pattern})"))
-    kept = wc.with_count_lines(kept).persist()
-    kept.count()
-    counters = dict(observation.get)
+    keep = F.col("word").rlike(f"\\A(?:{pattern})")
+    counts = wc.count_words(read_lines(spark, input_folder), "value").persist()
     try:
+        row = match_counts(counts, keep).first()
+        counters = {"matched_words": row["matched_words"],
+                    "unmatched_words": row["unmatched_words"]}
+        kept = wc.with_count_lines(counts.where(keep))
         if expected is not None:
             want = spark.createDataFrame(expected, "word string, count bigint")
             expect_rows(kept.select("word", "count"), want)
         write_text(kept, "line", output_folder)
     finally:
-        kept.unpersist()
+        counts.unpersist()
     return read_count_lines(spark, output_folder), counters
 
 

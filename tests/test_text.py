@@ -159,3 +159,10 @@ def test_command_line_lists_and_runs(spark, capsys):
     assert "top_words" in JOBS and "upsert_into" not in JOBS
     assert main(["list"]) == 0
     assert "top_words" in capsys.readouterr().out
+
+
+def test_match_counts_table(spark):
+    from feedlake.operators.checks import match_counts
+    words = spark.createDataFrame([("Flourish",), ("flourish",), ("stomachs",), (None,)], "word string")
+    row = match_counts(words, F.col("word").rlike(r"\A(?:Flourish|stomach)")).first()
+    assert (row["matched_words"], row["unmatched_words"]) == (2, 2)
