@@ -106,7 +106,6 @@ def test_archive_by_key_keeps_latest_across_batches(spark, scratch):
     rows = jobs.read_key_archive(spark, f"{scratch}/out").collect()
     assert [(r["object_name"], r["message_id"]) for r in rows] == \
         [(f"posts-by-key/{key}", "2")]
-    jobs.key_archive_rejects(spark, topic, None, f"{scratch}/ck-rejects", f"{scratch}/out")
     rejects = spark.read.parquet(f"{scratch}/out/rejects").collect()
     assert [(r["message_id"], r["reason"]) for r in rejects] == [("9", "not a json object")]
 
