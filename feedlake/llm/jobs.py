@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import mixing, packing, quality_rules, secrets, simhash, token_counts
+from feedlake.llm import (line_dedup, mixing, packing, passages, perplexity, quality_rules, secrets,
+                          simhash, token_counts, vector_search)
 from feedlake.sources.tables import read_table
 
 
@@ -58,3 +59,27 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
         ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
     failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
     return judged.withColumn("base_failed", failed).withColumn("kept", F.expr("kept AND NOT base_failed"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without later copies of repeated lines, and how many lines went."""
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, root, "documents"))
+    return cleaned.select("document.doc_id", "text", "removed")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others."""
+    vectors = vector_search.scaled_vectors(read_table(spark, root, "embeddings"), "embedding")
+    return vector_search.top_products(spark, vectors, F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words and more that documents share with an earlier one."""
+    return passages.shared_passages(spark, read_table(spark, root, "documents"))
+
+
+def document_perplexity(spark: SparkSession, root: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it is kept."""
+    trusted = perplexity.trusted_documents(read_table(spark, root, "labels"))
+    return perplexity.judge_by_entropy(spark, read_table(spark, root, "documents"), trusted).select(
+        "doc_id", "lang", "perplexity", "kept")

@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.config import run_folder
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -42,3 +44,13 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
             held += size
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a compressed table in a new folder of the cluster's shared checkpoint folder.
+
+    For large tables that are read again; small ones are checkpointed.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
