@@ -212,7 +212,8 @@ def shared_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
                    .filter("first_id < last_id").select("seed", "first_id"))
     seeds = saved(seeds.join(shared, "seed"), "seeds")
     first = (seeds.filter("doc_id = first_id").groupBy("seed")
-                  .agg(F.min(F.struct("doc_id", "text_hash", "word", "begin", "end")).alias("first")))
+                  .agg(F.min(F.struct("doc_id", "text_hash", "word", "begin", "end")).alias("first"))
+                  .checkpoint())  # else the join keeps the grouping's partitions and cannot split a hot seed
     chains = (seeds.filter("doc_id > first_id").join(first, "seed")
               .groupBy("doc_id", "text_hash", F.col("first.doc_id").alias("other_id"),
                        F.col("first.text_hash").alias("other_hash"))
