@@ -111,14 +111,34 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     return out
 
 
-def _lookup_tables(rows: pd.DataFrame) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
-    """Sorted codes and their values by (length, characters in the gram)."""
+def _encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Model rows as packed codes and values, by (length, characters in the gram)."""
+    for batch in batches:
+        rows, out = batch.to_pandas(), []
+        for (length, size), own in rows.groupby([rows["length"], rows["gram"].str.len()]):
+            points = np.frombuffer("".join(own["gram"]).encode("utf-32-le"), "<u4").astype(np.uint64)
+            codes = (_codes(points, np.arange(size - 1, len(points), size), size) if size
+                     else np.zeros(len(own), np.uint64))
+            out.append((length, size, codes.tobytes(), own["value"].to_numpy(np.float32).tobytes()))
+        columns = list(zip(*out)) if out else [()] * 4
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
+            ["length", "size", "codes", "shares"])
+
+
+def _lookup_tables(rows: DataFrame) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+    """Sorted codes and their values of a shard, twelve bytes an entry."""
+    parts: dict[tuple[int, int], list] = {}
+    packed = rows.select("length", "gram", "value").mapInArrow(
+        _encode_batches, "length int, size int, codes binary, shares binary")
+    for r in packed.collect():
+        parts.setdefault((r["length"], r["size"]), []).append(
+            (np.frombuffer(r["codes"], np.uint64), np.frombuffer(r["shares"], np.float32)))
     tables = {}
-    for (length, size), own in rows.groupby([rows["length"], rows["gram"].str.len()]):
-        points = np.frombuffer("".join(own["gram"]).encode("utf-32-le"), "<u4").astype(np.uint64)
-        codes = _codes(points, np.arange(size - 1, len(points), size), size) if size else np.zeros(1, np.uint64)
+    for key, found in parts.items():
+        codes, values = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(codes)
-        tables[length, size] = codes[order], own["value"].to_numpy()[order]
+        tables[key] = codes[order], values[order]
     return tables
 
 
@@ -166,7 +186,7 @@ def entropy(spark: SparkSession, docs: DataFrame, model: DataFrame) -> DataFrame
     parts = spark.createDataFrame([], schema)
     for shard in range(shards):
         rows = model.filter(F.col("before").isNull() | (F.ascii("before") % shards == shard))
-        tables = spark.sparkContext.broadcast(_lookup_tables(rows.select("length", "gram", "value").toPandas()))
+        tables = spark.sparkContext.broadcast(_lookup_tables(rows))
         parts = parts.unionByName(texts.mapInArrow(
             partial(_score_batches, model=tables, shard=shard, shards=shards), schema))
     return parts.groupBy("doc_id", "lang", "text_hash").agg(F.sum("bits").alias("bits"), F.sum("chars").alias("chars"))
