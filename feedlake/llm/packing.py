@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -22,7 +23,8 @@ from feedlake.llm.texts import id_and_text, small_batches
 
 WINDOWS = (512, 1024, 2048, 4096)
 ID_BYTES = 4
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 128 << 20
+TOGETHER = 500
 
 Piece = tuple[int, int, int]  # length, document's place in the block, first token
 
@@ -33,8 +35,8 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, se
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers.
 
-    The tokenizer never joins text across white space, so each distinct word is
-    encoded once and remembered, up to a bounded number of bytes.
+    The tokenizer lower-cases text and never joins it across white space, so each
+    distinct word is encoded once and remembered, up to a bounded number of bytes.
     """
 
     def __init__(self, path: str):
@@ -45,18 +47,43 @@ class WordEncoder:
         self.held = 0
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = [w for w in set(words) if w not in self.known]
+        # Special tokens are told apart by case; they all have this mark.
+        words = (text if b"<|" in text else text.lower()).split()
+        new = set(words).difference(self.known)
         if new:
             if self.held > CACHE_BYTES:
-                self.known, self.held, new = {}, 0, list(set(words))
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            for word, encoding in zip(new, found):
-                ids = b"".join(i.to_bytes(ID_BYTES, "little") for i in encoding.ids)
-                self.known[word] = ids
-                self.held += len(word) + len(ids) + 150
+                self.known, self.held, new = {}, 0, set(words)
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Encodes new words; a comma or full stop after a letter is a token of its own."""
+        marked = {w for w in words if w[-1] in b",." and w[-2:-1].isalpha()}
+        plain = {*(w[:-1] for w in marked), b",", b".", *(words - marked)}.difference(self.known)
+        texts = [w.decode() for w in plain]
+        # Words of letters alone are one unit each and can be told apart in a longer text.
+        letters, rest = ([t for t in texts if t.isalpha() == kind] for kind in (True, False))
+        for at in range(0, len(letters), TOGETHER):
+            group = letters[at:at + TOGETHER]
+            encoding = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
+            units = np.array(encoding.word_ids)
+            ends = ID_BYTES * np.append(np.flatnonzero(np.diff(units)) + 1, len(units))
+            if len(ends) != len(group):
+                rest += group
+                continue
+            ids, start = np.array(encoding.ids, "<u4").tobytes(), 0
+            for text, end in zip(group, ends.tolist()):
+                self._keep(text.encode(), ids[start:end])
+                start = end
+        for text, encoding in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
+            self._keep(text.encode(), b"".join(i.to_bytes(ID_BYTES, "little") for i in encoding.ids))
+        for word in marked:
+            self._keep(word, self.known[word[:-1]] + self.known[word[-1:]])
+
+    def _keep(self, word: bytes, ids: bytes) -> None:
+        self.known[word] = ids
+        self.held += len(word) + len(ids) + 150
+
 
 word_encoder = lru_cache(maxsize=1)(WordEncoder)
 

@@ -19,13 +19,13 @@ def tokenizer_path():
 
 def random_text(rng, n):
     parts = ["it's", "don't", "Ünïcode", "éa", "́x", "ΣΑΣ", "1234", "a b", "<|endoftext|>",
-             "x y", "漢字かな", "...!?", "\x1c", "a\x85b", "I'LL", "ſt", "İ", "plain", "words"]
+             "x y", "漢字かな", "...!?", "\x1c", "a\x85b", "I'LL", "ſt", "İ", "plain", "words", "Word,", "end.", "e,.", "x.,", "é,", "क़", "<|ENDOFTEXT|>", "<|EndOfText|>,", "I\u0307", "It's,"]
     return "".join(rng.choice(parts) + rng.choice([" ", "\n", "\t ", "\r\n", "\x0b"]) for _ in range(n))
 
 
 def test_encoding_by_word_equals_encoding_whole_texts(tokenizer_path):
     encoder, rng = WordEncoder(tokenizer_path), random.Random(1)
-    for n in (0, 1, 5, 80, 300):
+    for n in [0, 1, 5, 80, 300] + [3] * 300:
         text = random_text(rng, n)
         want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == want
