@@ -8,6 +8,7 @@ master (tests, laptops) does the package create a folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -17,8 +18,15 @@ _LOCAL_ROOT: dict[int, str] = {}
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All timestamps in this package are UTC instants."""
+    """All timestamps in this package are UTC instants; of repeated JSON keys the last counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def keep_large_state(spark: SparkSession) -> None:
+    """Streaming state on local disk, with the checkpoint as its copy, instead of the heap."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,6 +59,14 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
+def named_folder(spark: SparkSession, kind: str, source: str, name: str) -> str:
+    """The lasting folder of the subscription or model ``name`` over the tables in ``source``."""
+    if not name or "/" in name:
+        raise ValueError(f"bad name {name!r}")
+    place = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/{kind}/{place}/{name}"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"

@@ -17,8 +17,9 @@ from feedlake.functions.avro_codec import is_avro_container
 _BASE64_NOISE = r"[^A-Za-z0-9+/=]"
 # After cleaning: alphabet characters, then at most two '=' at the very end.
 _BASE64_SHAPE = r"\A[A-Za-z0-9+/]*={0,2}\z"
-# Post time text: date, time, optional fraction of up to six digits.
-_TIME_TEXT = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+# Post time text: date, time, optional fraction; digits beyond microseconds are cut off.
+_TIME_TEXT = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
+_MICROS = 26
 
 
 def utf8_text(data: Column) -> Column:
@@ -67,14 +68,16 @@ def base64_payload(text: Column) -> Column:
 def json_value(text: Column) -> Column:
     """The text parsed as a VARIANT when it is exactly one JSON object, else null.
 
-    ``try_parse_json`` reads the first value and ignores what follows, so
-    the text must also end, after JSON white space, with the object's
-    closing brace.
+    ``try_parse_json`` reads the first value and ignores what follows.  So the
+    text is parsed as the first element of a list, with a mark behind it: only
+    if the text is one whole value is the mark the second element.  Of a repeated
+    key the last value counts if ``spark.sql.variant.allowDuplicateKeys`` is set.
     """
-    parsed = F.try_parse_json(text)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    ends = F.regexp_like(text, F.lit(r"\}[ \t\r\n]*\z"))
-    return F.when(is_object & ends, parsed)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
+    whole = ((F.try_variant_get(listed, "$[1]", "string") == "#end")
+             & F.try_variant_get(listed, "$[2]", "variant").isNull())
+    parsed = F.try_variant_get(listed, "$[0]", "variant")
+    return F.when(whole & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 
 
 def payload_kind(data: Column) -> Column:
@@ -97,7 +100,7 @@ def time_text(ts: Column) -> Column:
 def parse_time_text(text: Column) -> Column:
     """Inverse of ``time_text``: null unless the text has exactly that shape."""
     return F.when(text.rlike(_TIME_TEXT),
-                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")))
+                  F.try_to_timestamp(F.left(text, F.lit(_MICROS)), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")))
 
 
 def epoch_seconds(ts: Column) -> Column:

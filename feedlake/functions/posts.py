@@ -3,8 +3,8 @@
 ``parse_posts`` adds, to any DataFrame with a binary payload column, the
 payload ``format`` (json or avro), the 21 typed post fields and a ``reason``
 that is null for posts and names why other payloads are not posts.  JSON is
-parsed once into a VARIANT on the JVM; field types are checked against the
-object's ``schema_of_variant`` so that a number in a string field (or the
+parsed once into a VARIANT on the JVM; the types of the object's own values are
+checked so that a number in a string field (or the
 reverse) is a reject and not a silent cast.
 """
 
@@ -20,18 +20,25 @@ from feedlake.schemas import POST_COLUMNS, POST_FIELDS, TIME_FIELDS, WIRE_COLUMN
 
 _INT_NAMES = [n for n, t in POST_FIELDS if t == "int"]
 _TEXT_NAMES = [n for n, t in POST_FIELDS if t != "int"]
-_INT_KINDS = "TINYINT|SMALLINT|INT|BIGINT|VOID"
-_TEXT_KINDS = "STRING|VOID"
-# In the type string of an object (``OBJECT<key: TYPE, ...>``), a post key
-# whose type is wrong: a counter or the layer that is not an integer or
-# null, or a text or time field that is not a string or null.
-_BAD_TYPE = (rf"(?:<|, )((?:{'|'.join(_INT_NAMES)})(?=: (?!(?:{_INT_KINDS})[,>]))"
-             rf"|(?:{'|'.join(_TEXT_NAMES)})(?=: (?!(?:{_TEXT_KINDS})[,>])))")
+_INT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "VOID"]
+_TEXT_TYPES = ["STRING", "VOID"]
 # All post fields as JSON types: integers as BIGINT, times still as text.
 _JSON_ROW = "struct<" + ", ".join(
     f"{n}: {'bigint' if t == 'int' else 'string'}" for n, t in POST_FIELDS) + ">"
-# Any post key at all.
-_ANY_KEY = rf"(?:<|, )(?:{'|'.join(POST_COLUMNS)}): "
+
+
+def _field_types(parsed: Column) -> Column:
+    """The object's own keys and the type of each value; keys inside values do not count."""
+    return F.transform_values(F.try_variant_get(parsed, "$", "map<string,variant>"),
+                              lambda _, value: F.schema_of_variant(value))
+
+
+def _wrong_fields(types: Column) -> Column:
+    """Post fields whose value is neither null nor of the field's type."""
+    def wrong(names: list[str], allowed: list[str]) -> Column:
+        return F.filter(F.lit(names), lambda n: ~F.coalesce(
+            F.try_element_at(types, n).isin(allowed), F.lit(True)))
+    return F.concat(wrong(_INT_NAMES, _INT_TYPES), wrong(_TEXT_NAMES, _TEXT_TYPES))
 
 
 def parse_posts(df: DataFrame, data: str = "data") -> DataFrame:
@@ -43,7 +50,7 @@ def parse_posts(df: DataFrame, data: str = "data") -> DataFrame:
     broken, while ``reason`` is null only when every field is well typed.
 
     JSON objects are parsed once into a VARIANT, read into one typed row, and
-    type-checked against the object's type string (``schema_of_variant``):
+    type-checked value by value (``schema_of_variant``):
     a field whose JSON type is wrong is null and named in ``reason``.  Avro
     containers are decoded by ``avro_first_record``.
     """
@@ -58,11 +65,10 @@ def parse_posts(df: DataFrame, data: str = "data") -> DataFrame:
     # as the decoder and read the parsed JSON as a column: each payload is
     # parsed once even though filters do not share subexpressions.
     parsed = json_value(text)
-    types = F.schema_of_variant(parsed)
-    staged = (df.select("*", kind.alias("_kind"), parsed.alias("_json"),
-                        types.alias("_jtypes"),
-                        F.try_variant_get(parsed, "$", _JSON_ROW).alias("_jrow"),
-                        F.regexp_extract_all(types, F.lit(_BAD_TYPE), 1).alias("_jbad"))
+    staged = (df.select("*", kind.alias("_kind"), parsed.alias("_json"))
+                .select("*", _field_types(F.col("_json")).alias("_jtypes"),
+                        F.try_variant_get("_json", "$", _JSON_ROW).alias("_jrow"))
+                .withColumn("_jbad", _wrong_fields(F.col("_jtypes")))
                 .select("*", avro_first_record(body, F.col("_kind") == "avro").alias("_avro")))
 
     jrow = F.col("_jrow")
@@ -78,7 +84,7 @@ def parse_posts(df: DataFrame, data: str = "data") -> DataFrame:
             json_cols[name] = F.when(typed, jrow[name])
     types = F.col("_jtypes")
     bad = F.try_element_at(jbad, F.lit(1))
-    checks = [F.when(~types.rlike(_ANY_KEY), F.lit("no post fields")),
+    checks = [F.when(~F.arrays_overlap(F.map_keys(types), F.lit(POST_COLUMNS)), F.lit("no post fields")),
               F.when(bad.isNotNull(), F.concat(F.lit("wrong type: "), bad))]
     for name in _INT_NAMES:
         checks.append(F.when(jrow[name].isNotNull() & ~jrow[name].between(-2**31, 2**31 - 1),

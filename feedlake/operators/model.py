@@ -11,12 +11,16 @@ no training row has it, so its weight stays zero.
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CATEGORICAL = ["os", "is_mobile", "country"]
@@ -55,15 +59,33 @@ def train(rows: DataFrame, **kwargs) -> PipelineModel:
 
 
 def save(model: PipelineModel, model_root: str, name: str) -> str:
-    """Stores the model under ``name``, replacing an earlier one."""
-    path = f"{model_root.rstrip('/')}/{name}"
-    model.write().overwrite().save(path)
+    """Stores the model as the newest version of ``name``, which `load` then finds.
+
+    Earlier versions stay where they are, so jobs that are reading one can finish.
+    """
+    folder, version = f"{model_root.rstrip('/')}/{name}", uuid.uuid4().hex
+    path = f"{folder}/{version}"
+    model.write().save(path)
+    spark = SparkSession.getActiveSession()
+    (spark.range(1).select(F.lit(version).alias("version"), F.lit(time.time_ns()).alias("saved"))
+          .write.mode("append").parquet(f"{folder}/versions"))
     return path
 
 
+def exists(spark: SparkSession, model_root: str, name: str) -> bool:
+    """Whether a model has been saved under ``name``."""
+    try:
+        return not spark.read.parquet(f"{model_root.rstrip('/')}/{name}/versions").isEmpty()
+    except AnalysisException:  # no such folder
+        return False
+
+
 def load(model_root: str, name: str) -> PipelineModel:
-    """The model saved under ``name``."""
-    return PipelineModel.load(f"{model_root.rstrip('/')}/{name}")
+    """The model last saved under ``name``."""
+    folder = f"{model_root.rstrip('/')}/{name}"
+    versions = SparkSession.getActiveSession().read.parquet(f"{folder}/versions")
+    newest = versions.orderBy(F.col("saved").desc()).first()["version"]
+    return PipelineModel.load(f"{folder}/{newest}")
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

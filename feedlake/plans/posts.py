@@ -103,13 +103,9 @@ def encode_posts_as_avro(posts: DataFrame, folder: str, rejects: str,
     Rows with a null where the record has no null (all but the counters)
     cannot be encoded and go to ``rejects`` with the offending fields.
     """
-    wire = posts.select(*wire_columns())
-    # One small container per record is I/O per row; when the input arrives
-    # in fewer partitions than there are cores, spread the writing.  Large
-    # inputs already have enough partitions and are not shuffled.
-    cores = posts.sparkSession.sparkContext.defaultParallelism
-    if wire.rdd.getNumPartitions() < cores and records_per_file < 1000:
-        wire = wire.repartition(cores)
+    # Small containers are I/O per row, so the records are spread evenly first.
+    partitions = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wire = posts.select(*wire_columns()).repartition(partitions)
     required = [c for c in WIRE_COLUMNS if c not in COUNTERS]
     nulls = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]),
                      lambda x: x.isNotNull())
@@ -147,8 +143,7 @@ def publish_generated_posts(spark: SparkSession, topic: str, n: int = 100, seed:
                        *post_columns(seed, as_of, F.col("batch"), F.col("post_index"),
                                      overrides=overrides))
     envelopes = posts.select(
-        F.concat(F.col("batch"), F.lpad(F.col("post_index").cast("string"), 4, "0"))
-         .alias("message_id"),
+        F.concat_ws("-", "batch", "post_index").alias("message_id"),
         F.current_timestamp().alias("publish_time"), post_json(posts).alias("data"))
     write_topic(envelopes, topic)
     return spark.read.parquet(topic)

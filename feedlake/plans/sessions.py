@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.config import run_folder, use_utc
+from feedlake.config import named_folder, run_folder, use_utc
 from feedlake.operators import model as m
 from feedlake.operators import sessions as ops
 from feedlake.schemas import SESSION_DDL
@@ -119,9 +119,9 @@ def train_purchase_model(sessions: DataFrame, model_root: str, name: str = MODEL
     Returns the training rows (materialized once for the fit)."""
     # At most ``cap`` rows of five columns: a few partitions hold them, and
     # each optimizer iteration then schedules a few tasks instead of one per
-    # input split.
+    # input split.  The scan itself keeps its own parallelism.
     capped = ops.capped_rows(ops.in_suffix_range(sessions, *train_range), cap)
-    rows = ops.training_features(capped).coalesce(max(1, cap // 50_000)).persist()
+    rows = ops.training_features(capped).repartition(max(1, cap // 50_000)).persist()
     model = m.train(rows)
     m.save(model, model_root, name)
     return rows
@@ -141,7 +141,7 @@ def purchase_model_train_evaluate(spark: SparkSession, root: str, name: str = MO
     """Trains and saves the purchase model, reloads it and returns one row of evaluation
     metrics with the training and evaluation row counts."""
     sessions = _sessions(spark, root)
-    model_root = run_folder(spark, "models")
+    model_root = named_folder(spark, "models", root, name)
     train_rows = train_purchase_model(sessions, model_root, name)
     n_train = train_rows.count()
     train_rows.unpersist()
@@ -155,13 +155,14 @@ def purchase_model_train_evaluate(spark: SparkSession, root: str, name: str = MO
 
 def purchase_model_score(spark: SparkSession, root: str, name: str = MODEL_NAME
                          ) -> DataFrame:
-    """Trains and saves the purchase model, reloads it by name and writes the scored
-    evaluation sessions; returns them read back."""
+    """Scores the evaluation sessions with the purchase model saved under ``name`` and
+    returns the written scores; trains the model first if there is none yet."""
     sessions = _sessions(spark, root)
-    model_root = run_folder(spark, "models")
-    train_purchase_model(sessions, model_root, name).unpersist()
-    out = f"{model_root}/scores"
-    score_sessions(sessions, model_root, name).write.mode("overwrite").parquet(out)
+    model_root = named_folder(spark, "models", root, name)
+    if not m.exists(spark, model_root, name):
+        train_purchase_model(sessions, model_root, name).unpersist()
+    out = f"{run_folder(spark, 'scores')}/sessions"
+    score_sessions(sessions, model_root, name).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -169,7 +170,7 @@ def purchase_model_coefficients(spark: SparkSession, root: str, name: str = MODE
                                 ) -> DataFrame:
     """Trains the purchase model and returns its intercept and one weight per feature value."""
     sessions = _sessions(spark, root)
-    model_root = run_folder(spark, "models")
+    model_root = named_folder(spark, "models", root, name)
     rows = train_purchase_model(sessions, model_root, name)
     weights = m.coefficients(m.load(model_root, name), rows)
     rows.unpersist()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedlake.config import ensure_rdd_checkpoint_dir, run_folder, use_utc
 from feedlake.functions.payloads import base64_ok
 from feedlake.functions.posts import parse_posts
-from feedlake.functions.windows import hour_start, shard_of, window_end, window_start
+from feedlake.functions.windows import BATCH_PARTS, hour_start, part_of, shard_of, window_end, window_start
 from feedlake.operators import archive as arc
 from feedlake.operators import topic as ops
 from feedlake.schemas import POST_COLUMNS
@@ -114,27 +114,23 @@ def late_message_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_shard_batches(spark: SparkSession, root: str, seconds: int = 60, shards: int = 5,
-                         max_batch: int = 10_000) -> DataFrame:
-    """Each (window, shard) batch of (publish_time, body) pairs, every message kept.
-
-    ``shards`` spreads a window over several batches by message id, as the
-    windowed writer does.  A (window, shard) group larger than ``max_batch``
-    is split further into ``part``s by message id, so a hot window never
-    lands whole in one task; the count per group comes from a small
-    aggregate (one row per window and shard).
+                         parts: int = BATCH_PARTS) -> DataFrame:
+    """Each (window, shard, part) batch of (publish_time, body) pairs.
+
+    ``shards`` spreads a window over several files by message id, as the
+    windowed writer does, and ``parts`` cuts each shard into batches, so a busy
+    window never lands whole in one task.  Bodies that are not UTF-8 go to rejects.
     """
     messages = _messages(spark, root)
     body = F.try_validate_utf8(F.col("data").cast("string"))
+    _with_rejects(spark, "window_batches",
+                  messages.where(body.isNull()).select("message_id", "publish_time", "data"))
     keyed = (messages.where(body.isNotNull())
                      .select(window_start(F.col("publish_time"), seconds).alias("window_start"),
                              shard_of(F.col("message_id"), shards).alias("shard"),
-                             "message_id", "publish_time", body.alias("body")))
-    sizes = (keyed.groupBy("window_start", "shard").agg(F.count(F.lit(1)).alias("size"))
-                  .withColumn("parts", F.ceil(F.col("size") / F.lit(max_batch)).cast("int")))
-    parted = (keyed.join(sizes, ["window_start", "shard"])
-                   .withColumn("part", F.pmod(F.xxhash64(F.lit(1), "message_id"), F.col("parts"))
-                               .cast("int")))
-    return (parted.groupBy("window_start", "shard", "part")
+                             part_of(F.col("message_id"), parts).alias("part"),
+                             "publish_time", body.alias("body")))
+    return (keyed.groupBy("window_start", "shard", "part")
                   .agg(F.sort_array(F.collect_list(F.struct("publish_time", "body")))
                        .alias("messages"))
                   .select("window_start", window_end(F.col("window_start"), seconds)

@@ -8,19 +8,20 @@ import re
 
 import pytest
 
-
+from feedlake.config import use_utc
 from feedlake.functions.avro_codec import AVRO_MAGIC, AvroError, read_container
 from feedlake.functions.posts import parse_posts
 from feedlake.schemas import POST_FIELDS
 from tests.compare import norm
 from tests.conftest import data_root
 
-TIME = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?")
+TIME = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?")
 
 
 def _time(text):
     if not TIME.fullmatch(text):
         return None
+    text = text[:26]
     fmt = "%Y-%m-%d %H:%M:%S.%f" if "." in text else "%Y-%m-%d %H:%M:%S"
     try:
         return dt.datetime.strptime(text, fmt)
@@ -129,3 +130,16 @@ def test_parse_matches_python(spark, scale, table, key):
         assert got["format"] == fmt, (r[key], got["reason"])
         assert {n: norm(got[n]) for n, _ in POST_FIELDS} == \
             {n: norm(v) for n, v in fields.items()}, r[key]
+
+
+def test_only_top_level_fields_decide(spark):
+    use_utc(spark)
+    bodies = [b'{"author":"a","meta":{"author":5}}', b'{"x":{"author":"a"}}', b'{"author":"a","author":"b"}',
+              b'{"author":"a"}{"author":"b"}', b'{"author":5,"like_count":"x"}', b'{"author":null,"like_count":2.5}',
+              b'{"created_time":"2024-01-02 03:04:05.1234567"}', b'{"like_count":3000000000}', b'{"tag":["a"]}', b'{}']
+    rows = parse_posts(spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, data binary"))
+    got = {r["i"]: (r["author"], r["reason"]) for r in rows.collect()}
+    assert [got[i] for i in range(10)] == [
+        ("a", None), (None, "no post fields"), ("b", None), (None, "not a json object"),
+        (None, "wrong type: like_count"), (None, "wrong type: like_count"), (None, None),
+        (None, "wrong type: like_count"), (None, "wrong type: tag"), (None, "no post fields")]

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from feedlake.config import use_utc
 from feedlake.functions.payloads import (base64_ok, base64_payload, parse_time_text,
                                          payload_kind, time_text, utf8_text)
 
@@ -51,7 +52,9 @@ def test_payload_kinds(spark):
     cases = [(b"", "empty"), (b"Obj\x01rest", "avro"), (b"a\xff", "invalid_utf8"),
              (b' {"a": 1}\n', "json"), (b'{"a": 1} x', "text"), (b"Hello!", "text"),
              (b'{"a": 1', "text"), (b"[1, 2]", "text"), (b'"s"', "text"),
-             ('{"t": "中"}'.encode(), "json")]
+             ('{"t": "中"}'.encode(), "json"), (b'{"a": 1}{"b": 2}', "text"), (b'{"a": 1}, {"b": 2}', "text"),
+             (b'{"a": 1, "a": 2}', "json"), (b'{"a": "}"} ', "json"), (b'{"a": 1},"#end"', "text")]
+    use_utc(spark)
     df = spark.createDataFrame([(c,) for c, _ in cases], "b binary")
     got = [r[0] for r in df.select(payload_kind(F.col("b"))).collect()]
     assert got == [k for _, k in cases]
@@ -68,7 +71,8 @@ def test_time_text_round_trip(spark):
                                  ("2021-01-02 03:04:05.1234567",), ("2021-01-02 03:04:05.5",)],
                                 "s string")
     parsed = [r[0] for r in bad.select(parse_time_text(F.col("s"))).collect()]
-    assert parsed[:3] == [None, None, None]
+    assert parsed[:2] == [None, None]
+    assert parsed[2] == dt.datetime(2021, 1, 2, 3, 4, 5, 123456)
     assert parsed[3] == dt.datetime(2021, 1, 2, 3, 4, 5, 500000)
 
 

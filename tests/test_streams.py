@@ -264,3 +264,50 @@ def test_date_archive_files_hold_the_payloads(spark):
             path = os.path.join(base, name)
             files[os.path.relpath(path, root)] = open(path, "rb").read()
     assert files == objects
+
+
+def test_late_messages_and_ticks_count_in_a_later_run(spark, scratch):
+    topic, body = f"{scratch}/topic", b'{"author_id": "u1", "content": "word"}'
+    add_file(topic, "1.parquet", [("1", at(0, 0, 0), body), ("2", at(23, 0, 0), body)])
+    for number in range(2):
+        jobs.author_counts(spark, topic, None, f"{scratch}/ck1", f"{scratch}/authors")
+        jobs.hourly_word_counts(spark, topic, None, f"{scratch}/ck2", f"{scratch}/words")
+        if not number:
+            add_file(topic, "2.parquet", [("3", at(5, 0, 0), body), ("1", at(0, 0, 0), body)])
+    assert [r["posts"] for r in jobs.read_latest(spark, f"{scratch}/authors", ["author_id"]).collect()] == [3]
+    words = jobs.read_latest(spark, f"{scratch}/words", ["hour_start", "word"]).collect()
+    assert sorted((r["hour_start"].hour, r["count"]) for r in words) == [(0, 1), (5, 1), (23, 1)]
+
+    events = f"{scratch}/events"
+    schema = "event_id string, event_time timestamp, event_type string, resource string, data string"
+    for number, (event_id, time) in enumerate([("7", at(0, 0, 0)), ("6", at(0, 0, 0) - dt.timedelta(days=2))]):
+        (spark.createDataFrame([(event_id, time, "t", "projects/p/topics/minute_tick", "")], schema)
+              .coalesce(1).write.mode("append").parquet(events))
+        jobs.generate_from_ticks(spark, events, "*.parquet", f"{scratch}/ck3", f"{scratch}/posts", per_tick=2)
+    assert {r["message_id"] for r in spark.read.parquet(f"{scratch}/posts").collect()} == {
+        "7-0", "7-1", "6-0", "6-1"}
+
+
+def test_close_windows_keeps_unreadable_bodies_apart(spark, scratch):
+    topic = f"{scratch}/topic"
+    add_file(topic, "1.parquet", [("1", at(0, 0, 1), b"fine"), ("2", at(0, 0, 2), b"\xff")])
+    jobs.close_windows(spark, topic, None, f"{scratch}/ck", f"{scratch}/out")
+    assert [r["message_id"] for r in spark.read.parquet(f"{scratch}/out_rejects").collect()] == ["2"]
+
+
+def test_named_subscriptions_and_dumps_continue(spark, scratch):
+    from feedlake.plans import streams as plans
+    topic = f"{scratch}/topic_messages.parquet"
+    add_file(topic, "1.parquet", [("1", at(0, 0, 1), b"a")])
+    assert plans.subscription_resume(spark, scratch, "reader").count() == 1
+    assert plans.stream_messages_to_text(spark, scratch, "dumper").count() == 1
+    add_file(topic, "2.parquet", [("2", at(0, 0, 2), b"b")])
+    for name, plan in (("reader", plans.subscription_resume), ("dumper", plans.stream_messages_to_text)):
+        assert sorted(r["message_id"] for r in plan(spark, scratch, name).collect()) == ["1", "2"]
+    assert plans.subscription_resume(spark, scratch, "another").count() == 2
+
+
+def test_many_published_posts_have_ids_of_their_own(spark, scratch):
+    from feedlake.plans.posts import publish_generated_posts
+    published = publish_generated_posts(spark, f"{scratch}/feed", 10_100)
+    assert published.select("message_id").distinct().count() == 10_100

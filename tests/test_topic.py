@@ -90,9 +90,10 @@ def test_window_shard_batches_keep_every_message(spark, scratch):
     envelopes(spark, items).write.parquet(f"{scratch}/topic_messages.parquet")
     batches = window_shard_batches(spark, scratch, 60, 4).collect()
     assert sum(r["n"] for r in batches) == 200
-    small = window_shard_batches(spark, scratch, 60, 1, max_batch=10).collect()
+    small = window_shard_batches(spark, scratch, 60, 1, parts=10).collect()
     assert sum(r["n"] for r in small) == 200 and max(r["n"] for r in small) <= 30
     assert len(small) >= 20
+    assert {r["part"] for r in small} == set(range(10))
     for r in batches:
         times = [m["publish_time"] for m in r["messages"]]
         assert times == sorted(times) and r["window_start"] <= times[0]
