@@ -16,6 +16,7 @@ from feedlake.functions.payloads import base64_decode, base64_ok, payload_kind,
 from feedlake.functions.posts import parse_posts
 from feedlake.functions.windows import (file_name, hour_start, message_line, shard_of,
                                         short_label, window_end, window_start)
+from feedlake.sinks.named_objects import storable
 
 DATA_TOPIC = "/topics/post_feed"
 TICK_TOPIC = "/topics/minute_tick"
@@ -119,13 +120,14 @@ def archive_by_date(events: DataFrame, prefix: str = "events-by-date",
     the caller already holds ``decode_feed_events(events)``.
     """
     decoded = decoded if decoded is not None else decode_feed_events(events, topic_suffix)
-    rejects = (decoded.where(~F.col("ok"))
-                      .select("event_id", "event_time", "data",
-                              F.when(F.col("data").isNull(), "null data")
-                               .otherwise("not standard base64").alias("reason")))
     name = F.concat_ws("/", F.lit(prefix), F.date_format("event_time", "yyyy-MM-dd"),
                        F.col("event_id"))
-    candidate = F.when(F.col("ok"), F.struct("event_time", "payload", "event_id"))
+    rejects = (decoded.where(~F.col("ok") | ~storable(name))
+                      .select("event_id", "event_time", "data",
+                              F.when(F.col("data").isNull(), "null data")
+                               .when(~F.col("ok"), "not standard base64")
+                               .otherwise("name cannot be stored").alias("reason")))
+    candidate = F.when(F.col("ok") & storable(name), F.struct("event_time", "payload", "event_id"))
     objects = (decoded.groupBy(name.alias("object_name"))
                       .agg(F.max(candidate).alias("w"))
                       .where(F.col("w").isNotNull())
@@ -146,11 +148,12 @@ def archive_by_key(messages: DataFrame, prefix: str = "posts-by-key"
     by (publish_time, message_id).
     """
     parsed = parse_posts(messages.select("message_id", "publish_time", "data"))
-    key_ok = F.col("md5_id").isNotNull() & (F.length("md5_id") > 0)
-    is_post = F.col("format").isNotNull() & key_ok
+    has_key = F.col("format").isNotNull() & F.col("md5_id").isNotNull() & (F.length("md5_id") > 0)
+    is_post = has_key & storable(F.col("md5_id"))
     rejects = (parsed.where(~is_post)
                      .select("message_id", "publish_time", "data",
-                             F.coalesce("reason", F.lit("no md5_id")).alias("reason")))
+                             F.when(has_key, "name cannot be stored").otherwise(
+                                 F.coalesce("reason", F.lit("no md5_id"))).alias("reason")))
     objects = (parsed.where(is_post)
                      .groupBy("md5_id")
                      .agg(F.max(F.struct("publish_time", "message_id", "data")).alias("w"))

@@ -92,7 +92,7 @@ def count_ascii_words_in_files(spark: SparkSession, input_folder: str, output_fo
 
 def checked_word_count_in_files(spark: SparkSession, input_folder: str, output_folder: str,
                                 pattern: str = DEFAULT_PATTERN,
-                                expected: list[tuple[str, int]] | None = None
+                                expected: DataFrame | list[tuple[str, int]] | None = None
                                 ) -> tuple[DataFrame, dict]:
     """Unicode word count kept for words where ``pattern`` matches at the
     first character (Java regex, case-sensitive).
@@ -100,8 +100,8 @@ def checked_word_count_in_files(spark: SparkSession, input_folder: str, output_f
     Counts distinct kept and dropped words as ``matched_words`` and
     ``unmatched_words``, fails with ``RowsMismatch`` when the kept rows
     differ from ``expected`` (skipped when it is None), and only then
-    writes the ``word: count`` lines.  Returns the written rows, read back,
-    and the counters.
+    writes the ``word: count`` lines, and the counters to ``output_folder`` +
+    "_counters".  Returns the written rows, read back, and the counters.
     """
     use_utc(spark)
     keep = F.col("word").rlike(f"\\A(?:{pattern})")
@@ -112,9 +112,12 @@ def checked_word_count_in_files(spark: SparkSession, input_folder: str, output_f
                     "unmatched_words": row["unmatched_words"]}
         kept = wc.with_count_lines(counts.where(keep))
         if expected is not None:
-            want = spark.createDataFrame(expected, "word string, count bigint")
+            want = (expected if isinstance(expected, DataFrame)
+                    else spark.createDataFrame(expected, "word string, count bigint"))
             expect_rows(kept.select("word", "count"), want)
         write_text(kept, "line", output_folder)
+        (spark.createDataFrame(list(counters.items()), "counter string, value bigint").coalesce(1)
+              .write.mode("overwrite").json(f"{output_folder.rstrip('/')}_counters"))
     finally:
         counts.unpersist()
     return read_count_lines(spark, output_folder), counters

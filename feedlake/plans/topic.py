@@ -13,7 +13,7 @@ from feedlake.functions.windows import BATCH_PARTS, hour_start, part_of, shard_o
 from feedlake.operators import archive as arc
 from feedlake.operators import topic as ops
 from feedlake.schemas import POST_COLUMNS
-from feedlake.sinks.named_objects import export_objects, read_objects
+from feedlake.sinks.named_objects import export_objects, read_objects, storable
 from feedlake.sources.tables import read_table
 from feedlake.sources.topic import in_arrival_order
 
@@ -259,8 +259,10 @@ def export_named_objects(spark: SparkSession, root: str) -> DataFrame:
     """Writes every archived object as a file named exactly by its name."""
     out = run_folder(spark, "objects")
     objects = _objects(spark, root).select("name", "data")
+    _with_rejects(spark, "objects", objects.where(~storable(F.col("name"))))
+    objects = objects.where(storable(F.col("name")))
     export_objects(objects, out)
-    return read_objects(spark, out, objects.where(F.length("data") == 0))
+    return read_objects(spark, out, objects)
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------

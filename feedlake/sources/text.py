@@ -20,6 +20,7 @@ from feedlake.functions.text import strip_one_cr
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """``path`` (relative to ``root``), ``value``; no line numbers, no extra pass."""
+    _refuse_hidden_files(spark, root)
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
     return raw.select(_relative(F.col("_metadata.file_path"), root).alias("path"),
                       strip_one_cr(F.col("value")).alias("value"))
@@ -27,6 +28,7 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     """``path``, ``line_no`` (1-based, file order), ``value``."""
+    _refuse_hidden_files(spark, root)
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
            .select(F.col("_metadata.file_path").alias("file"),
                    F.col("_metadata.file_block_start").alias("block"),
@@ -44,6 +46,23 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
                        "value"))
 
 
+def _refuse_hidden_files(spark: SparkSession, root: str) -> None:
+    """Fails if a file with text would be skipped without a word.
+
+    Spark passes over files and folders whose names start with ``_`` or ``.``.
+    Empty markers such as ``_SUCCESS`` do no harm.
+    """
+    java = spark.sparkContext._jvm.org.apache.hadoop.fs
+    level = java.Path(root)
+    files = level.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    pattern = root.rstrip("/")
+    while files.globStatus(java.Path(f"{pattern}/*")):
+        hidden = [s for s in files.globStatus(java.Path(pattern + "/{_,.}*")) if s.isDirectory() or s.getLen()]
+        if hidden:
+            raise ValueError(f"{hidden[0].getPath()} would be skipped: its name starts with '_' or '.'")
+        pattern += "/*"
+
+
 def _relative(file_uri, root: str):
     """The part of a file URI after ``root`` and one slash."""
     root_path = root.rstrip("/")
@@ -52,4 +71,5 @@ def _relative(file_uri, root: str):
     elif root_path.startswith("file:"):
         root_path = root_path[len("file:"):]
     marker = root_path + "/"
+    file_uri = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
     return F.substr(file_uri, F.instr(file_uri, marker) + F.lit(len(marker)))

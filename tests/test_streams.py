@@ -108,6 +108,11 @@ def test_archive_by_key_keeps_latest_across_batches(spark, scratch):
         [(f"posts-by-key/{key}", "2")]
     rejects = spark.read.parquet(f"{scratch}/out/rejects").collect()
     assert [(r["message_id"], r["reason"]) for r in rejects] == [("9", "not a json object")]
+    add_file(topic, "3.parquet", [("7", at(2, 0, 0), b'{"md5_id": "a//b"}'), ("8", at(2, 0, 0), b'{"md5_id": "ok"}')])
+    jobs.archive_posts_by_key(spark, topic, None, f"{scratch}/ck", f"{scratch}/out")
+    assert {r["md5_id"] for r in jobs.read_key_archive(spark, f"{scratch}/out").collect()} == {key, "ok"}
+    assert ("7", "name cannot be stored") in {
+        (r["message_id"], r["reason"]) for r in spark.read.parquet(f"{scratch}/out/rejects").collect()}
 
 
 def test_generator_stream_publishes_each_tick_once(spark, scratch):
@@ -211,6 +216,8 @@ def test_windowed_archive_writes_one_named_file_per_window_and_shard(spark, scra
     add_file(topic, "1.parquet", [("a", at(0, 0, 10), b"first"), ("b", at(0, 0, 59, 999999), b"x,y"),
                                   ("c", at(0, 1, 0), b"next"), ("bad", at(0, 1, 1), b"\xff"),
                                   ("z", at(23, 59, 59), b"last")])
+    jobs.windowed_archive(spark, topic, None, f"{scratch}/ck", f"{scratch}/out", shards=1)
+    add_file(topic, "2.parquet", [("d", at(0, 1, 30), b"late")])
     for _ in range(2):
         jobs.windowed_archive(spark, topic, None, f"{scratch}/ck", f"{scratch}/out", shards=1)
     files = {}
@@ -221,10 +228,10 @@ def test_windowed_archive_writes_one_named_file_per_window_and_shard(spark, scra
             assert text.endswith("\n")
             files[os.path.relpath(path, f"{scratch}/out/files")] = sorted(text.splitlines())
     assert files == {
-        "batch_id=0/2024-01-01/output-00:00-00:01-0":
+        "2024-01-01/output-00:00-00:01-0":
             ["first,2024-01-01 00:00:10.000000", "x,y,2024-01-01 00:00:59.999999"],
-        "batch_id=0/2024-01-01/output-00:01-00:02-0": ["next,2024-01-01 00:01:00.000000"],
-        "batch_id=0/2024-01-01/output-23:59-00:00-0": ["last,2024-01-01 23:59:59.000000"],
+        "2024-01-01/output-00:01-00:02-0": ["late,2024-01-01 00:01:30.000000", "next,2024-01-01 00:01:00.000000"],
+        "2024-01-01/output-23:59-00:00-0": ["last,2024-01-01 23:59:59.000000"],
     }
     rejects = spark.read.parquet(f"{scratch}/out/rejects").collect()
     assert [r["message_id"] for r in rejects] == ["bad"]
@@ -246,7 +253,7 @@ def test_windowed_archive_files_hold_their_rows(spark):
         for name in names:
             path = os.path.join(base, name)
             rel = os.path.relpath(path, os.path.join(runs, folder, "archive", "files"))
-            files[rel.split("/", 1)[1]] = os.path.getsize(path)
+            files[rel] = os.path.getsize(path)
     assert files == dict(expected)
 
 

@@ -166,3 +166,25 @@ def test_match_counts_table(spark):
     words = spark.createDataFrame([("Flourish",), ("flourish",), ("stomachs",), (None,)], "word string")
     row = match_counts(words, F.col("word").rlike(r"\A(?:Flourish|stomach)")).first()
     assert (row["matched_words"], row["unmatched_words"]) == (2, 2)
+
+
+def test_paths_as_written_and_hidden_files_refused(spark, scratch):
+    os.makedirs(f"{scratch}/in/sub")
+    for name in ("a b+c%20.txt", "sub/é.txt"):
+        with open(f"{scratch}/in/{name}", "w") as fh:
+            fh.write("one word\n")
+    open(f"{scratch}/in/_SUCCESS", "w").close()
+    assert {r["path"] for r in jobs.scan_text_files(spark, f"{scratch}/in").collect()} == {"a b+c%20.txt", "sub/é.txt"}
+    with open(f"{scratch}/in/sub/_x", "w") as fh:
+        fh.write("lost\n")
+    with pytest.raises(ValueError, match="_x would be skipped"):
+        jobs.scan_text_files(spark, f"{scratch}/in")
+
+
+def test_counters_are_written(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/1.txt", "w") as fh:
+        fh.write("Flourish of trumpets\n")
+    jobs.checked_word_count_in_files(spark, f"{scratch}/in", f"{scratch}/out", "Flourish", [("Flourish", 1)])
+    counters = {r["counter"]: r["value"] for r in spark.read.json(f"{scratch}/out_counters").collect()}
+    assert counters == {"matched_words": 1, "unmatched_words": 2}
