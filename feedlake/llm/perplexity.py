@@ -205,7 +205,8 @@ def judge_by_entropy(spark: SparkSession, docs: DataFrame, trusted: DataFrame,
     ensure_rdd_checkpoint_dir(spark)
     trusted = trusted.select(F.col("doc_id").cast("long").alias("good_id")).distinct()
     trains = F.pmod(F.xxhash64("good_id"), F.lit(2)) == 0
-    texts = docs.join(trusted.filter(trains), docs["doc_id"] == F.col("good_id"), "left_semi")
+    # The hash table holds ids alone, so texts are dealt out by id but never sorted.
+    texts = docs.join(trusted.filter(trains).hint("shuffle_hash"), docs["doc_id"] == F.col("good_id"), "left_semi")
     model = kneser_ney(count_ngrams(texts).checkpoint()).checkpoint()
     scored = entropy(spark, docs, model).checkpoint()
     shown = scored.join(trusted.filter(~trains), F.col("doc_id") == F.col("good_id"), "left_semi")
