@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.config import ensure_rdd_checkpoint_dir, run_folder, use_utc
@@ -178,24 +181,53 @@ def post_freshness_by_hour(spark: SparkSession, root: str) -> DataFrame:
                       F.max(lag).alias("max_lag_s"), F.avg(lag).alias("avg_lag_s")))
 
 
-def upsert_into(spark: SparkSession, table: str, incoming_messages: DataFrame) -> DataFrame:
-    """Merges posts parsed from ``incoming_messages`` into the Parquet post
-    table at ``table`` in place, keyed by doc_id; returns the new table.
+def _last_merge(spark: SparkSession, table: str) -> Row | None:
+    """``version`` and ``folder`` of the last complete merge into ``table``."""
+    try:
+        log = spark.read.schema("version long, folder string").parquet(f"{table}_merges/log")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return log.orderBy(F.desc("version")).first()
+
+
+def merged_posts(spark: SparkSession, table: str) -> DataFrame:
+    """The post table at ``table`` as its last merge left it."""
+    last = _last_merge(spark, table.rstrip("/"))
+    return spark.read.parquet(f"{last['folder']}/posts" if last else table)
 
-    Rows without doc_id go to ``table + "_rejects"``.  The merged rows are
-    checkpointed to the shared checkpoint folder before the table is
-    overwritten, since Spark cannot overwrite a path it is reading.  Merging
-    the same messages again leaves the table unchanged.
+
+def merge_rejects(spark: SparkSession, table: str) -> DataFrame:
+    """Rows without doc_id from all merges into ``table``, of which there is at least one."""
+    return spark.read.parquet(f"{_last_merge(spark, table.rstrip('/'))['folder']}/rejects")
+
+
+def upsert_into(spark: SparkSession, table: str, incoming_messages: DataFrame) -> DataFrame:
+    """Merges posts parsed from ``incoming_messages`` into the Parquet post table at
+    ``table``, keyed by doc_id; returns the new table, which `merged_posts` reads again.
+
+    Each merge writes a whole new version below ``table + "_merges"`` and then adds
+    it to the log there, so a merge that fails midway leaves the version before in
+    use.  Rows without doc_id of all merges are kept with the version as ``rejects``,
+    equal ones once (`merge_rejects`).  Merging the same messages again changes neither.  Run one merge
+    of a table at a time; old versions stay until their owner deletes them.
     """
     ensure_rdd_checkpoint_dir(spark)
-    target = spark.read.parquet(table)
-    incoming = parse_posts(incoming_messages.select("message_id", "publish_time", "data")
-                           ).where(F.col("reason").isNull())
-    merged, rejects = arc.upsert_posts(target.select(*POST_COLUMNS), incoming)
-    merged = merged.checkpoint(eager=True)
-    rejects.write.mode("append").parquet(table.rstrip("/") + "_rejects")
-    merged.select(*POST_COLUMNS).write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    table = table.rstrip("/")
+    last = _last_merge(spark, table)
+    incoming = (parse_posts(incoming_messages.select("message_id", "publish_time", "data"))
+                .where(F.col("reason").isNull()).checkpoint())
+    merged, rejects = arc.upsert_posts(merged_posts(spark, table).select(*POST_COLUMNS), incoming)
+    if last:
+        rejects = rejects.unionByName(merge_rejects(spark, table))
+    folder = f"{table}_merges/{uuid.uuid4().hex}"
+    merged.select(*POST_COLUMNS).write.parquet(f"{folder}/posts")
+    rejects.distinct().write.parquet(f"{folder}/rejects")
+    (spark.range(1).select(F.lit(last["version"] + 1 if last else 1).cast("long").alias("version"),
+                           F.lit(folder).alias("folder"))
+          .write.mode("append").parquet(f"{table}_merges/log"))
+    return merged_posts(spark, table)
 
 
 def consume_topic_archive_by_key(spark: SparkSession, root: str) -> DataFrame:

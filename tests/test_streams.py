@@ -273,6 +273,20 @@ def test_date_archive_files_hold_the_payloads(spark):
     assert files == objects
 
 
+def test_date_archive_keeps_the_latest_copy_across_batches(spark, scratch):
+    def deliver(hour, data):
+        spark.createDataFrame([("7", at(hour, 0, 0), "x/topics/post_feed", data)],
+                              "event_id string, event_time timestamp, resource string, data string"
+                              ).coalesce(1).write.mode("append").parquet(f"{scratch}/events")
+        jobs.archive_push_events(spark, f"{scratch}/events", None, f"{scratch}/ck", f"{scratch}/out")
+        with open(f"{scratch}/out/objects/events-by-date/2024-01-01/7", "rb") as fh:
+            return fh.read()
+    assert deliver(2, "bmV3") == b"new"
+    assert deliver(1, "b2xk") == b"new"
+    assert deliver(3, "bmV4dA==") == b"next"
+    assert [bytes(r["data"]) for r in jobs.read_date_objects(spark, f"{scratch}/out").collect()] == [b"next"]
+
+
 def test_late_messages_and_ticks_count_in_a_later_run(spark, scratch):
     topic, body = f"{scratch}/topic", b'{"author_id": "u1", "content": "word"}'
     add_file(topic, "1.parquet", [("1", at(0, 0, 0), body), ("2", at(23, 0, 0), body)])
