@@ -51,10 +51,21 @@ def pick_seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     seeds *= np.uint64(BASE)
     window = min(WINDOW, n)
     views = np.lib.stride_tricks.sliding_window_view(seeds, window)
-    places = np.unique(views.argmin(axis=1) + np.arange(len(views)))
+    places = views.argmin(axis=1) + np.arange(len(views))
+    # The place of the least never moves back, so equal ones are neighbours.
+    places = places[np.diff(places, prepend=-1) > 0]
     return seeds[places], places
 
 
+def _seed_id_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Seeds with their doc_id alone."""
+    for batch in batches:
+        seeds = [pick_seeds(_word_codes(text.as_py().split()))[0] for text in batch.column("text")]
+        ids = np.repeat(batch.column("doc_id").to_numpy(), np.fromiter(map(len, seeds), np.int64, len(seeds)))
+        hashes = np.concatenate([np.empty(0, np.uint64), *seeds]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ids, pa.int64())], ["seed", "doc_id"])
+
+
 def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Seeds with the bytes from ten words before to ten words after them."""
     for batch in batches:
@@ -208,7 +219,8 @@ def shared_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
         F.col("text").cast("binary").alias("text"))
     seeds = texts.mapInArrow(_seed_batches, _SEEDS)
-    shared = (seeds.groupBy("seed").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    shared = (texts.select("doc_id", "text").mapInArrow(_seed_id_batches, "seed long, doc_id long")
+                   .groupBy("seed").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
                    .filter("first_id < last_id").select("seed", "first_id"))
     seeds = saved(seeds.join(shared, "seed"), "seeds")
     first = (seeds.filter("doc_id = first_id").groupBy("seed")
