@@ -123,9 +123,9 @@ def chain_matches(here: np.ndarray, there: np.ndarray) -> list[list[tuple[int, i
             at -= at & -at
         gain = best[0] - GAP_COST * (a + b)
         scores.append(n + max(gain, 0.0))
-        before.append(best[1] if gain > 0 else -1)
+        before.append(best[1] if gain >= 0 else -1)
     chains, used = [], set()
-    for i in sorted(range(len(blocks)), key=lambda i: -scores[i]):
+    for i in sorted(range(len(blocks)), key=lambda i: (-scores[i], -i)):  # of equal ones the longer chain
         chain = []
         while i >= 0 and i not in used:
             used.add(i)

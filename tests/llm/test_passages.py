@@ -72,5 +72,16 @@ def test_planted_passages(spark):
     assert got[9, 4]["similarity"] == 1 and abs(got[20, 4]["similarity"] - (1 - 2 / 61)) < 1e-9
 
 
+def test_exact_passages_of_every_short_length(spark):
+    rng = random.Random(4)
+    rows, want = [], set()
+    for i in range(400):
+        passage, a, b = words(rng, 50 + i % 11), words(rng, 40), words(rng, 40)
+        rows += [(2 * i, " ".join(a[:20] + passage + a[20:])), (2 * i + 1, " ".join(b[:30] + passage + b[30:]))]
+        want.add((2 * i + 1, 30, 30 + len(passage), 2 * i, 20, 20 + len(passage)))
+    got = shared_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r)[:6] for r in got.collect()} == want
+
+
 def test_no_documents(spark):
     assert shared_passages(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
