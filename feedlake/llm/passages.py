@@ -2,9 +2,12 @@
 
 Runs of five words are the seeds.  Of every ten successive ones the smallest
 hash is kept, so two texts with a common stretch keep the same seeds there.
-Each seed is matched with its first occurrence in the corpus only, however often
-it is copied.  Matches of two documents that lie in the same order are chained,
-with a cost for gaps, and the words of a chain are aligned.
+Documents are compared where they have a key in common: a seed, two seeds near
+each other, or all words of a passage of the least length.  Each key is matched
+with its first occurrence only, however often it is copied.  A text that merely
+has a common phrase takes the phrase's seed, but not the longer keys around it.
+Matches of two documents that lie in the same order are chained, with a cost for
+gaps, and the words of a chain and around it are aligned.
 """
 
 from __future__ import annotations
@@ -25,16 +28,44 @@ from feedlake.llm.texts import saved
 SEED_WORDS = 5
 WINDOW = 10
 GAP_COST = 0.5
+EDIT_COST = 3
+MOST_LOSS = 12
 BASE = 0x9E3779B97F4A7C15
 
-_SEEDS = "seed long, doc_id long, text_hash long, word int, begin int, end int"
-_CHAINS = ("doc_id long, text_hash long, begin int, end int, word int, "
-           "other_id long, other_hash long, other_begin int, other_end int, other_word int, "
-           "anchors array<int>")
+_KEYS = "key long, doc_id long, text_hash long, word int, span int"
+_CHAINS = ("doc_id long, text_hash long, begin int, end int, "
+           "other_id long, other_hash long, other_begin int, other_end int, anchors array<int>")
+_ALIGNED = ("doc_id long, text_hash long, other_id long, other_hash long, start int, end int, first_start int, "
+            "first_end int, similarity double")
+_PIECES = "doc_id long, text_hash long, begin int, end int, text binary"
 PASSAGES = ("doc_id long, start long, end long, first_doc_id long, first_start long, first_end long, "
             "similarity double")
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(BASE)
+
+
+def _run_hashes(codes: np.ndarray, words: int) -> np.ndarray:
+    """A hash of every run of so many words."""
+    n = len(codes) - words + 1
+    runs = np.zeros(n, np.uint64)
+    for at in range(words):
+        runs += codes[at:at + n] * np.uint64(pow(BASE, at, 1 << 64))
+    return _mixed(runs)
+
+
+def _arrow_schema(columns: str) -> pa.Schema:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary(),
+             "array<int>": pa.list_(pa.int32())}
+    return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, columns.split(", "))])
+
+
+def _batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = list(zip(*rows)) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
 def _word_codes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
@@ -44,11 +75,7 @@ def pick_seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(codes) - SEED_WORDS + 1
     if n <= 0:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    seeds = np.zeros(n, np.uint64)
-    for at in range(SEED_WORDS):
-        seeds += codes[at:at + n] * np.uint64(pow(BASE, at, 1 << 64))
-    seeds ^= seeds >> np.uint64(29)
-    seeds *= np.uint64(BASE)
+    seeds = _run_hashes(codes, SEED_WORDS)
     window = min(WINDOW, n)
     views = np.lib.stride_tricks.sliding_window_view(seeds, window)
     places = views.argmin(axis=1) + np.arange(len(views))
@@ -57,37 +84,66 @@ def pick_seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return seeds[places], places
 
 
-def _seed_id_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Seeds with their doc_id alone."""
+def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct seeds of every text."""
     for batch in batches:
-        seeds = [pick_seeds(_word_codes(text.as_py().split()))[0] for text in batch.column("text")]
+        seeds = [np.unique(pick_seeds(_word_codes(text.as_py().split()))[0]) for text in batch.column("text")]
         ids = np.repeat(batch.column("doc_id").to_numpy(), np.fromiter(map(len, seeds), np.int64, len(seeds)))
         hashes = np.concatenate([np.empty(0, np.uint64), *seeds]).view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ids, pa.int64())], ["seed", "doc_id"])
 
 
-def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Seeds with the bytes from ten words before to ten words after them."""
+def text_keys(codes: np.ndarray, shared: np.ndarray, common: np.ndarray, min_words: int
+              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of a text, their first words and the words from there to their last seed.
+
+    ``shared`` are the seeds that other texts have as well, ``common`` those that
+    at least two others have.  Passages of ``min_words`` words are keys wherever
+    their seeds are all shared.  Each common seed makes two keys with others that follow
+    within ``min_words``, chosen by hash so that texts with small changes agree.
+    """
+    seeds, places = pick_seeds(codes)
+    known = np.isin(seeds, shared)
+    found = [(seeds[known], places[known], np.zeros(known.sum(), np.int64))]
+    n, reach = len(codes) - min_words + 1, min_words - SEED_WORDS
+    if n > 0:
+        # Seeds nearer to the ends of a passage may be picked for the words around it.
+        lone = np.zeros(len(codes) + 1, np.int64)
+        lone[places[~known] + 1] = 1
+        before = np.cumsum(lone)
+        first = np.arange(n) + WINDOW - 1
+        last = np.maximum(np.arange(n) + reach - WINDOW + 2, first)
+        whole = np.flatnonzero(before[np.minimum(last, len(codes))] == before[np.minimum(first, len(codes))])
+        if len(whole):
+            found.append((~_run_hashes(codes, min_words)[whole], whole, np.full(len(whole), reach)))
+    often = np.isin(seeds, common)
+    seeds, places = seeds[often], places[often]
+    for salt in (3, 5):
+        ranks = _mixed(seeds * np.uint64(salt))
+        least, partner = np.full(len(seeds), np.iinfo(np.uint64).max), np.full(len(seeds), -1)
+        for step in range(1, min(reach + 1, len(seeds))):
+            here = np.flatnonzero((places[step:] - places[:-step] <= reach) & (ranks[step:] < least[:-step]))
+            least[here], partner[here] = ranks[here + step], here + step
+        here = np.flatnonzero(partner >= 0)
+        there = partner[here]
+        found.append((_mixed(seeds[here] * np.uint64(7) + seeds[there]), places[here], places[there] - places[here]))
+    keys, words, spans = (np.concatenate(c) for c in zip(*found))
+    return keys, words, spans
+
+
+def _key_batches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    schema = _arrow_schema(_KEYS)
     for batch in batches:
-        columns = [[np.empty(0, np.int64)] for _ in range(6)]
-        for doc_id, text_hash, text in zip(*(batch.column(c) for c in ("doc_id", "text_hash", "text"))):
-            text = text.as_py()
-            words = text.split()
-            seeds, places = pick_seeds(_word_codes(words))
-            if not len(seeds):
-                continue
-            octets = np.frombuffer(text, np.uint8)
-            space = np.concatenate([[True], (octets == 32) | ((octets >= 9) & (octets <= 13)), [True]])
-            begins = np.flatnonzero(space[:-1] & ~space[1:])
-            ends = np.flatnonzero(~space[:-1] & space[1:])
-            last = np.minimum(places + SEED_WORDS + WINDOW, len(words)) - 1
-            for column, values in zip(columns, (
-                    seeds.view(np.int64), np.full(len(seeds), doc_id.as_py()), np.full(len(seeds), text_hash.as_py()),
-                    places, begins[np.maximum(places - WINDOW, 0)], ends[last])):
+        columns = [[np.empty(0, np.int64)] for _ in schema]
+        for doc_id, text_hash, text, shared, common in zip(*(batch.column(c) for c in (
+                "doc_id", "text_hash", "text", "shared", "common"))):
+            shared, common = (x.values.to_numpy().view(np.uint64) for x in (shared, common))
+            keys, words, spans = text_keys(_word_codes(text.as_py().split()), shared, common, min_words)
+            for column, values in zip(columns, (keys.view(np.int64), np.full(len(keys), doc_id.as_py()),
+                                                np.full(len(keys), text_hash.as_py()), words, spans)):
                 column.append(values)
-        kinds = [pa.int64()] * 3 + [pa.int32()] * 3
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), k) for c, k in zip(columns, kinds)],
-                                         [c.split()[0] for c in _SEEDS.split(", ")])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), f.type) for c, f in zip(columns, schema)],
+                                         schema=schema)
 
 
 def chain_matches(here: np.ndarray, there: np.ndarray) -> list[list[tuple[int, int, int]]]:
@@ -136,26 +192,47 @@ def chain_matches(here: np.ndarray, there: np.ndarray) -> list[list[tuple[int, i
     return chains
 
 
+def _near_parts(chain: list[tuple[int, int, int]], most: int) -> Iterator[list[tuple[int, int, int]]]:
+    """The chain, cut where more than ``most`` words are skipped."""
+    start = 0
+    for i, ((a, b, n), (c, d, _)) in enumerate(zip(chain, chain[1:]), 1):
+        if max(c - a, d - b) - n > most:
+            yield chain[start:i]
+            start = i
+    yield chain[start:]
+
+
 def _chain_batches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Chains that may reach ``min_words`` once they are extended to both sides."""
-    least = min_words - 2 * (WINDOW + SEED_WORDS)
-    schema = pa.schema([(c.split()[0], pa.list_(pa.int32()) if "array" in c else
-                         pa.int64() if c.endswith("long") else pa.int32()) for c in _CHAINS.split(", ")])
+    """Chains of two separate seeds and more, with the range of words to align."""
+    schema, margin = _arrow_schema(_CHAINS), min_words + WINDOW
     for batch in batches:
         rows = []
         for row in batch.to_pylist():
-            places = {(m["word"], m["other_word"]): m for m in row["matches"]}
-            pairs = np.array(list(places), np.int64)
-            for chain in chain_matches(pairs[:, 0], pairs[:, 1]):
-                (a, b, _), (c, d, n) = chain[0], chain[-1]
-                if max(c - a, d - b) + n < least:
-                    continue
-                head, tail = places[a, b], places[c + n - SEED_WORDS, d + n - SEED_WORDS]
-                rows.append((row["doc_id"], row["text_hash"], head["begin"], tail["end"], max(a - WINDOW, 0),
-                             row["other_id"], row["other_hash"], head["other_begin"], tail["other_end"],
-                             max(b - WINDOW, 0), [x for block in chain for x in block]))
-        columns = list(zip(*rows)) if rows else [()] * len(schema)
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            pairs = set()
+            for m in row["matches"]:
+                a, b, span, other_span = m["word"], m["other_word"], m["span"], m["other_span"]
+                pairs |= {(a, b), (a + span, b + other_span)}
+                if span == other_span == min_words - SEED_WORDS and (a - 1, b - 1) not in pairs:
+                    pairs.update((a + i, b + i) for i in range(0, span, SEED_WORDS))
+            places = np.array(list(pairs), np.int64)
+            for chain in chain_matches(places[:, 0], places[:, 1]):
+                for part in _near_parts(chain, min_words):
+                    (a, b, _), (c, d, n) = part[0], part[-1]
+                    if max(c - a, d - b) + n >= 2 * SEED_WORDS:
+                        rows.append((row["doc_id"], row["text_hash"], max(a - margin, 0), c + n + margin,
+                                     row["other_id"], row["other_hash"], max(b - margin, 0), d + n + margin,
+                                     [x for block in part for x in block]))
+        yield _batch_of(rows, schema)
+
+
+def _piece_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted ranges of words of every text."""
+    schema = _arrow_schema(_PIECES)
+    for batch in batches:
+        for row in batch.to_pylist():
+            words = row["text"].split()
+            yield _batch_of([(row["doc_id"], row["text_hash"], r["begin"], r["end"],
+                              b" ".join(words[r["begin"]:r["end"]])) for r in row["ranges"]], schema)
 
 
 def edits(a: list[bytes], b: list[bytes]) -> int:
@@ -172,35 +249,121 @@ def edits(a: list[bytes], b: list[bytes]) -> int:
     return int(row[-1])
 
 
-def align(a: list[bytes], b: list[bytes], anchors: list[tuple[int, int, int]]
-          ) -> tuple[int, int, int, int, float]:
-    """Extent in ``a`` and in ``b`` and the share of equal words of an extended chain."""
+def extend(a: list[bytes], b: list[bytes]) -> list[tuple[int, int, int, int]]:
+    """Equal stretches (word in a, word in b, words, edits so far) from the start of both texts.
+
+    Goes on past edits as long as the words gained outweigh ``EDIT_COST`` for each,
+    and gives up ``MOST_LOSS`` below the best.
+    """
+    def equal(x: int, y: int) -> int:
+        n = 0
+        while x + n < len(a) and y + n < len(b) and a[x + n] == b[y + n]:
+            n += 1
+        return n
+
+    n = equal(0, 0)
+    best, best_path = n, ((0, 0, n, 0), None) if n else None
+    front, wrong = {0: (n, best_path)}, 0
+    while front:
+        wrong, new = wrong + 1, {}
+        for d in range(min(front) - 1, max(front) + 2):
+            steps = [(front[e][0] + more, front[e][1]) for e, more in ((d, 1), (d - 1, 1), (d + 1, 0)) if e in front]
+            x, path = max(steps, key=lambda step: step[0], default=(-1, None))
+            if not 0 <= x <= len(a) or not 0 <= x - d <= len(b):
+                continue
+            n = equal(x, x - d)
+            if n:
+                path = (x, x - d, n, wrong), path
+            score = x + n - d / 2 - EDIT_COST * wrong
+            if n and score > best:
+                best, best_path = score, path
+            if score > best - MOST_LOSS:
+                new[d] = x + n, path
+        front = new
+    stretches = []
+    while best_path:
+        stretches.append(best_path[0])
+        best_path = best_path[1]
+    return stretches[::-1]
+
+
+def align(a: list[bytes], b: list[bytes], anchors: list[tuple[int, int, int]], min_words: int,
+          min_similarity: float) -> list[tuple[int, int, int, int, float]]:
+    """Extents in ``a`` and in ``b`` and the share of equal words of the longest similar parts of a chain."""
     (start, other, _), (last, other_last, n) = anchors[0], anchors[-1]
-    end, other_end = last + n, other_last + n
-    while start and other and a[start - 1] == b[other - 1]:
-        start, other = start - 1, other - 1
-    while end < len(a) and other_end < len(b) and a[end] == b[other_end]:
-        end, other_end = end + 1, other_end + 1
-    wrong = sum(edits(a[i + n:k], b[j + n:m]) for (i, j, n), (k, m, _) in zip(anchors, anchors[1:]))
-    longest = max(end - start, other_end - other)
-    return start, end, other, other_end, 1 - wrong / longest
+    left = extend(a[:start][::-1], b[:other][::-1])
+    right = extend(a[last + n:], b[other_last + n:])
+    blocks = [(start - x - n, other - y - n, n, -wrong) for x, y, n, wrong in left[::-1]]
+    wrong = 0
+    for i, (x, y, m) in enumerate(anchors):
+        if i:
+            x0, y0, n0, _ = blocks[-1]
+            while x0 + n0 < x and y0 + n0 < y and a[x0 + n0] == b[y0 + n0]:
+                n0 += 1
+            while x0 + n0 < x and y0 + n0 < y and a[x - 1] == b[y - 1]:
+                x, y, m = x - 1, y - 1, m + 1
+            blocks[-1] = x0, y0, n0, wrong
+            wrong += edits(a[x0 + n0:x], b[y0 + n0:y])
+        blocks.append((x, y, m, wrong))
+    blocks += [(last + n + x, other_last + n + y, m, wrong + more) for x, y, m, more in right]
+
+    found, parts = [], [(0, len(blocks))]
+    while parts:
+        low, high = parts.pop()
+        # A part is similar if its words outweigh its edits: its end is not below its start.
+        level = [(x + y) / 2 * (1 - min_similarity) - wrong for x, y, _, wrong in blocks[low:high]]
+        ends = [v + n * (1 - min_similarity) for v, (_, _, n, _) in zip(level, blocks[low:high])]
+        starts: list[int] = []
+        for i, v in enumerate(level):
+            if not starts or v < level[starts[-1]]:
+                starts.append(i)
+        length, i, j = 0, 0, 0
+        for k in range(high - low - 1, -1, -1):
+            while starts and level[starts[-1]] <= ends[k] + 1e-9:
+                at = starts.pop()
+                (x, y, _, _), (x1, y1, n1, _) = blocks[low + at], blocks[low + k]
+                if (reach := min(x1 - x, y1 - y) + n1) > length and at <= k:
+                    length, i, j = reach, low + at, low + k
+        if length >= min_words:
+            (x, y, _, before), (x1, y1, n1, after) = blocks[i], blocks[j]
+            found.append((x, x1 + n1, y, y1 + n1, 1 - (after - before) / (max(x1 - x, y1 - y) + n1)))
+            parts += [(low, i), (j + 1, high)]
+    return found
 
 
 def _align_batches(batches: Iterator[pa.RecordBatch], min_words: int, min_similarity: float
                    ) -> Iterator[pa.RecordBatch]:
-    kinds = [pa.int64()] * 6 + [pa.float64()]
+    schema = _arrow_schema(_ALIGNED)
     for batch in batches:
         rows = []
         for r in batch.to_pylist():
-            word, other, flat = r["word"], r["other_word"], r["anchors"]
+            word, other, flat = r["begin"], r["other_begin"], r["anchors"]
             anchors = [(flat[i] - word, flat[i + 1] - other, flat[i + 2]) for i in range(0, len(flat), 3)]
-            start, end, first, first_end, similarity = align(r["text"].split(), r["other_text"].split(), anchors)
-            if min(end - start, first_end - first) >= min_words and similarity >= min_similarity:
-                rows.append((r["doc_id"], start + word, end + word, r["other_id"], first + other,
-                             first_end + other, similarity))
-        columns = list(zip(*rows)) if rows else [()] * len(kinds)
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         [c.split()[0] for c in PASSAGES.split(", ")])
+            rows += [(r["doc_id"], r["text_hash"], r["other_id"], r["other_hash"], start + word, end + word,
+                      first + other, first_end + other, similarity)
+                     for start, end, first, first_end, similarity in align(
+                         r["text"].split(), r["other_text"].split(), anchors, min_words, min_similarity)]
+        yield _batch_of(rows, schema)
+
+
+def widest(found: list[dict], min_words: int) -> list[dict]:
+    """The passages of two texts without those whose runs of ``min_words`` words lie in others too."""
+    wide: list[dict] = []
+    for p in sorted(found, key=lambda p: (p["start"], -p["end"], -p["similarity"], p["first_start"], p["first_end"])):
+        if not wide or p["end"] > wide[-1]["end"]:
+            wide.append(p)
+    kept = wide[:1]
+    for p, after in zip(wide[1:], [*wide[2:], None]):
+        if not after or after["start"] > kept[-1]["end"] - min_words + 1:
+            kept.append(p)
+    return kept
+
+
+def _widest_batches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    schema = _arrow_schema(PASSAGES)
+    for batch in batches:
+        yield _batch_of([(row["doc_id"], p["start"], p["end"], row["other_id"], p["first_start"], p["first_end"],
+                          p["similarity"]) for row in batch.to_pylist() for p in widest(row["found"], min_words)], schema)
 
 
 def shared_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
@@ -208,36 +371,44 @@ def shared_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
     """Passages of ``min_words`` words and more that an earlier document has as well.
 
     ``start`` to ``end`` (exclusive) are word places in ``doc_id``, ``first_start``
-    to ``first_end`` those in ``first_doc_id``, the document with the smallest
-    doc_id that has the passage; ``similarity`` is the share of words that need no
-    edit.  Copies are reported against that first document and not against each
-    other.  Rows without doc_id take no part, repeated rows count once, and null or
-    short texts share nothing.
+    to ``first_end`` those in ``first_doc_id``; ``similarity`` is the share of words
+    that need no edit.  Every exact run of ``min_words`` words is reported against the
+    document with the smallest doc_id that has it, and copies not against each
+    other.  Passages with changes are found by the seeds that they keep, so a few
+    near ``min_similarity`` are missed.  Rows without doc_id take no part, repeated
+    rows count once, and null or short texts share nothing.
     """
     ensure_rdd_checkpoint_dir(spark)
     texts = docs.filter(docs["doc_id"].isNotNull() & docs["text"].isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
         F.col("text").cast("binary").alias("text"))
-    seeds = texts.mapInArrow(_seed_batches, _SEEDS)
-    shared = (texts.select("doc_id", "text").mapInArrow(_seed_id_batches, "seed long, doc_id long")
-                   .groupBy("seed").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-                   .filter("first_id < last_id").select("seed", "first_id"))
-    seeds = saved(seeds.join(shared, "seed"), "seeds")
-    first = (seeds.filter("doc_id = first_id").groupBy("seed")
-                  .agg(F.min(F.struct("doc_id", "text_hash", "word", "begin", "end")).alias("first"))
-                  .checkpoint())  # else the join keeps the grouping's partitions and cannot split a hot seed
-    chains = (seeds.filter("doc_id > first_id").join(first, "seed")
+    seeds = saved(texts.select("doc_id", "text").mapInArrow(_seed_batches, "seed long, doc_id long"), "seeds")
+    shared = (seeds.groupBy("seed").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
+                                        F.count("*").alias("texts"))
+                   .filter("first_id < last_id").selectExpr("seed", "texts > 2 AS common")
+                   .checkpoint())  # else the join keeps the grouping's partitions and cannot split a hot seed
+    known = seeds.join(shared, "seed").groupBy("doc_id").agg(
+        F.collect_list("seed").alias("shared"), F.expr("collect_list(IF(common, seed, NULL))").alias("common"))
+    keys = saved(texts.join(known, "doc_id").mapInArrow(partial(_key_batches, min_words=min_words), _KEYS), "keys")
+    first = (keys.groupBy("key").agg(F.min(F.struct("doc_id", "text_hash", "word", "span")).alias("first"),
+                                     F.max("doc_id").alias("last_id"))
+                 .filter("first.doc_id < last_id").select("key", "first").checkpoint())
+    chains = (keys.join(first, "key").filter("doc_id > first.doc_id")
               .groupBy("doc_id", "text_hash", F.col("first.doc_id").alias("other_id"),
                        F.col("first.text_hash").alias("other_hash"))
-              .agg(F.collect_set(F.struct("word", "begin", "end", F.col("first.word").alias("other_word"),
-                                          F.col("first.begin").alias("other_begin"),
-                                          F.col("first.end").alias("other_end"))).alias("matches"))
+              .agg(F.collect_set(F.struct("word", "span", F.col("first.word").alias("other_word"),
+                                          F.col("first.span").alias("other_span"))).alias("matches"),
+                   F.expr("max(word + span) - min(word)").alias("reach"))
+              .filter(F.col("reach") >= SEED_WORDS).drop("reach")
               .mapInArrow(partial(_chain_batches, min_words=min_words), _CHAINS).checkpoint())
     place, other = ["doc_id", "text_hash", "begin", "end"], ["other_id", "other_hash", "other_begin", "other_end"]
-    wanted = chains.select(place).unionByName(chains.select(*(F.col(o).alias(p) for o, p in zip(other, place)))).distinct()
-    pieces = saved(texts.join(wanted, ["doc_id", "text_hash"])
-                        .withColumn("text", F.expr("substring(text, begin + 1, end - begin)"))
-                        .dropDuplicates(place), "passages")
+    wanted = (chains.select(place).unionByName(chains.select(*(F.col(o).alias(p) for o, p in zip(other, place))))
+                    .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("begin", "end")).alias("ranges")))
+    pieces = saved(texts.dropDuplicates(["doc_id", "text_hash"]).join(wanted, ["doc_id", "text_hash"])
+                        .mapInArrow(_piece_batches, _PIECES), "passages")
     others = pieces.select(*(F.col(p).alias(o) for o, p in zip(other, place)), F.col("text").alias("other_text"))
-    return chains.join(pieces, place).join(others, other).mapInArrow(
-        partial(_align_batches, min_words=min_words, min_similarity=min_similarity), PASSAGES)
+    aligned = chains.join(pieces, place).join(others, other).mapInArrow(
+        partial(_align_batches, min_words=min_words, min_similarity=min_similarity), _ALIGNED)
+    return (aligned.groupBy("doc_id", "text_hash", "other_id", "other_hash")
+                   .agg(F.collect_set(F.struct("start", "end", "first_start", "first_end", "similarity")).alias("found"))
+                   .mapInArrow(partial(_widest_batches, min_words=min_words), PASSAGES).distinct())

@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from feedlake.llm.passages import GAP_COST, chain_matches, edits, shared_passages
+from feedlake.llm.passages import GAP_COST, chain_matches, edits, shared_passages, widest
 
 
 def test_edits_by_recursion():
@@ -83,5 +83,25 @@ def test_exact_passages_of_every_short_length(spark):
     assert {tuple(r)[:6] for r in got.collect()} == want
 
 
+def test_copies_whose_parts_occur_earlier(spark):
+    rng = random.Random(5)
+    passage, exact = words(rng, 80), words(rng, 50)
+    texts = {3: passage[:40], 4: passage[40:], 10: passage, 20: passage,
+             5: exact[:49], 6: exact[1:], 11: exact, 21: exact}
+    rows = [(i, " ".join(words(rng, 60) + part + words(rng, 60))) for i, part in texts.items()]
+    got = shared_passages(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in got} == {(20, 60, 140, 10, 60, 140, 1.0), (21, 60, 110, 11, 60, 110, 1.0)}
+
+
+def test_widest_keeps_every_run():
+    rng = random.Random(7)
+    for _ in range(200):
+        spans = [(a, a + rng.randrange(5, 20)) for a in rng.choices(range(60), k=15)]
+        kept = widest([{"start": a, "end": b, "similarity": 1.0, "first_start": 0, "first_end": b - a} for a, b in spans], 5)
+        runs = {x for a, b in spans for x in range(a, b - 4)}
+        assert runs == {x for p in kept for x in range(p["start"], p["end"] - 4)}
+        assert len(kept) <= len(set(spans))
+
+
 def test_no_documents(spark):
     assert shared_passages(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
