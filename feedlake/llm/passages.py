@@ -1,6 +1,6 @@
 """Passages that documents share, word by word or with small changes.
 
-Runs of five words are the seeds.  Of every ten successive ones the smallest
+Runs of five words are the seeds.  Of every five successive ones the smallest
 hash is kept, so two texts with a common stretch keep the same seeds there.
 Documents are compared where they have a key in common: a seed, two seeds near
 each other, or all words of a passage of the least length.  Each key is matched
@@ -26,8 +26,8 @@ from feedlake.config import ensure_rdd_checkpoint_dir
 from feedlake.llm.texts import saved
 
 SEED_WORDS = 5
-WINDOW = 10
-GAP_COST = 0.5
+WINDOW = 5
+GAP_COST = 0.05
 EDIT_COST = 3
 MOST_LOSS = 12
 BASE = 0x9E3779B97F4A7C15

@@ -93,6 +93,22 @@ def test_copies_whose_parts_occur_earlier(spark):
     assert {tuple(r) for r in got} == {(20, 60, 140, 10, 60, 140, 1.0), (21, 60, 110, 11, 60, 110, 1.0)}
 
 
+def test_passages_with_replaced_words(spark):
+    rng = random.Random(6)
+    rows, shares = [], {0.8: 0.9, 0.85: 0.97, 0.9: 1, 0.95: 1}
+    for i in range(800):
+        passage = words(rng, 80)
+        changed = passage.copy()
+        for at in rng.sample(range(1, 79), round(80 * (1 - list(shares)[i % 4]))):
+            changed[at] = "changed" + changed[at]
+        rows += [(2 * i + k, " ".join(words(rng, 30) + part + words(rng, 30))) for k, part in enumerate((passage, changed))]
+    got = shared_passages(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["first_doc_id"] == r["doc_id"] - 1 and r["similarity"] >= 0.8 for r in got)
+    found = {r["doc_id"] // 2 for r in got}
+    for kind, (similarity, share) in enumerate(shares.items()):
+        assert len([i for i in found if i % 4 == kind]) >= 200 * share, similarity
+
+
 def test_widest_keeps_every_run():
     rng = random.Random(7)
     for _ in range(200):
