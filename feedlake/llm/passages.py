@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -31,6 +32,7 @@ GAP_COST = 0.05
 EDIT_COST = 3
 MOST_LOSS = 12
 BASE = 0x9E3779B97F4A7C15
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _KEYS = "key long, doc_id long, text_hash long, word int, span int"
 _CHAINS = ("doc_id long, text_hash long, begin int, end int, "
@@ -366,6 +368,17 @@ def _widest_batches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterat
                           p["similarity"]) for row in batch.to_pylist() for p in widest(row["found"], min_words)], schema)
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Frees the disk of each step's shuffles once its result is stored."""
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def shared_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
                     min_similarity: float = 0.8) -> DataFrame:
     """Passages of ``min_words`` words and more that an earlier document has as well.
@@ -379,33 +392,34 @@ def shared_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
     rows count once, and null or short texts share nothing.
     """
     ensure_rdd_checkpoint_dir(spark)
-    texts = docs.filter(docs["doc_id"].isNotNull() & docs["text"].isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
-        F.col("text").cast("binary").alias("text"))
-    seeds = saved(texts.select("doc_id", "text").mapInArrow(_seed_batches, "seed long, doc_id long"), "seeds")
-    shared = (seeds.groupBy("seed").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
-                                        F.count("*").alias("texts"))
-                   .filter("first_id < last_id").selectExpr("seed", "texts > 2 AS common")
-                   .checkpoint())  # else the join keeps the grouping's partitions and cannot split a hot seed
-    known = seeds.join(shared, "seed").groupBy("doc_id").agg(
-        F.collect_list("seed").alias("shared"), F.expr("collect_list(IF(common, seed, NULL))").alias("common"))
-    keys = saved(texts.join(known, "doc_id").mapInArrow(partial(_key_batches, min_words=min_words), _KEYS), "keys")
-    first = (keys.groupBy("key").agg(F.min(F.struct("doc_id", "text_hash", "word", "span")).alias("first"),
-                                     F.max("doc_id").alias("last_id"))
-                 .filter("first.doc_id < last_id").select("key", "first").checkpoint())
-    chains = (keys.join(first, "key").filter("doc_id > first.doc_id")
-              .groupBy("doc_id", "text_hash", F.col("first.doc_id").alias("other_id"),
-                       F.col("first.text_hash").alias("other_hash"))
-              .agg(F.collect_set(F.struct("word", "span", F.col("first.word").alias("other_word"),
-                                          F.col("first.span").alias("other_span"))).alias("matches"),
-                   F.expr("max(word + span) - min(word)").alias("reach"))
-              .filter(F.col("reach") >= SEED_WORDS).drop("reach")
-              .mapInArrow(partial(_chain_batches, min_words=min_words), _CHAINS).checkpoint())
-    place, other = ["doc_id", "text_hash", "begin", "end"], ["other_id", "other_hash", "other_begin", "other_end"]
-    wanted = (chains.select(place).unionByName(chains.select(*(F.col(o).alias(p) for o, p in zip(other, place))))
-                    .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("begin", "end")).alias("ranges")))
-    pieces = saved(texts.dropDuplicates(["doc_id", "text_hash"]).join(wanted, ["doc_id", "text_hash"])
-                        .mapInArrow(_piece_batches, _PIECES), "passages")
+    with _shuffles_freed(spark):
+        texts = docs.filter(docs["doc_id"].isNotNull() & docs["text"].isNotNull()).select(
+            F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
+            F.col("text").cast("binary").alias("text"))
+        seeds = saved(texts.select("doc_id", "text").mapInArrow(_seed_batches, "seed long, doc_id long"), "seeds")
+        shared = (seeds.groupBy("seed").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
+                                            F.count("*").alias("texts"))
+                       .filter("first_id < last_id").selectExpr("seed", "texts > 2 AS common")
+                       .checkpoint())  # else the join keeps the grouping's partitions and cannot split a hot seed
+        known = seeds.join(shared, "seed").groupBy("doc_id").agg(
+            F.collect_list("seed").alias("shared"), F.expr("collect_list(IF(common, seed, NULL))").alias("common"))
+        keys = saved(texts.join(known, "doc_id").mapInArrow(partial(_key_batches, min_words=min_words), _KEYS), "keys")
+        first = (keys.groupBy("key").agg(F.min(F.struct("doc_id", "text_hash", "word", "span")).alias("first"),
+                                         F.max("doc_id").alias("last_id"))
+                     .filter("first.doc_id < last_id").select("key", "first").checkpoint())
+        chains = (keys.join(first, "key").filter("doc_id > first.doc_id")
+                  .groupBy("doc_id", "text_hash", F.col("first.doc_id").alias("other_id"),
+                           F.col("first.text_hash").alias("other_hash"))
+                  .agg(F.collect_set(F.struct("word", "span", F.col("first.word").alias("other_word"),
+                                              F.col("first.span").alias("other_span"))).alias("matches"),
+                       F.expr("max(word + span) - min(word)").alias("reach"))
+                  .filter(F.col("reach") >= SEED_WORDS).drop("reach")
+                  .mapInArrow(partial(_chain_batches, min_words=min_words), _CHAINS).checkpoint())
+        place, other = ["doc_id", "text_hash", "begin", "end"], ["other_id", "other_hash", "other_begin", "other_end"]
+        wanted = (chains.select(place).unionByName(chains.select(*(F.col(o).alias(p) for o, p in zip(other, place))))
+                        .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("begin", "end")).alias("ranges")))
+        pieces = saved(texts.dropDuplicates(["doc_id", "text_hash"]).join(wanted, ["doc_id", "text_hash"])
+                            .mapInArrow(_piece_batches, _PIECES), "passages")
     others = pieces.select(*(F.col(p).alias(o) for o, p in zip(other, place)), F.col("text").alias("other_text"))
     aligned = chains.join(pieces, place).join(others, other).mapInArrow(
         partial(_align_batches, min_words=min_words, min_similarity=min_similarity), _ALIGNED)
