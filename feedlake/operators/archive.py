@@ -12,18 +12,30 @@ from feedlake.functions.posts import parse_posts
 from feedlake.schemas import POST_COLUMNS, WIRE_COLUMNS
 
 
-def load_containers(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decoded_containers(objects: DataFrame) -> DataFrame:
+    """``name`` and decoded contents ``c`` of every Avro container in the archive."""
+    return (objects.where(is_avro_container(F.col("data")))
+                   .select("name", avro_records(F.col("data")).alias("c")))
+
+
+def load_containers(objects: DataFrame, containers: DataFrame | None = None
+                    ) -> tuple[DataFrame, DataFrame]:
     """(records, rejects) of every Avro container in the archive.
 
     Each record of each container is one row tagged with the object name;
     times stay epoch seconds.  A container that cannot be read in full
-    contributes no rows and is listed in rejects with the reason.
+    contributes no rows and is listed in rejects with the reason.  A field whose
+    value has the wrong type is null; rejects then name the object and the field.
+    ``containers`` may pass `decoded_containers` of the objects when the caller holds it.
     """
-    containers = (objects.where(is_avro_container(F.col("data")))
-                         .select("name", avro_records(F.col("data")).alias("c")))
-    rejects = (containers.where(F.col("c.error").isNotNull())
-                         .select("name", F.col("c.error").alias("reason")))
-    records = (containers.where(F.col("c.error").isNull())
+    if containers is None:
+        containers = decoded_containers(objects)
+    unreadable = F.col("c.error").isNotNull()
+    wrong = F.filter(F.array_distinct("c.records.bad_field"), lambda f: f.isNotNull())
+    rejects = (containers.select("name", F.when(unreadable, F.array("c.error")).otherwise(
+                             F.transform(wrong, lambda f: F.concat(F.lit("wrong type: "), f))).alias("reasons"))
+                         .select("name", F.explode("reasons").alias("reason")))
+    records = (containers.where(~unreadable)
                          .select("name", F.explode("c.records").alias("r"))
                          .select("name", *[F.col(f"r.{c}").alias(c) for c in WIRE_COLUMNS]))
     return records, rejects

@@ -107,35 +107,36 @@ def decode_feed_events(events: DataFrame, topic_suffix: str = DATA_TOPIC) -> Dat
                   .select("event_id", "event_time", "data", "d.payload", "d.ok"))
 
 
+def dated_objects(decoded: DataFrame, prefix: str = "events-by-date") -> DataFrame:
+    """``object_name`` and ``object`` of events that can be stored, ``reject`` of the others.
+
+    ``decoded`` comes from `decode_feed_events`.  Objects are named
+    ``prefix/yyyy-MM-dd/EVENT_ID`` by the event's UTC date.
+    """
+    name = F.concat_ws("/", F.lit(prefix), F.date_format("event_time", "yyyy-MM-dd"),
+                       F.col("event_id"))
+    fits = F.col("ok") & storable(name)
+    reason = (F.when(F.col("data").isNull(), "null data").when(~F.col("ok"), "not standard base64")
+               .otherwise("name cannot be stored"))
+    return decoded.select(
+        F.when(fits, name).alias("object_name"),
+        F.when(fits, F.struct("event_time", "payload", "event_id")).alias("object"),
+        F.when(~fits, F.struct("event_id", "event_time", "data", reason.alias("reason"))).alias("reject"))
+
+
 def archive_by_date(events: DataFrame, prefix: str = "events-by-date",
-                    topic_suffix: str = DATA_TOPIC, decoded: DataFrame | None = None
-                    ) -> tuple[DataFrame, DataFrame]:
+                    topic_suffix: str = DATA_TOPIC) -> tuple[DataFrame, DataFrame]:
     """(objects, rejects) for push events of the data topic.
 
-    Objects are named ``prefix/yyyy-MM-dd/EVENT_ID`` by the event's UTC date.
     Redeliveries share a name and leave one object; should copies decode
-    differently, the latest event_time wins, then the greatest bytes.  The
-    winner is chosen inside the aggregation (undecodable copies count as
-    null), so decoding runs once per event.  ``decoded`` may be passed when
-    the caller already holds ``decode_feed_events(events)``.
+    differently, the latest event_time wins, then the greatest bytes.
     """
-    decoded = decoded if decoded is not None else decode_feed_events(events, topic_suffix)
-    name = F.concat_ws("/", F.lit(prefix), F.date_format("event_time", "yyyy-MM-dd"),
-                       F.col("event_id"))
-    rejects = (decoded.where(~F.col("ok") | ~storable(name))
-                      .select("event_id", "event_time", "data",
-                              F.when(F.col("data").isNull(), "null data")
-                               .when(~F.col("ok"), "not standard base64")
-                               .otherwise("name cannot be stored").alias("reason")))
-    candidate = F.when(F.col("ok") & storable(name), F.struct("event_time", "payload", "event_id"))
-    objects = (decoded.groupBy(name.alias("object_name"))
-                      .agg(F.max(candidate).alias("w"))
-                      .where(F.col("w").isNotNull())
-                      .select("object_name", F.col("w.event_id").alias("event_id"),
-                              F.col("w.event_time").alias("event_time"),
-                              F.col("w.payload").alias("data"),
-                              F.lit(ARCHIVE_CONTENT_TYPE).alias("content_type")))
-    return objects, rejects
+    found = dated_objects(decode_feed_events(events, topic_suffix), prefix)
+    objects = (found.where(F.col("object_name").isNotNull())
+                    .groupBy("object_name").agg(F.max("object").alias("w"))
+                    .select("object_name", "w.event_id", "w.event_time", F.col("w.payload").alias("data"),
+                            F.lit(ARCHIVE_CONTENT_TYPE).alias("content_type")))
+    return objects, found.where(F.col("reject").isNotNull()).select("reject.*")
 
 
 def archive_by_key(messages: DataFrame, prefix: str = "posts-by-key"

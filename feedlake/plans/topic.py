@@ -261,11 +261,19 @@ def archive_push_events_by_date(spark: SparkSession, root: str) -> DataFrame:
 # --- object archive -----------------------------------------------------------------
 
 def load_avro_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Every record of every Avro container in the archive; unreadable
-    containers go to rejects with their name and reason."""
-    records, rejects = arc.load_containers(_objects(spark, root))
-    _with_rejects(spark, "avro_archive", rejects)
-    return records
+    """Every record of every Avro container in the archive, as written below a run folder;
+    containers that cannot be read in full, and fields of the wrong type, go to rejects
+    with the object's name and the reason.  Each container is decoded once."""
+    out = run_folder(spark, "avro_archive")
+    objects = _objects(spark, root)
+    containers = arc.decoded_containers(objects).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records, rejects = arc.load_containers(objects, containers)
+        records.write.parquet(f"{out}/records")
+        rejects.write.parquet(f"{out}/rejects")
+    finally:
+        containers.unpersist()
+    return spark.read.parquet(f"{out}/records")
 
 
 def restore_archived_posts(spark: SparkSession, root: str) -> DataFrame:

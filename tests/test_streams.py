@@ -332,3 +332,28 @@ def test_many_published_posts_have_ids_of_their_own(spark, scratch):
     from feedlake.plans.posts import publish_generated_posts
     published = publish_generated_posts(spark, f"{scratch}/feed", 10_100)
     assert published.select("message_id").distinct().count() == 10_100
+
+
+def test_short_windows_have_folders_of_their_own(spark, scratch):
+    topic = f"{scratch}/topic"
+    for number, rows in enumerate([[("a", at(0, 0, 1), b"one"), ("b", at(0, 0, 11), b"two")],
+                                   [("c", at(0, 0, 12), b"late"), ("d", at(0, 0, 25), b"three")]]):
+        add_file(topic, f"{number}.parquet", rows)
+        jobs.windowed_archive(spark, topic, None, f"{scratch}/ck", f"{scratch}/out", seconds=10, shards=1)
+    files = {}
+    for folder, _, names in os.walk(f"{scratch}/out/files"):
+        for name in names:
+            with open(os.path.join(folder, name)) as fh:
+                files[os.path.basename(folder), name] = [line.split(",")[0] for line in fh]
+    assert files == {("2024-01-01T000000", "output-00:00-00:00-0"): ["one"],
+                     ("2024-01-01T000010", "output-00:00-00:00-0"): ["late", "two"],
+                     ("2024-01-01T000020", "output-00:00-00:00-0"): ["three"]}
+
+
+def test_window_close_job_returns_the_closed_windows(spark, scratch):
+    from feedlake.plans import streams as plans
+    add_file(f"{scratch}/topic_messages.parquet", "1.parquet",
+             [("1", at(0, 0, 1), b"a"), ("2", at(0, 0, 2), b"\xff"), ("3", at(0, 5, 0), b"open")])
+    rows = plans.window_close_stream(spark, scratch, shards=1).collect()
+    assert [(f"{r['window_start']:%H:%M}", r["n"], [m["body"] for m in r["messages"]]) for r in rows] == [
+        ("00:00", 1, ["a"])]
