@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.config import ensure_rdd_checkpoint_dir
-from feedlake.llm.texts import saved
+from feedlake.llm.texts import saved, shuffles_freed
 
 SEED_WORDS = 5
 WINDOW = 5
@@ -32,7 +31,6 @@ GAP_COST = 0.05
 EDIT_COST = 3
 MOST_LOSS = 12
 BASE = 0x9E3779B97F4A7C15
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _KEYS = "key long, doc_id long, text_hash long, word int, span int"
 _CHAINS = ("doc_id long, text_hash long, begin int, end int, "
@@ -368,17 +366,6 @@ def _widest_batches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterat
                           p["similarity"]) for row in batch.to_pylist() for p in widest(row["found"], min_words)], schema)
 
 
-@contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Frees the disk of each step's shuffles once its result is stored."""
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
-
-
 def shared_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
                     min_similarity: float = 0.8) -> DataFrame:
     """Passages of ``min_words`` words and more that an earlier document has as well.
@@ -392,7 +379,7 @@ def shared_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
     rows count once, and null or short texts share nothing.
     """
     ensure_rdd_checkpoint_dir(spark)
-    with _shuffles_freed(spark):
+    with shuffles_freed(spark):
         texts = docs.filter(docs["doc_id"].isNotNull() & docs["text"].isNotNull()).select(
             F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
             F.col("text").cast("binary").alias("text"))

@@ -2,10 +2,11 @@
 
 The model is an interpolated character n-gram model with modified Kneser-Ney
 smoothing.  Its counts are tables: one join with the totals of each context
-gives the discounted shares and the back-off weights.  To score documents, the
-model is dealt out in shards of bounded size, by the character before the one
-that is predicted.  Each shard scores its part of every text, and the parts add
-up to the document's cross-entropy.
+gives the discounted shares and the back-off weights.  To score documents, their
+texts are stored in blocks.  The distinct n-grams of all blocks are joined with
+the model, order by order; each block gets back the values of its own n-grams,
+and they add up to its documents' cross-entropy.  No task holds more than one
+block's n-grams and a piece of text, however large the model or a text is.
 
 A document is rejected if its entropy lies outside what trusted documents of
 its language show that the model has not seen.
@@ -13,8 +14,7 @@ its language show that the model has not seen.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,51 +23,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.config import ensure_rdd_checkpoint_dir
-from feedlake.llm.texts import id_and_text, small_batches
+from feedlake.llm.texts import id_and_text, saved, shuffles_freed
 
 ORDER = 5
-SHARD_ENTRIES = 2_000_000
+#: Characters of text that a task looks at together, and such pieces in a block.
+PIECE_CHARS, BLOCK_PIECES = 1 << 20, 64
 #: Characters by which a short text's entropy is drawn to the usual one of its language.
 PRIOR_CHARS = 200
 PAD = "\0"
 #: Odd, so that different n-grams of code points get different sums in all but freak cases.
 BASE = 0x9E3779B97F4A7C15
 
-
-def _code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts in a row, each after a padding; places of their characters; whose they are."""
-    pad = PAD * (ORDER - 1)
-    points = np.frombuffer("".join(pad + t for t in texts).encode("utf-32-le"), "<u4").astype(np.uint64)
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    owner = np.repeat(np.arange(len(texts)), lengths)
+_SCORES = "doc_id long, lang string, text_hash long, bits double, chars long"
+
+
+def _pieces(texts: Iterable[bytes]) -> Iterator[tuple[list[int], list[str]]]:
+    """Texts in groups of about ``PIECE_CHARS`` characters: numbers of the texts, and their
+    parts, each with the ``ORDER`` - 1 characters before it (padding at the start)."""
+    owners, parts, held = [], [], 0
+    for number, text in enumerate(texts):
+        padded = PAD * (ORDER - 1) + text.decode("utf-8", "replace")
+        for at in range(0, max(1, len(padded) - ORDER + 1), PIECE_CHARS):
+            part = padded[at:at + PIECE_CHARS + ORDER - 1]
+            if held and held + len(part) > PIECE_CHARS:
+                yield owners, parts
+                owners, parts, held = [], [], 0
+            owners.append(number)
+            parts.append(part)
+            held += len(part)
+    if owners:
+        yield owners, parts
+
+
+def _code_points(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All parts in a row; places of the characters that they add; whose they are."""
+    points = np.frombuffer("".join(parts).encode("utf-32-le"), "<u4").astype(np.uint64)
+    lengths = np.fromiter(map(len, parts), np.int64, len(parts)) - (ORDER - 1)
+    owner = np.repeat(np.arange(len(parts)), lengths)
     return points, np.arange(len(owner)) + (owner + 1) * (ORDER - 1), owner
 
 
-def _codes(points: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
-    """One number for the ``n`` characters that end at each place."""
+def _codes(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One number for the ``ORDER`` characters that end at each place."""
     out = np.zeros(len(ends), np.uint64)
-    for back in range(n):
+    for back in range(ORDER):
         out += points[ends - back] * np.uint64(pow(BASE, back, 1 << 64))
     return out
 
 
-def _distinct(points: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each place the number of its n-gram, and for each n-gram a place where it ends."""
-    number, grams = pd.factorize(_codes(points, ends, ORDER))
+def _distinct(points: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each place the number of its n-gram; for each n-gram its code and a place where it ends."""
+    number, grams = pd.factorize(_codes(points, ends))
     place = np.empty(len(grams), np.int64)
     place[number] = ends
-    return number, place
+    return number, grams, place
+
+
+def _texts_at(points: np.ndarray, place: np.ndarray) -> pa.Array:
+    """The n-grams that end at these places."""
+    grams = np.stack([points[place - back] for back in range(ORDER - 1, -1, -1)], axis=1)
+    text = grams.astype("<u4").tobytes().decode("utf-32-le")
+    return pa.array((text[i:i + ORDER] for i in range(0, len(text), ORDER)), pa.string())
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, max_bytes=4 << 20):
-        points, ends, _ = _code_points([t.as_py().decode() for t in batch.column("text")])
-        number, place = _distinct(points, ends)
-        grams = np.stack([points[place - back] for back in range(ORDER - 1, -1, -1)], axis=1)
-        text = grams.astype("<u4").tobytes().decode("utf-32-le")
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(text[i:i + ORDER] for i in range(0, len(text), ORDER)),
-             pa.array(np.bincount(number, minlength=len(place)), pa.int64())], ["gram", "n"])
+    for batch in batches:
+        for _, parts in _pieces(t.as_py() for t in batch.column("text")):
+            points, ends, _ = _code_points(parts)
+            number, _, place = _distinct(points, ends)
+            yield pa.RecordBatch.from_arrays(
+                [_texts_at(points, place), pa.array(np.bincount(number, minlength=len(place)), pa.int64())],
+                ["gram", "n"])
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
@@ -86,12 +112,11 @@ def _discounts(counts: DataFrame) -> tuple[float, float, float]:
 
 
 def kneser_ney(counts: DataFrame) -> DataFrame:
-    """The model as ``length``, ``gram``, ``value``, ``before`` from a table of n-grams.
+    """The model as ``length``, ``gram``, ``value`` from a table of n-grams.
 
     A gram as long as ``length`` has its discounted share after its context; one
-    that is shorter by a character is a context with its back-off weight.
-    ``before`` is the character before the predicted one.  Below the highest
-    order, an n-gram counts for the distinct characters before it.
+    that is shorter by a character is a context with its back-off weight.  Below the
+    highest order, an n-gram counts for the distinct characters before it.
     """
     parts = []
     for length in range(ORDER, 0, -1):
@@ -101,9 +126,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         contexts = split.groupBy("context").agg(F.sum("n").alias("total"), F.sum(discount).alias("freed"))
         shares = split.join(contexts, "context").select("gram", ((F.col("n") - discount) / F.col("total")).alias("value"))
         weights = contexts.select(F.col("context").alias("gram"), (F.col("freed") / F.col("total")).alias("value"))
-        before = F.substring("gram", length - 1, 1) if length > 1 else F.lit(None).cast("string")
-        parts += [t.select(F.lit(length).alias("length"), "gram", "value", before.alias("before"))
-                  for t in (shares, weights)]
+        parts += [t.select(F.lit(length).alias("length"), "gram", "value") for t in (shares, weights)]
         counts = counts.groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count(F.lit(1)).alias("n"))
     out = parts[0]
     for part in parts[1:]:
@@ -111,84 +134,115 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     return out
 
 
-def _encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Model rows as packed codes and values, by (length, characters in the gram)."""
+def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces of text with their documents as compressed Arrow batches, by block."""
+    number = 0
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
     for batch in batches:
-        rows, out = batch.to_pandas(), []
-        for (length, size), own in rows.groupby([rows["length"], rows["gram"].str.len()]):
-            points = np.frombuffer("".join(own["gram"]).encode("utf-32-le"), "<u4").astype(np.uint64)
-            codes = (_codes(points, np.arange(size - 1, len(points), size), size) if size
-                     else np.zeros(len(own), np.uint64))
-            out.append((length, size, codes.tobytes(), own["value"].to_numpy(np.float32).tobytes()))
-        columns = list(zip(*out)) if out else [()] * 4
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
-            ["length", "size", "codes", "shares"])
-
-
-def _lookup_tables(rows: DataFrame) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
-    """Sorted codes and their values of a shard, twelve bytes an entry."""
-    parts: dict[tuple[int, int], list] = {}
-    packed = rows.select("length", "gram", "value").mapInArrow(
-        _encode_batches, "length int, size int, codes binary, shares binary")
-    for r in packed.collect():
-        parts.setdefault((r["length"], r["size"]), []).append(
-            (np.frombuffer(r["codes"], np.uint64), np.frombuffer(r["shares"], np.float32)))
-    tables = {}
-    for key, found in parts.items():
-        codes, values = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort(codes)
-        tables[key] = codes[order], values[order]
-    return tables
-
-
-def _find(table: tuple[np.ndarray, np.ndarray] | None, codes: np.ndarray, missing: float) -> np.ndarray:
-    if table is None:
-        return np.full(len(codes), missing)
-    at = np.minimum(np.searchsorted(table[0], codes), len(table[0]) - 1)
-    return np.where(table[0][at] == codes, table[1][at], missing)
-
-
-def _probabilities(points: np.ndarray, ends: np.ndarray, tables: dict) -> np.ndarray:
-    """Probability of the character at each place after those before it."""
-    known = len(tables[1, 1][0]) if (1, 1) in tables else 0
-    out = np.full(len(ends), 1 / (known + 1))
-    for length in range(1, ORDER + 1):
-        weight = _find(tables.get((length, length - 1)), _codes(points, ends - 1, length - 1), 1.0)
-        out = _find(tables.get((length, length)), _codes(points, ends, length), 0.0) + weight * out
-    return out
-
-
-def _score_batches(batches: Iterator[pa.RecordBatch], model, shard: int, shards: int
-                   ) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, max_bytes=4 << 20):
-        texts = [t.as_py().decode() for t in batch.column("text")]
-        points, ends, owner = _code_points(texts)
-        if shards > 1:
-            own = points[ends - 1] % np.uint64(shards) == shard
-            ends, owner = ends[own], owner[own]
-        number, place = _distinct(points, ends)
-        bits = -np.log2(_probabilities(points, place, model.value))[number]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("lang"), batch.column("text_hash"),
-             pa.array(np.bincount(owner, bits, len(texts)), pa.float64()),
-             pa.array(np.bincount(owner, minlength=len(texts)), pa.int64())],
-            ["doc_id", "lang", "text_hash", "bits", "chars"])
+        for owners, parts in _pieces(t.as_py() for t in batch.column("text")):
+            own = batch.select(["doc_id", "lang", "text_hash"]).take(pa.array(owners, pa.int64()))
+            own = pa.RecordBatch.from_arrays([*own.columns, pa.array(parts, pa.string())],
+                                             ["doc_id", "lang", "text_hash", "text"])
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, own.schema, options=options) as writer:
+                writer.write_batch(own)
+            block = (batch.column("partition")[0].as_py() << 32) + number // BLOCK_PIECES
+            number += 1
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()),
+                                              pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                             ["block", "packed"])
+
+
+def _unpacked(packed: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+
+
+def _gram_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of each block, each once in a row of its pieces."""
+    current, seen = None, np.empty(0, np.uint64)
+    for batch in batches:
+        for block, packed in zip(batch.column("block").to_pylist(), batch.column("packed")):
+            if block != current:
+                current, seen = block, np.empty(0, np.uint64)
+            points, ends, _ = _code_points(_unpacked(packed).column("text").to_pylist())
+            _, codes, place = _distinct(points, ends)
+            new = ~np.isin(codes, seen)
+            seen = np.concatenate([seen, codes[new]])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(new.sum(), block), pa.int64()), _texts_at(points, place[new]),
+                 pa.array(codes[new].view(np.int64), pa.int64())], ["block", "gram", "code"])
+
+
+def gram_probabilities(grams: DataFrame, model: DataFrame) -> DataFrame:
+    """``gram``, ``probability`` of its last character after the others, for each distinct ``gram``.
+
+    Order by order, from single characters up: the n-gram's own share, and its
+    context's back-off weight times the probability without the first character.
+    """
+    wanted = [grams.select("gram").distinct()]
+    for _ in range(ORDER - 1):
+        wanted.append(wanted[-1].select(F.expr("substring(gram, 2)").alias("gram")).distinct())
+    known = model.filter("length = 1 AND gram <> ''").count()
+    found = None
+    for length, table in enumerate(reversed(wanted), start=1):
+        own = model.filter((F.col("length") == length) & (F.char_length("gram") == length))
+        contexts = model.filter((F.col("length") == length) & (F.char_length("gram") == length - 1))
+        found_here = (table.withColumn("context", F.expr(f"left(gram, {length - 1})"))
+                      .join(own.select("gram", F.col("value").alias("share")), "gram", "left")
+                      .join(contexts.select(F.col("gram").alias("context"), F.col("value").alias("weight")),
+                            "context", "left"))
+        if found is None:
+            rest = F.lit(1 / (known + 1))
+        else:
+            found_here = found_here.withColumn("rest", F.expr("substring(gram, 2)")).join(
+                found.select(F.col("gram").alias("rest"), F.col("probability").alias("lower")), "rest")
+            rest = F.col("lower")
+        found = found_here.select("gram", (F.coalesce("share", F.lit(0.0))
+                                           + F.coalesce("weight", F.lit(1.0)) * rest).alias("probability"))
+    return found
+
+
+def _score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up each text's bits; a block's n-grams come before its texts."""
+    current, codes, bits, table = None, [], [], None
+    for batch in batches:
+        blocks, is_text = batch.column("block").to_numpy(), ~np.asarray(batch.column("packed").is_null())
+        starts = np.flatnonzero(np.r_[True, (blocks[1:] != blocks[:-1]) | (is_text[1:] != is_text[:-1])])
+        for start, end in zip(starts, np.r_[starts[1:], len(blocks)]):
+            if blocks[start] != current:
+                current, codes, bits, table = blocks[start], [], [], None
+            run = batch.slice(start, end - start)
+            if not is_text[start]:
+                codes.append(run.column("code").to_numpy().view(np.uint64))
+                bits.append(run.column("bits").to_numpy())
+                continue
+            if table is None and codes:
+                all_codes, all_bits = np.concatenate(codes), np.concatenate(bits)
+                order = np.argsort(all_codes)
+                table, codes, bits = (all_codes[order], all_bits[order]), [], []
+            for packed in run.column("packed"):
+                own = _unpacked(packed)
+                points, ends, owner = _code_points(own.column("text").to_pylist())
+                # Only texts without characters come without n-grams.
+                worth = table[1][np.searchsorted(table[0], _codes(points, ends))] if table else np.zeros(0)
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns[:3], pa.array(np.bincount(owner, worth, own.num_rows), pa.float64()),
+                     pa.array(np.bincount(owner, minlength=own.num_rows), pa.int64())],
+                    ["doc_id", "lang", "text_hash", "bits", "chars"])
 
 
 def entropy(spark: SparkSession, docs: DataFrame, model: DataFrame) -> DataFrame:
     """``doc_id``, ``lang``, ``text_hash``, ``bits``, ``chars`` of every distinct document."""
-    shards = -(-model.count() // SHARD_ENTRIES) or 1
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
-                        F.xxhash64("text").alias("text_hash"),
+                        F.xxhash64("text").alias("text_hash"), F.spark_partition_id().alias("partition"),
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    schema = "doc_id long, lang string, text_hash long, bits double, chars long"
-    parts = spark.createDataFrame([], schema)
-    for shard in range(shards):
-        rows = model.filter(F.col("before").isNull() | (F.ascii("before") % shards == shard))
-        tables = spark.sparkContext.broadcast(_lookup_tables(rows))
-        parts = parts.unionByName(texts.mapInArrow(
-            partial(_score_batches, model=tables, shard=shard, shards=shards), schema))
+    blocks = saved(texts.mapInArrow(_pack_batches, "block long, packed binary"), "text-blocks")
+    grams = saved(blocks.mapInArrow(_gram_batches, "block long, gram string, code long"), "block-ngrams")
+    worth = gram_probabilities(grams, model).select("gram", (-F.log2("probability")).alias("bits")).checkpoint()
+    valued = grams.join(worth, "gram").select("block", "code", "bits", F.lit(None).cast("binary").alias("packed"))
+    both = valued.unionByName(blocks, allowMissingColumns=True)
+    parts = (both.repartition("block").sortWithinPartitions("block", F.col("packed").isNotNull())
+                 .mapInArrow(_score_batches, _SCORES))
     return parts.groupBy("doc_id", "lang", "text_hash").agg(F.sum("bits").alias("bits"), F.sum("chars").alias("chars"))
 
 
@@ -203,6 +257,11 @@ def judge_by_entropy(spark: SparkSession, docs: DataFrame, trusted: DataFrame,
     and empty texts are as good as the median; rows without language form a group.
     """
     ensure_rdd_checkpoint_dir(spark)
+    with shuffles_freed(spark):
+        return _judged(spark, docs.select("doc_id", "lang", "text"), trusted, quantile)
+
+
+def _judged(spark: SparkSession, docs: DataFrame, trusted: DataFrame, quantile: float) -> DataFrame:
     trusted = trusted.select(F.col("doc_id").cast("long").alias("good_id")).distinct()
     trains = F.pmod(F.xxhash64("good_id"), F.lit(2)) == 0
     # The hash table holds ids alone, so texts are dealt out by id but never sorted.
@@ -233,7 +292,8 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``docs`` without those that `judge_by_entropy` rejects."""
-    rejected = judge_by_entropy(spark, docs, trusted).filter("NOT kept").select(
-        F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash"))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("bad_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("bad_hash")), "left_anti")
+    rejected = judge_by_entropy(spark, docs, trusted).filter("NOT kept").select("doc_id", "text_hash")
+    whole = docs.select(F.struct("*").alias("document"))
+    return (whole.join(rejected, F.col("document.doc_id").eqNullSafe(F.col("doc_id"))
+                       & (F.xxhash64("document.text") == F.col("text_hash")), "left_anti")
+                 .select("document.*"))
