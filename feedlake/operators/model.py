@@ -35,9 +35,10 @@ FROM __THIS__
 """
 
 
-def purchase_pipeline(max_iter: int = 100, tol: float = 1e-6) -> Pipeline:
+def purchase_pipeline(max_iter: int = 100, tol: float = 1e-6, weight: str | None = None) -> Pipeline:
     """The unfitted pipeline: category preparation, indexing, one-hot encoding, assembly and
-    the logistic regression."""
+    the logistic regression.  ``weight`` names a column that says how many rows a row stands for."""
+    weighted = {"weightCol": weight} if weight else {}
     cats = [f"{c}_cat" for c in CATEGORICAL]
     idx = [f"{c}_idx" for c in CATEGORICAL]
     vec = [f"{c}_vec" for c in CATEGORICAL]
@@ -49,7 +50,7 @@ def purchase_pipeline(max_iter: int = 100, tol: float = 1e-6) -> Pipeline:
         VectorAssembler(inputCols=vec + ["pageviews_num"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0,
                            elasticNetParam=0.0, fitIntercept=True, standardization=True,
-                           maxIter=max_iter, tol=tol, family="binomial"),
+                           maxIter=max_iter, tol=tol, family="binomial", **weighted),
     ])
 
 
@@ -133,6 +134,22 @@ def evaluate(scored: DataFrame, eps: float = 1e-15) -> DataFrame:
         "log_loss double, roc_auc double")
 
 
+def weighted_measures(scored: DataFrame, eps: float = 1e-15) -> tuple[float | None, float | None]:
+    """(log loss, area under the ROC curve) of rows that stand for ``weight`` rows each; the
+    area is None when one class is missing, and both are without rows."""
+    y, p = F.col("label"), F.least(F.greatest(F.col("probability"), F.lit(eps)), F.lit(1 - eps))
+    row = scored.agg(F.sum(-F.col("weight") * F.log(F.when(y == 1, p).otherwise(1 - p))).alias("loss"),
+                     F.sum("weight").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).first()
+    if not row["n"]:
+        return None, None
+    auc = None
+    if row["low"] != row["high"]:
+        auc = BinaryClassificationEvaluator(
+            rawPredictionCol="probability", labelCol="label", weightCol="weight", metricName="areaUnderROC",
+            numBins=0).evaluate(scored.select("probability", "weight", y.cast("double").alias("label")))
+    return row["loss"] / row["n"], auc
+
+
 def coefficients(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Intercept and one weight per encoded feature value.
 

@@ -166,6 +166,29 @@ def archive_by_key(messages: DataFrame, prefix: str = "posts-by-key"
     return objects, rejects
 
 
+def object_versions(messages: DataFrame, prefix: str = "posts-by-key") -> DataFrame:
+    """Messages whose object in the key archive a later message of the same md5_id replaced.
+
+    Messages follow each other by publish_time, then message_id.  Successors are looked
+    up within the publish hour, and the last of an hour is followed by the first of the
+    next one with any, so a busy key isn't sorted in one task.
+    """
+    parsed = parse_posts(first_copies(messages))
+    stored = (parsed.where(F.col("format").isNotNull() & (F.length("md5_id") > 0))
+                    .select("md5_id", hour_start(F.col("publish_time")).alias("hour"),
+                            F.struct("publish_time", "message_id", F.sha2("data", 256).alias("sha")).alias("own")))
+    within = Window.partitionBy("md5_id", "hour").orderBy("own")
+    hours = (stored.groupBy("md5_id", "hour").agg(F.min("own").alias("first"))
+                   .select("md5_id", "hour", F.lead("first").over(Window.partitionBy("md5_id").orderBy("hour"))
+                           .alias("later")))
+    followed = (stored.withColumn("next", F.lead("own").over(within)).join(hours, ["md5_id", "hour"])
+                      .withColumn("next", F.coalesce("next", "later")).where(F.col("next").isNotNull()))
+    return followed.select(F.concat(F.lit(prefix + "/"), "md5_id").alias("object_name"), "own.message_id",
+                           "own.publish_time", F.col("next.message_id").alias("replaced_by"),
+                           F.col("next.publish_time").alias("replaced_at"),
+                           (F.col("own.sha") == F.col("next.sha")).alias("same_data"))
+
+
 def windowed_lines(messages: DataFrame, seconds: int = 60, shards: int = 5,
                    prefix: str = "output") -> tuple[DataFrame, DataFrame]:
     """(rows, rejects) of the windowed archive: one row per decodable message."""

@@ -32,6 +32,21 @@ def count_words(df: DataFrame, text: str = "value", pattern: str = UNICODE_WORD,
               .groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count")))
 
 
+def distinctive_words(counts: DataFrame, by: str = "path") -> DataFrame:
+    """Weighs the words of each text by how far they set it apart (TF-IDF).
+
+    ``counts`` holds ``by``, ``word`` and ``count``.  ``frequency`` is the word's share of
+    the text's words, ``texts`` the number of texts with the word, and ``weight`` the
+    frequency times the logarithm of all texts with words over ``texts``.
+    """
+    totals = counts.groupBy(by).agg(F.sum("count").alias("total"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
+    n_texts = totals.select(F.count(F.lit(1))).scalar()
+    return (counts.join(totals, by).join(spread, "word")
+                  .select(by, "word", "count", (F.col("count") / F.col("total")).alias("frequency"), "texts",
+                          (F.col("count") / F.col("total") * F.log(n_texts / F.col("texts"))).alias("weight")))
+
+
 def with_count_lines(counts: DataFrame) -> DataFrame:
     """Adds ``line`` = ``word: count``."""
     return counts.withColumn("line", format_count("word", "count"))

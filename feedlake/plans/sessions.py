@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from feedlake.config import named_folder, run_folder, use_utc
 from feedlake.operators import model as m
 from feedlake.operators import sessions as ops
+from feedlake.operators import visits
 from feedlake.schemas import SESSION_DDL
-from feedlake.sources.tables import table_path
+from feedlake.sources.tables import read_table, table_path
 
 MODEL_NAME = "sample_model"
 TRAIN_CAP = 100_000
@@ -110,6 +111,22 @@ def conversion_by_visit_kind(spark: SparkSession, root: str) -> DataFrame:
     return ops.conversion_by_visit_kind(_sessions(spark, root))
 
 
+def session_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Pages and events of every session in order."""
+    return visits.session_paths(read_table(spark, root, "session_hits"))
+
+
+def purchase_funnel_by_channel(spark: SparkSession, root: str,
+                               pages: tuple[str, ...] = visits.FUNNEL) -> DataFrame:
+    """Sessions per marketing channel from product page to order, and where they drop out."""
+    return visits.funnel_by_channel(read_table(spark, root, "session_hits"), _sessions(spark, root), pages)
+
+
+def last_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases by the channel that last brought the visitor in, and by their own."""
+    return visits.last_touch(_sessions(spark, root))
+
+
 # --- purchase model ----------------------------------------------------------------
 
 def train_purchase_model(sessions: DataFrame, model_root: str, name: str = MODEL_NAME,
@@ -177,6 +194,38 @@ def purchase_model_coefficients(spark: SparkSession, root: str, name: str = MODE
     return weights
 
 
+def purchase_model_monthly_retrain(spark: SparkSession, root: str, name: str = "monthly_model") -> DataFrame:
+    """Fits the purchase model before each month on all earlier ones, saves it under
+    ``name`` and measures the saved model on that month: one row per month.
+
+    Sessions alike in month, label and features are one row with a weight, so each fit
+    reads a table that hardly grows with the traffic.  Sessions with a category not seen in
+    training are counted and left out of the measures.
+    """
+    model_root = named_folder(spark, "models", root, name)
+    features = [*m.CATEGORICAL, *m.NUMERIC]
+    cells = (ops.training_features(_sessions(spark, root))
+             .groupBy(F.substring("table_suffix", 1, 6).alias("month"), "label", *features)
+             .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    for feature in m.CATEGORICAL:
+        first = cells.groupBy(F.col(feature).alias("value")).agg(F.min("month").alias(f"{feature}_since"))
+        cells = cells.join(first, F.col(feature).eqNullSafe(F.col("value"))).drop("value")
+    known_since = F.greatest(*(f"{feature}_since" for feature in m.CATEGORICAL))
+    cells = cells.withColumn("unseen", known_since >= F.col("month")).persist()
+    months = [r["month"] for r in cells.select("month").distinct().orderBy("month").collect()]
+    rows = []
+    for month in months[1:]:
+        past, now = cells.where(F.col("month") < month), cells.where(F.col("month") == month)
+        m.save(m.train(past.coalesce(1), weight="weight"), model_root, name)
+        counts = now.agg(F.sum("weight"), F.coalesce(F.sum(F.when(F.col("label") == 1, F.col("weight"))), F.lit(0)),
+                         F.coalesce(F.sum(F.when(F.col("unseen"), F.col("weight"))), F.lit(0))).first()
+        loss, auc = m.weighted_measures(m.score(m.load(model_root, name), now.where(~F.col("unseen"))))
+        rows.append((month, int(past.agg(F.sum("weight")).first()[0]), *map(int, counts), loss, auc))
+    cells.unpersist()
+    return spark.createDataFrame(rows, "month string, train_rows long, eval_rows long, purchases long, "
+                                       "unseen_rows long, log_loss double, roc_auc double")
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------------
 _LABEL = "CASE WHEN totals.transactions IS NULL THEN 0 ELSE 1 END"
 _FEATURES = f"""fullVisitorId, visitId, table_suffix, ({_LABEL})::INT AS label,
@@ -262,3 +311,57 @@ SELECT CASE WHEN visitNumber IS NULL THEN 'unknown' WHEN visitNumber <= 1 THEN '
        {_REVENUE} AS revenue, sum({_LABEL})::DOUBLE / count(*) AS rate
 FROM web_sessions GROUP BY ALL
 """
+
+SESSION_PATHS_SQL = """
+WITH hits AS (SELECT DISTINCT * FROM session_hits),
+paths AS (
+  SELECT fullVisitorId, visitId, count(*) FILTER (WHERE type = 'PAGE')::BIGINT AS pages,
+         count(*) FILTER (WHERE type = 'EVENT')::BIGINT AS events, (max(time) - min(time))::BIGINT AS duration_ms,
+         list({'type': type, 'pagePath': pagePath, 'eventCategory': eventCategory, 'eventAction': eventAction}
+              ORDER BY hitNumber NULLS FIRST, time NULLS FIRST, type NULLS FIRST, pagePath NULLS FIRST,
+                       eventCategory NULLS FIRST, eventAction NULLS FIRST) AS steps
+  FROM hits GROUP BY ALL)
+SELECT fullVisitorId, visitId, steps, pages, events, list_filter(steps, lambda s: s.type = 'PAGE')[1].pagePath AS entry_page,
+       list_filter(steps, lambda s: s.type = 'PAGE')[-1].pagePath AS exit_page, duration_ms
+FROM paths
+"""
+
+FUNNEL_SQL = """
+WITH pages AS (SELECT * FROM session_hits WHERE type = 'PAGE'),
+s1 AS (SELECT fullVisitorId, visitId, min(hitNumber) AS n FROM pages WHERE pagePath LIKE '/product/%' GROUP BY ALL),
+s2 AS (SELECT fullVisitorId, visitId, min(hitNumber) AS n FROM pages JOIN s1 USING (fullVisitorId, visitId)
+       WHERE pagePath LIKE '/basket%' AND hitNumber > n GROUP BY ALL),
+s3 AS (SELECT fullVisitorId, visitId, min(hitNumber) AS n FROM pages JOIN s2 USING (fullVisitorId, visitId)
+       WHERE pagePath LIKE '/checkout%' AND hitNumber > n GROUP BY ALL),
+s4 AS (SELECT fullVisitorId, visitId, min(hitNumber) AS n FROM pages JOIN s3 USING (fullVisitorId, visitId)
+       WHERE pagePath LIKE '/order/complete%' AND hitNumber > n GROUP BY ALL),
+channels AS (SELECT DISTINCT fullVisitorId, visitId, channelGrouping
+             FROM (SELECT DISTINCT fullVisitorId, visitId FROM session_hits)
+             LEFT JOIN web_sessions USING (fullVisitorId, visitId)),
+reached AS (SELECT *, 1 AS step FROM s1 UNION ALL SELECT *, 2 FROM s2 UNION ALL SELECT *, 3 FROM s3
+            UNION ALL SELECT *, 4 FROM s4),
+steps AS (SELECT DISTINCT channelGrouping, unnest([1, 2, 3, 4]) AS step,
+                 unnest(['/product/', '/basket', '/checkout', '/order/complete']) AS page FROM channels),
+counts AS (SELECT channelGrouping, step, count(*) AS n FROM reached JOIN channels USING (fullVisitorId, visitId) GROUP BY ALL)
+SELECT s.channelGrouping, s.step::INT AS step, s.page, coalesce(c.n, 0)::BIGINT AS sessions,
+       sessions / nullif(first_value(sessions) OVER (PARTITION BY s.channelGrouping ORDER BY s.step), 0) AS share
+FROM steps s LEFT JOIN counts c ON s.step = c.step AND s.channelGrouping IS NOT DISTINCT FROM c.channelGrouping
+"""
+
+LAST_TOUCH_SQL = """
+WITH visits AS (SELECT *, row_number() OVER () AS id FROM (SELECT DISTINCT * FROM web_sessions)),
+bought AS (SELECT id, fullVisitorId, visitStartTime, channelGrouping AS own,
+                  coalesce(totals.transactionRevenue, 0) / 1000000 AS revenue
+           FROM visits WHERE totals.transactions IS NOT NULL),
+touch AS (SELECT b.id, v.channelGrouping AS channel FROM bought b JOIN visits v
+          ON v.fullVisitorId = b.fullVisitorId AND v.visitStartTime < b.visitStartTime AND v.channelGrouping <> 'Direct'
+          QUALIFY row_number() OVER (PARTITION BY b.id
+                                     ORDER BY v.visitStartTime DESC, v.visitId DESC, v.channelGrouping DESC) = 1),
+credit AS (SELECT own, revenue, CASE WHEN own = 'Direct' THEN coalesce(channel, own) ELSE own END AS credited
+           FROM bought LEFT JOIN touch USING (id))
+SELECT channelGrouping, sum(c)::BIGINT AS credited_purchases, sum(c * revenue)::DOUBLE AS credited_revenue,
+       sum(o)::BIGINT AS own_purchases, sum(o * revenue)::DOUBLE AS own_revenue
+FROM (SELECT credited AS channelGrouping, 1 AS c, 0 AS o, revenue FROM credit
+      UNION ALL SELECT own, 0, 1, revenue FROM credit)
+GROUP BY ALL
+"""

@@ -128,6 +128,11 @@ def word_count_table(spark: SparkSession, root: str) -> DataFrame:
     return wc.with_count_lines(wc.count_words(_lines(spark, root), "value"))
 
 
+def distinctive_words_per_path(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every text weighed by how far they set it apart from the others."""
+    return wc.distinctive_words(wc.count_words(_lines(spark, root), "value", by=("path",)))
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------------
 # Word rules in RE2 syntax; both engines read \p{L} and \p{N} as Unicode classes.
 _WORDS_SQL = r"regexp_extract_all(value, '[\p{L}\p{N}_'']+')"
@@ -180,3 +185,12 @@ SELECT path, line_no,
        CASE WHEN suffix(value, chr(13)) THEN value[1:length(value) - 1] ELSE value END AS value
 FROM corpus_lines
 """
+
+DISTINCTIVE_WORDS_SQL = f"""
+WITH counts AS (SELECT path, word, count(*) AS n
+                FROM (SELECT path, unnest({_WORDS_SQL}) AS word FROM corpus_lines) GROUP BY ALL)
+SELECT path, word, n::BIGINT AS count, n / sum(n) OVER (PARTITION BY path) AS frequency,
+       count(*) OVER (PARTITION BY word)::BIGINT AS texts,
+       frequency * ln((SELECT count(DISTINCT path) FROM counts) / texts) AS weight
+FROM counts
+"""

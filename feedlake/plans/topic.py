@@ -236,6 +236,11 @@ def consume_topic_archive_by_key(spark: SparkSession, root: str) -> DataFrame:
     return objects
 
 
+def archive_object_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Objects of the key archive that a later message overwrote, with both message ids."""
+    return ops.object_versions(_messages(spark, root))
+
+
 # --- push events -----------------------------------------------------------------
 
 def unwrap_push_events(spark: SparkSession, root: str) -> DataFrame:

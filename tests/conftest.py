@@ -15,7 +15,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 TABLES = ["posts", "topic_messages", "push_events", "archived_objects", "corpus_lines",
-          "web_sessions"]
+          "web_sessions", "session_hits"]
 
 
 def data_root(scale: str = "sf0.01") -> str:

@@ -39,6 +39,10 @@ CASES = [
     (sessions.late_session_shards, sessions.MISFILED_SQL),
     (sessions.bounce_rate_by_traffic_source, sessions.BOUNCE_RATE_SQL),
     (sessions.conversion_by_visit_kind, sessions.VISIT_KIND_SQL),
+    (sessions.session_paths, sessions.SESSION_PATHS_SQL),
+    (sessions.purchase_funnel_by_channel, sessions.FUNNEL_SQL),
+    (sessions.last_touch_attribution, sessions.LAST_TOUCH_SQL),
+    (text.distinctive_words_per_path, text.DISTINCTIVE_WORDS_SQL),
     (topic.decode_payloads, topic.DECODE_PAYLOADS_SQL),
     (topic.stream_messages_to_text, streams.MESSAGES_TO_TEXT_SQL),
     (streams.stream_messages_to_text, streams.MESSAGES_TO_TEXT_SQL),
@@ -70,6 +74,10 @@ def test_query_matches_sql(spark, duck, root, query, sql):
     (posts.md5_key_collisions, posts.MD5_COLLISIONS_SQL),
     (sessions.dedup_sessions, sessions.DEDUP_SESSIONS_SQL),
     (sessions.conversion_by_visit_kind, sessions.VISIT_KIND_SQL),
+    (sessions.session_paths, sessions.SESSION_PATHS_SQL),
+    (sessions.purchase_funnel_by_channel, sessions.FUNNEL_SQL),
+    (sessions.last_touch_attribution, sessions.LAST_TOUCH_SQL),
+    (text.distinctive_words_per_path, text.DISTINCTIVE_WORDS_SQL),
     (topic.decode_payloads, topic.DECODE_PAYLOADS_SQL),
     (topic.unwrap_push_events, topic.UNWRAP_PUSH_EVENTS_SQL),
     (text.word_count_table, text.WORD_COUNT_SQL),
