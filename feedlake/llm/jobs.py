@@ -1,6 +1,6 @@
 """The operators applied to stored tables, one job per function of (spark, root).
 
-``root`` is a folder with the tables documents, embeddings and labels as
+``root`` is a folder with the tables documents, embeddings, labels and benchmark as
 NAME.parquet.  Tokenizer files are read from the folder that TOKENIZER_DIR names.
 """
 
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import (line_dedup, mixing, packing, passages, perplexity, quality_rules, secrets,
-                          simhash, token_counts, vector_search)
+from feedlake.llm import (jaccard, lexical_search, line_dedup, mixing, packing, passages, perplexity,
+                          quality_rules, secrets, simhash, token_counts, vector_search)
 from feedlake.sources.tables import read_table
 
 
@@ -83,3 +83,13 @@ def document_perplexity(spark: SparkSession, root: str) -> DataFrame:
     trusted = perplexity.trusted_documents(read_table(spark, root, "labels"))
     return perplexity.judge_by_entropy(spark, read_table(spark, root, "documents"), trusted).select(
         "doc_id", "lang", "perplexity", "kept")
+
+
+def documents_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.rank_documents(spark, read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents with at least 85 % of their four-word shingles in common."""
+    return jaccard.similar_documents(spark, read_table(spark, root, "documents"))
