@@ -28,9 +28,9 @@ WORD_RUN = re.compile("[A-Za-zÀ-ÿ]+")
 #: Counts kept per word: letters whose code points agree in the last bits share one.
 LETTERS = 32
 #: One word in so many shapes the trees; a leaf gets about that many times ``LEAF_SAMPLE`` words.
-SAMPLED, LEAF_SAMPLE = 128, 16
+SAMPLED, LEAF_SAMPLE = 128, 64
 #: Words compared one by one at the bottom of a tree.
-BUCKET = 32
+BUCKET = 48
 #: Distinct words that a task counts before it hands them on.
 HELD_WORDS = 1 << 19
 
@@ -63,7 +63,7 @@ def _letters(words: list[str], length: int) -> np.ndarray:
 
 
 def _letter_counts(letters: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(letters), LETTERS), np.int32)
+    out = np.zeros((len(letters), LETTERS), np.int16 if letters.shape[1] < 1 << 14 else np.int64)
     rows = np.arange(len(letters))
     for column in letters.T:
         out[rows, column % LETTERS] += column > 0
@@ -150,7 +150,7 @@ def _one_edit(a: np.ndarray, b: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 def near_pairs(letters: np.ndarray, home: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places (a, b) of words one edit apart, where b is at ``home`` in this leaf."""
-    counts, edits = _letter_counts(letters), np.where(shorter, 1, 2)
+    counts, edits = _letter_counts(letters), np.where(shorter, 1, 2).astype(np.int16)
     todo = [(np.flatnonzero(home), np.arange(len(letters)), np.zeros(len(letters), np.uint32))]
     found = [(np.empty(0, np.int64),) * 2]
     while todo:
@@ -165,11 +165,13 @@ def near_pairs(letters: np.ndarray, home: np.ndarray, shorter: np.ndarray) -> tu
             for side, (fits, changed) in zip((points[below], points[~below]), sides):
                 todo.append((side, seekers[fits], changed[fits]))
             continue
-        step = max(1, (1 << 16) // len(points))
+        step = max(1, (1 << 18) // len(points))
         for at in range(0, len(seekers), step):
             own = seekers[at:at + step]
-            apart = np.abs(counts[own, None] - counts[None, points]).sum(axis=2)
-            a, b = np.nonzero(apart <= edits[own, None])
+            apart = np.zeros((len(points), len(own)), counts.dtype)
+            for mine, theirs in zip(counts[own].T.copy(), counts[points].T):
+                apart += np.abs(mine - theirs[:, None])
+            b, a = np.nonzero(apart <= edits[own])
             a, b = own[a], points[b]
             good = _one_edit(letters[a], letters[b], shorter[a])
             found.append((a[good], b[good]))
