@@ -123,8 +123,10 @@ def _shared_sets(docs: DataFrame, nodes: DataFrame, words: int, percent: int) ->
 
 def similar_links(spark: SparkSession, sets: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar ``sets`` (see `_shared_sets`)."""
-    keys = sets.select(F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle"), "node", "n",
-                       F.size("shingles").alias("known"))
+    keys = (sets.select(F.posexplode(F.slice("shingles", 1, F.col("prefix"))).alias("place", "shingle"), "node", "n",
+                        F.size("shingles").alias("known"))
+                # What two sets can share at most if this is the first shingle that both have.
+                .withColumn("ahead", F.col("known") - F.col("place")))
     typical = F.min(F.struct((1 - F.col("known") / F.col("n")).alias("unlike"), "node"))["node"]
     groups = (keys.groupBy("shingle").agg(typical.alias("centre"), F.min("n").alias("least"),
                                           F.count(F.lit(1)).alias("nodes"))
@@ -136,15 +138,15 @@ def similar_links(spark: SparkSession, sets: DataFrame, percent: int) -> DataFra
     placed = (grouped.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
                      .join(parts.select(F.col("node").alias("centre"), F.col("component").alias("centre_part")), "centre", "left")
                      .withColumn("centre_part", F.coalesce("centre_part", "centre"))
-                     .select("shingle", "node", "n", "known", "least", "part", "centre_part").checkpoint())
+                     .select("shingle", "node", "n", "ahead", "least", "part", "centre_part").checkpoint())
 
     def enough(shared: Column, sizes: Column) -> Column:
         return (100 + percent) * shared >= percent * sizes
-    outside = placed.filter((F.col("part") != F.col("centre_part")) & enough(F.col("known"), F.col("n") + F.col("least")))
+    outside = placed.filter((F.col("part") != F.col("centre_part")) & enough(F.col("ahead"), F.col("n") + F.col("least")))
     a, b = outside.alias("a"), placed.alias("b")
     rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") != F.col("b.part"))
                   & ((F.col("b.part") == F.col("b.centre_part")) | (F.col("a.node") < F.col("b.node")))
-                  & enough(F.least("a.known", "b.known"), F.col("a.n") + F.col("b.n")))
+                  & enough(F.least("a.ahead", "b.ahead"), F.col("a.n") + F.col("b.n")))
     return near.unionByName(_compared(rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(),
                                       sets, percent))
 
