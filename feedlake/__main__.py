@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from feedlake.plans import posts, sessions, streams, text, topic
+from feedlake.plans import archive, posts, sessions, streams, text, topic
 
 JOBS = {
     name: fn
-    for module in (text, posts, sessions, topic, streams)
+    for module in (text, posts, sessions, topic, streams, archive)
     for name, fn in vars(module).items()
     if callable(fn) and getattr(fn, "__module__", "") == module.__name__
     and not name.startswith("_") and fn.__code__.co_varnames[:2] == ("spark", "root")

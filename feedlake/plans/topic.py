@@ -5,8 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.config import ensure_rdd_checkpoint_dir, run_folder, use_utc
@@ -17,6 +16,7 @@ from feedlake.operators import archive as arc
 from feedlake.operators import topic as ops
 from feedlake.schemas import POST_COLUMNS
 from feedlake.sinks.named_objects import export_objects, read_objects, storable
+from feedlake.sinks.versions import latest, publish
 from feedlake.sources.tables import read_table
 from feedlake.sources.topic import in_arrival_order
 
@@ -181,26 +181,19 @@ def post_freshness_by_hour(spark: SparkSession, root: str) -> DataFrame:
                       F.max(lag).alias("max_lag_s"), F.avg(lag).alias("avg_lag_s")))
 
 
-def _last_merge(spark: SparkSession, table: str) -> Row | None:
-    """``version`` and ``folder`` of the last complete merge into ``table``."""
-    try:
-        log = spark.read.schema("version long, folder string").parquet(f"{table}_merges/log")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return log.orderBy(F.desc("version")).first()
+def _merge_log(table: str) -> str:
+    return f"{table.rstrip('/')}_merges/log"
 
 
 def merged_posts(spark: SparkSession, table: str) -> DataFrame:
     """The post table at ``table`` as its last merge left it."""
-    last = _last_merge(spark, table.rstrip("/"))
+    last = latest(spark, _merge_log(table))
     return spark.read.parquet(f"{last['folder']}/posts" if last else table)
 
 
 def merge_rejects(spark: SparkSession, table: str) -> DataFrame:
     """Rows without doc_id from all merges into ``table``, of which there is at least one."""
-    return spark.read.parquet(f"{_last_merge(spark, table.rstrip('/'))['folder']}/rejects")
+    return spark.read.parquet(f"{latest(spark, _merge_log(table))['folder']}/rejects")
 
 
 def upsert_into(spark: SparkSession, table: str, incoming_messages: DataFrame) -> DataFrame:
@@ -215,7 +208,7 @@ def upsert_into(spark: SparkSession, table: str, incoming_messages: DataFrame) -
     """
     ensure_rdd_checkpoint_dir(spark)
     table = table.rstrip("/")
-    last = _last_merge(spark, table)
+    last = latest(spark, _merge_log(table))
     incoming = (parse_posts(incoming_messages.select("message_id", "publish_time", "data"))
                 .where(F.col("reason").isNull()).checkpoint())
     merged, rejects = arc.upsert_posts(merged_posts(spark, table).select(*POST_COLUMNS), incoming)
@@ -224,9 +217,7 @@ def upsert_into(spark: SparkSession, table: str, incoming_messages: DataFrame) -
     folder = f"{table}_merges/{uuid.uuid4().hex}"
     merged.select(*POST_COLUMNS).write.parquet(f"{folder}/posts")
     rejects.distinct().write.parquet(f"{folder}/rejects")
-    (spark.range(1).select(F.lit(last["version"] + 1 if last else 1).cast("long").alias("version"),
-                           F.lit(folder).alias("folder"))
-          .write.mode("append").parquet(f"{table}_merges/log"))
+    publish(spark, _merge_log(table), folder)
     return merged_posts(spark, table)
 
 
