@@ -5,7 +5,8 @@ smoothing.  Its counts are tables: one join with the totals of each context
 gives the discounted shares and the back-off weights.  To score documents, their
 texts are stored in blocks.  The distinct n-grams of all blocks are joined with
 the model, order by order; each block gets back the values of its own n-grams,
-and they add up to its documents' cross-entropy.  No task holds more than one
+and they add up to its documents' cross-entropy.  The values of a fixed number of
+very common n-grams, which all blocks have, are sent to all tasks instead.  No task holds more than one
 block's n-grams and a piece of text, however large the model or a text is.
 
 A document is rejected if its entropy lies outside what trusted documents of
@@ -15,6 +16,7 @@ its language show that the model has not seen.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,8 @@ from feedlake.llm.texts import id_and_text, saved, shuffles_freed
 ORDER = 5
 #: Characters of text that a task looks at together, and such pieces in a block.
 PIECE_CHARS, BLOCK_PIECES = 1 << 20, 64
+#: Common n-grams whose values are sent to all tasks, sixteen bytes each.
+COMMON = 1 << 18
 #: Characters by which a short text's entropy is drawn to the usual one of its language.
 PRIOR_CHARS = 200
 PAD = "\0"
@@ -157,13 +161,18 @@ def _unpacked(packed: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
 
 
-def _gram_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The n-grams of each block, each once in a row of its pieces."""
-    current, seen = None, np.empty(0, np.uint64)
+def _gram_codes(grams: pa.ChunkedArray) -> np.ndarray:
+    points, ends, _ = _code_points(grams.to_pylist())
+    return _codes(points, np.arange(ORDER - 1, len(points), ORDER))
+
+
+def _gram_batches(batches: Iterator[pa.RecordBatch], common) -> Iterator[pa.RecordBatch]:
+    """The n-grams of each block but the common ones, each once in a row of its pieces."""
+    current, seen = None, common.value
     for batch in batches:
         for block, packed in zip(batch.column("block").to_pylist(), batch.column("packed")):
             if block != current:
-                current, seen = block, np.empty(0, np.uint64)
+                current, seen = block, common.value
             points, ends, _ = _code_points(_unpacked(packed).column("text").to_pylist())
             _, codes, place = _distinct(points, ends)
             new = ~np.isin(codes, seen)
@@ -202,7 +211,7 @@ def gram_probabilities(grams: DataFrame, model: DataFrame) -> DataFrame:
     return found
 
 
-def _score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_batches(batches: Iterator[pa.RecordBatch], common) -> Iterator[pa.RecordBatch]:
     """Adds up each text's bits; a block's n-grams come before its texts."""
     current, codes, bits, table = None, [], [], None
     for batch in batches:
@@ -210,39 +219,46 @@ def _score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         starts = np.flatnonzero(np.r_[True, (blocks[1:] != blocks[:-1]) | (is_text[1:] != is_text[:-1])])
         for start, end in zip(starts, np.r_[starts[1:], len(blocks)]):
             if blocks[start] != current:
-                current, codes, bits, table = blocks[start], [], [], None
+                current, codes, bits, table = blocks[start], [common.value[0]], [common.value[1]], None
             run = batch.slice(start, end - start)
             if not is_text[start]:
                 codes.append(run.column("code").to_numpy().view(np.uint64))
                 bits.append(run.column("bits").to_numpy())
                 continue
-            if table is None and codes:
+            if table is None:
                 all_codes, all_bits = np.concatenate(codes), np.concatenate(bits)
                 order = np.argsort(all_codes)
                 table, codes, bits = (all_codes[order], all_bits[order]), [], []
             for packed in run.column("packed"):
                 own = _unpacked(packed)
                 points, ends, owner = _code_points(own.column("text").to_pylist())
-                # Only texts without characters come without n-grams.
-                worth = table[1][np.searchsorted(table[0], _codes(points, ends))] if table else np.zeros(0)
+                worth = table[1][np.searchsorted(table[0], _codes(points, ends))] if len(ends) else np.zeros(0)
                 yield pa.RecordBatch.from_arrays(
                     [*own.columns[:3], pa.array(np.bincount(owner, worth, own.num_rows), pa.float64()),
                      pa.array(np.bincount(owner, minlength=own.num_rows), pa.int64())],
                     ["doc_id", "lang", "text_hash", "bits", "chars"])
 
 
-def entropy(spark: SparkSession, docs: DataFrame, model: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``text_hash``, ``bits``, ``chars`` of every distinct document."""
+def entropy(spark: SparkSession, docs: DataFrame, model: DataFrame, counts: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, ``text_hash``, ``bits``, ``chars`` of every distinct document.
+
+    ``model`` comes from `kneser_ney` of ``counts``."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
                         F.xxhash64("text").alias("text_hash"), F.spark_partition_id().alias("partition"),
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     blocks = saved(texts.mapInArrow(_pack_batches, "block long, packed binary"), "text-blocks")
-    grams = saved(blocks.mapInArrow(_gram_batches, "block long, gram string, code long"), "block-ngrams")
-    worth = gram_probabilities(grams, model).select("gram", (-F.log2("probability")).alias("bits")).checkpoint()
+    common = counts.orderBy(F.desc("n"), "gram").limit(COMMON).select("gram").checkpoint()
+    codes = spark.sparkContext.broadcast(_gram_codes(common.toArrow().column("gram")))
+    grams = saved(blocks.mapInArrow(partial(_gram_batches, common=codes), "block long, gram string, code long"),
+                  "block-ngrams")
+    worth = (gram_probabilities(grams.select("gram").unionByName(common), model)
+             .select("gram", (-F.log2("probability")).cast("float").alias("bits")).checkpoint())
+    known = worth.join(common, "gram").toArrow()
+    values = spark.sparkContext.broadcast((_gram_codes(known.column("gram")), known.column("bits").to_numpy()))
     valued = grams.join(worth, "gram").select("block", "code", "bits", F.lit(None).cast("binary").alias("packed"))
     both = valued.unionByName(blocks, allowMissingColumns=True)
     parts = (both.repartition("block").sortWithinPartitions("block", F.col("packed").isNotNull())
-                 .mapInArrow(_score_batches, _SCORES))
+                 .mapInArrow(partial(_score_batches, common=values), _SCORES))
     return parts.groupBy("doc_id", "lang", "text_hash").agg(F.sum("bits").alias("bits"), F.sum("chars").alias("chars"))
 
 
@@ -266,8 +282,8 @@ def _judged(spark: SparkSession, docs: DataFrame, trusted: DataFrame, quantile:
     trains = F.pmod(F.xxhash64("good_id"), F.lit(2)) == 0
     # The hash table holds ids alone, so texts are dealt out by id but never sorted.
     texts = docs.join(trusted.filter(trains).hint("shuffle_hash"), docs["doc_id"] == F.col("good_id"), "left_semi")
-    model = kneser_ney(count_ngrams(texts).checkpoint()).checkpoint()
-    scored = entropy(spark, docs, model).checkpoint()
+    counts = count_ngrams(texts).checkpoint()
+    scored = entropy(spark, docs, kneser_ney(counts).checkpoint(), counts).checkpoint()
     shown = scored.join(trusted.filter(~trains), F.col("doc_id") == F.col("good_id"), "left_semi")
     usual = (shown.filter("chars > 0").groupBy(F.col("lang").alias("group"))
                   .agg(F.percentile_approx(F.col("bits") / F.col("chars"), 0.5, 10_000).alias("median")))
