@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from feedlake.config import ensure_rdd_checkpoint_dir
 from feedlake.llm.texts import WORD, word_count
 
-#: Slices of the key range.
-SLICES = 1 << 14
+#: Slices of the key range while keys grow by a factor of e.
+SLICES = 1 << 10
 #: Marks that prose rarely has.
 SYMBOLS = "#*$%&|<>{}[]=_~^\\"
 
@@ -59,16 +59,17 @@ def quality_weight(text: Column) -> Column:
 
 
 def sampling_key(doc_id: Column, quality: Column, seed: int = 0) -> Column:
-    """A key in [0, 1) that grows with an exponential draw of rate ``quality``.
+    """An exponential draw of rate ``quality``, greater than zero.
 
     The draw is a hash of doc_id, so that reruns agree.
     """
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11).cast("double")
-    return 1 - F.pow((bits + 0.5) / float(1 << 53), 1 / quality)
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 12).cast("double")
+    return -F.log((bits + 0.5) / float(1 << 52)) / quality
 
 
 def _slice(key: str) -> Column:
-    return F.floor(F.col(key) * SLICES)
+    """On a logarithmic scale no slice holds more than a small share of the draws, whatever their rate."""
+    return F.floor(F.log(key) * SLICES)
 
 
 def _budgets(keyed: DataFrame, weights: tuple[float, ...], max_epochs: int) -> DataFrame:

@@ -8,6 +8,7 @@ their hashes are counted across the corpus.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -40,10 +41,16 @@ def find_secrets(text: str) -> list[tuple[int, int, int, str]]:
     for place, (pattern, group, least) in enumerate(KINDS.values()):
         found += [(m.start(), place, m.end(), m[group])
                   for m in pattern.finditer(text) if len(m[group]) >= least]
-    covered = sorted((start, end) for start, _, end, _ in found)
+    # By start, with the furthest end so far: the last span that starts before a run ends
+    # tells whether any reaches into the run.
+    starts, ends = [], []
+    for start, _, end, _ in sorted(found):
+        starts.append(start)
+        ends.append(max(end, ends[-1]) if ends else end)
     for m in BARE_RUN.finditer(text):
         mixed = all(any(test(c) for c in m[0]) for test in (str.isupper, str.islower, str.isdigit))
-        if mixed and not any(start < m.end() and m.start() < end for start, end in covered):
+        before = bisect_left(starts, m.end())
+        if mixed and not (before and ends[before - 1] > m.start()):
             found.append((m.start(), len(KINDS), m.end(), m[0]))
     return sorted(found)
 

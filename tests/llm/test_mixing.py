@@ -6,7 +6,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedlake.llm import mixing
 from feedlake.llm.mixing import mix_sources, mixed_documents, source_targets
 
 
@@ -90,3 +92,9 @@ def test_empty_tables(spark):
     assert mix_sources(docs).count() == 0 and mixed_documents(docs).count() == 0
     wordless = spark.createDataFrame([(1, None, "a"), (2, " ", None)], docs.schema)
     assert {r["taken"] for r in mix_sources(wordless).collect()} == {0}
+
+
+def test_keys_of_poor_texts_neither_tie_nor_crowd(spark):
+    keys = spark.range(20_000).select(mixing.sampling_key(F.col("id"), F.lit(0.05)).alias("key"))
+    assert keys.distinct().count() == 20_000 and keys.filter("NOT key > 0").isEmpty()
+    assert keys.groupBy(mixing._slice("key")).count().agg(F.max("count")).first()[0] < 60
