@@ -94,12 +94,11 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 30, min_lines: int =
         F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash"), F.size("gone").alias("n"),
         F.expr("flatten(transform(gone, (row, i) -> concat("
                "array_repeat(true, row - if(i = 0, 0, gone[i - 1] + 1)), array(false))))").alias("stays"))
-    text = F.array_join(F.filter(F.split(docs["text"], "\n", -1),
-                                 lambda _, i: F.coalesce(F.get("stays", i), F.lit(True))), "\n")
-    same = docs["doc_id"].eqNullSafe(F.col("gone_id")) & (F.xxhash64(docs["text"]) == F.col("gone_hash"))
-    return docs.join(flags, same, "left").select(
-        F.struct(*(docs[c] for c in docs.columns)).alias("document"),
-        F.when(F.col("n").isNull(), docs["text"]).otherwise(text).alias("text"),
+    old = F.col("document.text")
+    text = F.array_join(F.filter(F.split(old, "\n", -1), lambda _, i: F.coalesce(F.get("stays", i), F.lit(True))), "\n")
+    same = F.col("document.doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64(old) == F.col("gone_hash"))
+    return docs.select(F.struct("*").alias("document")).join(flags, same, "left").select(
+        "document", F.when(F.col("n").isNull(), old).otherwise(text).alias("text"),
         F.coalesce("n", F.lit(0)).cast("long").alias("removed"))
 
 

@@ -45,7 +45,8 @@ def test_random_texts(spark, min_lines):
 def test_copies_go_and_odd_rows_stay(spark):
     text = "A first line that is long enough to count.\nshort\nA second line that is long enough too."
     rows = [(3, text), (3, text), (7, text), (8, "kept words\n" + text), (1, None), (2, ""), (None, "no id here")]
-    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, row string")
+    docs = spark.createDataFrame([(*r, "x", 1, True, 2) for r in rows],
+                                 "doc_id long, text string, row string, n int, stays boolean, gone_id int")
     kept = without_repeated_lines(docs)
     assert kept.columns == docs.columns
     assert sorted(((r["doc_id"] or -1, r["text"]) for r in kept.collect()), key=str) == sorted(
