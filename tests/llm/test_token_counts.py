@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
-from feedlake.llm.token_counts import count_pieces, count_tokens, piece_scores
+from feedlake.llm.token_counts import count_pieces, count_tokens, fit_scores, word_counts
 
 
 def all_cuts(word, scores):
@@ -36,14 +38,30 @@ def test_best_cut_of_random_words():
 
 def test_counts_per_document(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    scores = piece_scores(path)
     long_text = "the cat, the hat\n" * 3000
     rows = [(1, "the cat"), (2, long_text), (3, ""), (4, None), (None, "the cat"), (1, "the cat")]
-    got = count_tokens(spark.createDataFrame([(*r, 1) for r in rows],
-                                             "doc_id long, text string, n_words int"), path).collect()
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n_words int")
+    got = count_tokens(docs, path).collect()
+    scores, _ = fit_scores(word_counts(docs), path)
     one = count_pieces(["▁the", "▁cat", "▁cat,", "▁hat"], scores)
     short = one["▁the"] + one["▁cat"]
     line = 2 * one["▁the"] + one["▁cat,"] + one["▁hat"]
     assert sorted(((r["doc_id"] or -1, r["n_words"], r["n_tokens"]) for r in got)) == [
         (-1, 2, short), (1, 2, short), (1, 2, short), (2, 12000, 3000 * line), (3, 0, 0), (4, 0, 0)]
     assert one["▁the"] == 1
+    assert count_tokens(docs.limit(0), path).count() == 0
+
+
+def test_scores_fit_the_words_better_each_round(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rng = random.Random(8)
+    stems, ends = ["walk", "talk", "jump", "é漢", "reckon"], ["", "ing", "ed", "s", "er", "ers"]
+    texts = [" ".join(rng.choice(stems) + rng.choice(stems + ends) for _ in range(200)) for _ in range(20)]
+    words = word_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    counted = {r["word"].decode(): r["n"] for r in words.collect()}
+    assert counted == Counter(w for t in texts for w in t.split())
+    scores, likelihoods = fit_scores(words, path, rounds=4)
+    assert likelihoods[0] < likelihoods[1] <= likelihoods[2] <= likelihoods[3]
+    assert abs(sum(map(math.exp, scores.values())) - 1) < 1e-9
+    best = sum(n * max(all_cuts("▁" + w, scores))[0] for w, n in counted.items())
+    assert best >= likelihoods[-1]
