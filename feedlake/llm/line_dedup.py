@@ -3,8 +3,9 @@
 Documents become sequences of line ids.  A suffix array sorts all positions by
 the lines that follow; positions whose next lines agree lie side by side, in an
 interval with a common prefix.  The array is built by prefix doubling: ranks by
-n lines and the ranks n lines further on give the order by 2n lines.  In every
-interval the first copy stays, and the lines of the later copies are deleted.
+n lines and the ranks n lines further on give the order by 2n lines, until no
+interval is left.  Neighbouring places that repeat neighbouring places form a
+maximal repeated run.  Its first copy stays, and later copies are deleted.
 
 Everything is a DataFrame expression.  Lines that occur once cannot be part of a
 repeated run and leave before the first sort.
@@ -12,6 +13,8 @@ repeated run and leave before the first sort.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,38 +48,72 @@ def _ranked(keys: DataFrame, *columns: str) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, min_chars: int = 30, min_lines: int = 4) -> DataFrame:
-    """Later copies of repeated runs: ``doc_id``, ``text_hash``, ``row`` to ``last_row`` of the text.
+    """Maximal repeated runs: ``row`` to ``last_row`` of the text ``doc_id``, ``text_hash``,
+    all of which stands in the same order in the earlier document ``copied_from``.
 
     A run counts if it has a line of ``min_chars`` characters, or ``min_lines``
-    lines of any length; longer runs come as several overlapping ones.  The first
-    copy is that with the smallest doc_id (none before any); rows that agree in
-    doc_id and text are one document.  Lines without a word are passed over.
+    lines of any length.  The first copy, that with the smallest doc_id (none before
+    any), is not listed; rows that agree in doc_id and text are one document.  Lines
+    without a word are passed over.
     """
     ensure_rdd_checkpoint_dir(docs.sparkSession)
     lines = _lines(docs)
     ranks = _ranked(lines, "id", "check")
     # Places in the suffix array, sorted by one line so far.
     suffixes = (lines.join(ranks.select("id", "check", "rank", "first"), ["id", "check"])
+                     .withColumn("counts", (F.col("chars") >= min_chars) | F.lit(min_lines <= 1))
                      .select("doc_id", "text_hash", "line", "row", F.col("row").alias("last_row"),
-                             "chars", "rank", "first")
-                     .distinct().checkpoint())
-    runs = _later_copies(suffixes.filter((F.col("chars") >= min_chars) | F.lit(min_lines <= 1)))
-    in_text = Window.partitionBy("doc_id", "text_hash").orderBy("line")
-    depth = 1
-    while depth < min_lines:
-        step = min(depth, min_lines - depth)
-        pairs = (suffixes.withColumn("next", F.lead(F.struct("line", "rank", "last_row"), step).over(in_text))
-                         .filter(F.col("next.line") == F.col("line") + step)
-                         .select("doc_id", "text_hash", "line", "row", "next.last_row",
-                                 F.col("rank").alias("head"), F.col("next.rank").alias("tail")))
+                             "rank", "first", "counts").distinct())
+    depth, runs = 1, []
+    while True:
+        step = min(depth, min_lines - depth) if depth < min_lines else depth
+        suffixes = _with_neighbours(suffixes, step).checkpoint()
+        runs.append(suffixes.filter("later").groupBy("doc_id", "text_hash", "run").agg(
+            F.min("row").alias("row"), F.max("last_row").alias("last_row"),
+            F.min("first")["doc_id"].alias("copied_from")).drop("run"))
+        if min_lines <= 1:  # single lines already follow each other in runs
+            return runs[0]
+        pairs = suffixes.filter("tail IS NOT NULL").select(
+            "doc_id", "text_hash", "line", "row", F.col("tail.last_row").alias("last_row"),
+            F.col("rank").alias("head"), F.col("tail.rank").alias("tail"))
         ranks = _ranked(pairs, "head", "tail").select("head", "tail", "rank", "first")
-        suffixes = pairs.join(ranks, ["head", "tail"]).drop("head", "tail").checkpoint()
+        if ranks.isEmpty():
+            return _maximal(reduce(DataFrame.unionByName, runs))
         depth += step
-    return runs if min_lines == 1 else runs.unionByName(_later_copies(suffixes)).distinct()
+        suffixes = pairs.join(ranks, ["head", "tail"]).drop("head", "tail").withColumn(
+            "counts", F.lit(depth >= min_lines))
+
 
+def _with_neighbours(suffixes: DataFrame, step: int) -> DataFrame:
+    """Adds ``tail``, the suffix ``step`` lines on, ``later``, whether an earlier copy exists, and ``run``.
 
-def _later_copies(suffixes: DataFrame) -> DataFrame:
-    return suffixes.filter(_place() != F.col("first")).select("doc_id", "text_hash", "row", "last_row")
+    Later copies share a run while their first copies follow each other too: from any
+    line of it, the common prefix with the first copy reaches to the end of the run.
+    Between single lines, one without a word ends the run and stays.
+    A missing suffix in between means that the longer run does not repeat.
+    """
+    in_text = Window.partitionBy("doc_id", "text_hash").orderBy("line")
+    ahead = F.lead(F.struct("line", "rank", "last_row"), step).over(in_text)
+    before = F.lag(F.struct("line", "last_row", "first", "later")).over(in_text)
+    follows = (F.col("before.later") & (F.col("before.line") + 1 == F.col("line"))
+               & (F.col("before.last_row") + 1 >= F.col("row"))
+               & F.col("before.first.doc_id").eqNullSafe(F.col("first.doc_id"))
+               & (F.col("before.first.text_hash") == F.col("first.text_hash"))
+               & (F.col("before.first.line") + 1 == F.col("first.line")))
+    return (suffixes.withColumn("later", F.col("counts") & (_place() != F.col("first")))
+                    .withColumn("ahead", ahead).withColumn("before", before)
+                    .withColumn("tail", F.when(F.col("ahead.line") == F.col("line") + step, F.col("ahead")))
+                    .withColumn("starts", F.when(F.coalesce(follows, F.lit(False)), 0).otherwise(1))
+                    .withColumn("run", F.sum("starts").over(in_text))
+                    .drop("counts", "ahead", "before", "starts"))
+
+
+def _maximal(runs: DataFrame) -> DataFrame:
+    """The runs that no other run of their text contains."""
+    earlier = (Window.partitionBy("doc_id", "text_hash").orderBy("row", F.col("last_row").desc(), "copied_from")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    return (runs.withColumn("reached", F.max("last_row").over(earlier))
+                .filter("reached IS NULL OR last_row > reached").drop("reached"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = 30, min_lines: int = 4) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from feedlake.llm.line_dedup import remove_repeated_lines, without_repeated_lines
+from feedlake.llm.line_dedup import remove_repeated_lines, repeated_runs, without_repeated_lines
 
 
 def by_definition(rows, min_chars, min_lines):
@@ -52,3 +52,12 @@ def test_copies_go_and_odd_rows_stay(spark):
     assert sorted(((r["doc_id"] or -1, r["text"]) for r in kept.collect()), key=str) == sorted(
         [(3, text), (3, text), (7, "short"), (8, "kept words\nshort"), (1, None), (2, ""), (-1, "no id here")], key=str)
     assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_long_copies_are_one_run_each(spark):
+    body = [f"line {i}" for i in range(50)]
+    rows = [(1, body), (2, ["x", *body[7:44], "y"]), (3, [*body[:3], "z", *body[20:], "", *body[:5]]),
+            (4, body), (None, ["own"])]
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in rows], "doc_id long, text string")
+    got = {(r["doc_id"], r["row"], r["last_row"], r["copied_from"]) for r in repeated_runs(docs).collect()}
+    assert got == {(2, 1, 37, 1), (3, 4, 33, 1), (3, 35, 39, 1), (4, 0, 49, 1)}
