@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlake.config import ensure_rdd_checkpoint_dir, run_folder
+
 BUCKET_ROWS = 1 << 13
 QUERY_ROWS = 1 << 12
 #: Coordinates looked at before a full product, and the cosine from which that pays.
@@ -109,20 +111,24 @@ def top_products(spark: SparkSession, vectors: DataFrame, is_query: Column, k: i
     Missing components count as zero.  Of several queries with one vec_id the
     smallest vector is used; repeated candidates count singly.
 
-    Queries are sent out in blocks of bounded size, one after the other.
+    Queries are sent out in blocks of bounded size, one after the other.  Each block's
+    result is stored before the next block is read, so the driver holds one at a time.
     """
+    ensure_rdd_checkpoint_dir(spark)
     n = vectors.count()
-    buckets = vectors.repartitionByRange(max(1, -(-n // BUCKET_ROWS)), F.col("length").desc(), "vec_id")
+    buckets = vectors.repartitionByRange(max(1, -(-n // BUCKET_ROWS)), F.col("length").desc(), "vec_id").checkpoint()
     longest = vectors.orderBy(F.col("length").desc(), "vec_id").limit(BUCKET_ROWS)
     queries = vectors.filter(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-2 * queries.count() // QUERY_ROWS))))
-    found = spark.createDataFrame([], _HITS)
-    for number in range(max(1, -(-2 * queries.count() // QUERY_ROWS))):
+    blocks = max(1, -(-2 * queries.count() // QUERY_ROWS))
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    path = run_folder(spark, "products")
+    for number in range(blocks):
         own = [(r["vec_id"], r["vector"], -np.inf) for r in queries.filter(block == number).collect()]
         # Scores among the longest vectors are a first bound on what can be among the best.
         first = longest.mapInArrow(partial(_search_bucket, queries=own, k=k), _HITS)
         bounds = {r["query_id"]: r["least"] for r in first.groupBy("query_id").agg(
             F.min("score").alias("least"), F.count(F.lit(1)).alias("n")).filter(F.col("n") == k).collect()}
         own = [(i, q, float(bounds.get(i, -np.inf))) for i, q, _ in own]
-        found = found.unionByName(buckets.mapInArrow(partial(_search_bucket, queries=own, k=k), _HITS))
-    return _best(found, k).select("query_id", "rank", "vec_id", "score")
+        hits = buckets.mapInArrow(partial(_search_bucket, queries=own, k=k), _HITS)
+        _best(hits, k).select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(path)
+    return spark.read.schema("query_id long, rank int, vec_id long, score long").parquet(path)

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from feedlake.llm import vector_search
 from feedlake.llm.vector_search import scaled_vectors, top_products
 
 
@@ -22,8 +23,9 @@ def brute_force(rows, k):
     return sorted(out)
 
 
-@pytest.mark.parametrize("spread", [0.0, 1.5])
-def test_same_as_all_products(spark, spread):
+@pytest.mark.parametrize("spread, query_rows", [(0.0, 1 << 12), (1.5, 30)])
+def test_same_as_all_products(spark, monkeypatch, spread, query_rows):
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", query_rows)  # the small one makes several blocks
     rng = random.Random(3)
     centres = [[rng.gauss(0, 1) for _ in range(24)] for _ in range(6)]
     rows = []
