@@ -42,15 +42,23 @@ def _bytes_of(character: str) -> list[str]:
     return [f"<0x{octet:02X}>" for octet in character.encode()]
 
 
-def best_cuts(words: Iterable[str], scores: dict[str, float]
+def with_endings(scores: dict[str, float]) -> dict[str, float]:
+    """``scores`` and, at minus infinity, all other endings of pieces.
+
+    Where a stretch of text is no such ending, no longer piece can end either.
+    """
+    return dict.fromkeys((piece[i:] for piece in scores for i in range(1, len(piece))), -math.inf) | scores
+
+
+def best_cuts(words: Iterable[str], scores: dict[str, float], endings: dict[str, float]
               ) -> Iterator[tuple[str, list[tuple[float, int, int]]]]:
     """Each distinct word with the most probable cut of each of its prefixes.
 
     A cut is its score, its number of pieces and the start of its last piece.  A
     character without a piece falls back to its UTF-8 bytes.  Of equally probable
     cuts, the one with fewer pieces counts.  The list is reused for the next word.
+    ``endings`` comes from `with_endings`.
     """
-    longest = max(map(len, scores))
     path, before = [(0.0, 0, 0)], ""
     for word in sorted(set(words)):
         shared = 0
@@ -61,12 +69,14 @@ def best_cuts(words: Iterable[str], scores: dict[str, float]
         del path[shared + 1:]
         for end in range(shared + 1, len(word) + 1):
             best, fewest, last = -math.inf, 0, 0
-            for start in range(max(0, end - longest), end):
-                score = scores.get(word[start:end])
-                if score is not None:
-                    score, pieces = path[start][0] + score, path[start][1] + 1
-                    if score > best or score == best and pieces < fewest:
-                        best, fewest, last = score, pieces, start
+            for start in range(end - 1, -1, -1):
+                score = endings.get(word[start:end])
+                if score is None:
+                    break
+                reached, pieces, _ = path[start]
+                score += reached
+                if score > best or score == best and pieces + 1 < fewest:
+                    best, fewest, last = score, pieces + 1, start
             if word[end - 1] not in scores:
                 octets = _bytes_of(word[end - 1])
                 score = path[end - 1][0] + sum(map(scores.__getitem__, octets))
@@ -77,9 +87,10 @@ def best_cuts(words: Iterable[str], scores: dict[str, float]
         before = word
 
 
-def count_pieces(words: Iterable[str], scores: dict[str, float]) -> dict[str, int]:
+def count_pieces(words: Iterable[str], scores: dict[str, float],
+                 endings: dict[str, float] | None = None) -> dict[str, int]:
     """Number of pieces in the most probable cut of each word."""
-    return {word: path[-1][1] for word, path in best_cuts(words, scores)}
+    return {word: path[-1][1] for word, path in best_cuts(words, scores, endings or with_endings(scores))}
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,10 +117,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 def _count_uses(batches: Iterator[pa.RecordBatch], scores: dict[str, float]) -> Iterator[pa.RecordBatch]:
     """Uses of each piece in the best cuts of all words; under no piece, their log-likelihood."""
-    uses: Counter[str | None] = Counter()
+    endings, uses = with_endings(scores), Counter()
     for batch in batches:
         counts = {WORD_START + word.decode(): n for word, n in zip(*(c.to_pylist() for c in batch.columns))}
-        for word, path in best_cuts(counts, scores):
+        for word, path in best_cuts(counts, scores, endings):
             n, end = counts[word], len(word)
             uses[None] += n * path[end][0]
             while end:
@@ -140,13 +151,13 @@ def fit_scores(words: DataFrame, model_path: str, rounds: int = 4) -> tuple[dict
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch], scores: dict[str, float]) -> Iterator[pa.RecordBatch]:
-    known: dict[bytes, int] = {}
+    endings, known = with_endings(scores), {}
     for batch in small_batches(batches):
         texts = [t.as_py().split() for t in batch.column("text")]
         if len(known) > CACHE_WORDS:
             known = {}
         new = {WORD_START + w.decode(): w for words in texts for w in set(words) if w not in known}
-        known.update((new[word], n) for word, n in count_pieces(new, scores).items())
+        known.update((new[word], n) for word, n in count_pieces(new, scores, endings).items())
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(map(len, texts), pa.int64()),
              pa.array((sum(map(known.__getitem__, words)) for words in texts), pa.int64())],
