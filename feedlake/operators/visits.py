@@ -107,3 +107,50 @@ def last_touch(sessions: DataFrame) -> DataFrame:
                 (F.coalesce(F.sum(F.when(F.col(kind), F.col("micros"))), F.lit(0)) / F.lit(1_000_000.0))
                 .alias(f"{kind}_revenue")]
     return own.unionByName(credited).groupBy("channelGrouping").agg(*totals("credited"), *totals("own"))
+
+
+def retention(sessions: DataFrame) -> DataFrame:
+    """How many of each month's new visitors have a session, and buy, in each month since.
+
+    A visitor is new in the month of its first session.  Months are those of ``date``
+    that occur in the table.  Sessions without a visitor or a date are left out.
+    """
+    month = F.left("date", F.lit(6))
+    known = sessions.where(F.col("fullVisitorId").isNotNull() & F.col("date").isNotNull())
+    active = (known.groupBy("fullVisitorId", month.alias("month"))
+                   .agg(F.max(F.col("totals.transactions").isNotNull()).alias("bought")))
+    first = F.min("month").over(Window.partitionBy("fullVisitorId"))
+    seen = (active.withColumn("cohort", first).groupBy("cohort", "month")
+                  .agg(F.count(F.lit(1)).alias("returned"), F.count_if("bought").alias("buyers")))
+    months = known.agg(F.array_sort(F.collect_set(month))).scalar()
+    cohorts = (seen.where(F.col("cohort") == F.col("month")).select("cohort", F.col("returned").alias("visitors"))
+                   .withColumn("month", F.explode(months)).where(F.col("month") >= F.col("cohort")))
+    returned, buyers = (F.coalesce(c, F.lit(0)) for c in ("returned", "buyers"))
+    return (cohorts.join(seen, ["cohort", "month"], "left")
+                   .select("cohort", "month", "visitors", returned.alias("returned"), buyers.alias("buyers"),
+                           (returned / F.col("visitors")).alias("retention")))
+
+
+def viewed_together(hits: DataFrame, folder: str = "/product/") -> DataFrame:
+    """Pairs of products seen in the same session, in both directions, with how much more
+    often than by chance (``lift``).
+
+    A product is a page below ``folder`` without its query string.  Each pair of a session is
+    made once, in one direction, and counted before it is turned round.
+    """
+    views = (hits.where((F.col("type") == "PAGE") & F.col("pagePath").startswith(folder))
+                 .select(*SESSION, F.substring_index("pagePath", "?", 1).alias("product")).distinct())
+    others = views.withColumnRenamed("product", "other")
+    pairs = (views.join(others, SESSION).where(F.col("product") < F.col("other"))
+                  .groupBy("product", "other").agg(F.count(F.lit(1)).alias("sessions")))
+    viewers = views.groupBy("product").agg(F.count(F.lit(1)).alias("viewers"))
+    all_sessions = views.select(*SESSION).distinct().agg(F.count(F.lit(1))).scalar()
+    counted = (pairs.join(viewers, "product")
+                    .join(viewers.select(F.col("product").alias("other"), F.col("viewers").alias("other_viewers")), "other")
+                    .withColumn("lift", F.col("sessions") * all_sessions / (F.col("viewers") * F.col("other_viewers"))))
+    ways = F.array(F.struct("product", "other", "viewers"),
+                   F.struct(F.col("other").alias("product"), F.col("product").alias("other"),
+                            F.col("other_viewers").alias("viewers")))
+    return (counted.select(F.explode(ways).alias("way"), "sessions", "lift")
+                   .select("way.product", "way.other", "sessions", (F.col("sessions") / F.col("way.viewers")).alias("share"),
+                           "lift"))

@@ -1,4 +1,5 @@
-"""Jobs that rewrite the stores: packing the object archive, erasing an author."""
+"""Jobs that rewrite the stores: packing the object archive, erasing an author, replacing
+people by invented ones."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.config import named_folder, run_folder, use_utc
+from feedlake.operators import stand_ins
 from feedlake.operators.erasure import marked_payloads, marked_posts
 from feedlake.sinks.bundles import plan_bundles, read_bundled, write_bundles
 from feedlake.sinks.versions import latest, publish
@@ -72,3 +74,26 @@ def erase_author_posts(spark: SparkSession, root: str, author_id: str = "quillpr
     """Erases one author's posts from the post table, the stored topic and the object archive
     in new copies of the tables, and returns what was removed."""
     return erase_author(spark, root, run_folder(spark, "erasure"), author_id)
+
+
+def pseudonymize_posts(spark: SparkSession, root: str, name: str = "shared-posts") -> DataFrame:
+    """The post table with invented names for the people in it.
+
+    The names and their stand-ins are kept in a folder of their own below the checkpoint
+    folder; another run under this ``name`` gives known people the same stand-ins.  Keep
+    that folder from those who get the result.
+    """
+    use_utc(spark)
+    place = named_folder(spark, "stand-ins", root, name)
+    posts = read_table(spark, root, "posts")
+    last = latest(spark, f"{place}/log")
+    known = (spark.read.parquet(last["folder"]) if last else spark.createDataFrame([], stand_ins.STAND_INS_DDL))
+    new = stand_ins.people_in(posts).join(known, ["kind", "value"], "left_anti")
+    dealt = {r["kind"]: r["count"] for r in known.groupBy("kind").count().collect()}
+    folder = f"{place}/{uuid.uuid4().hex}"
+    every = known
+    for kind in (stand_ins.PERSONS, stand_ins.USERS):
+        every = every.unionByName(stand_ins.deal_stand_ins(new, kind, dealt.get(kind, 0)))
+    every.write.parquet(folder)
+    publish(spark, f"{place}/log", folder)
+    return stand_ins.with_stand_ins(posts, spark.read.parquet(folder))

@@ -127,6 +127,16 @@ def last_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
     return visits.last_touch(_sessions(spark, root))
 
 
+def visitor_retention_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each month's new visitors come back and buy in the months after."""
+    return visits.retention(_sessions(spark, root))
+
+
+def products_viewed_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products that visitors look at in the same session."""
+    return visits.viewed_together(read_table(spark, root, "session_hits"))
+
+
 # --- purchase model ----------------------------------------------------------------
 
 def train_purchase_model(sessions: DataFrame, model_root: str, name: str = MODEL_NAME,
@@ -365,3 +375,28 @@ FROM (SELECT credited AS channelGrouping, 1 AS c, 0 AS o, revenue FROM credit
       UNION ALL SELECT own, 0, 1, revenue FROM credit)
 GROUP BY ALL
 """
+
+RETENTION_SQL = """
+WITH active AS (SELECT fullVisitorId, left(date, 6) AS month, bool_or(totals.transactions IS NOT NULL) AS bought
+                FROM web_sessions GROUP BY ALL),
+cohorts AS (SELECT fullVisitorId, min(month) AS cohort FROM active GROUP BY ALL),
+sizes AS (SELECT cohort, count(*)::BIGINT AS visitors FROM cohorts GROUP BY ALL),
+months AS (SELECT DISTINCT month FROM active)
+SELECT s.cohort, m.month, s.visitors, count(a.fullVisitorId)::BIGINT AS returned,
+       count(a.fullVisitorId) FILTER (WHERE a.bought)::BIGINT AS buyers, returned / s.visitors AS retention
+FROM sizes s JOIN months m ON m.month >= s.cohort JOIN cohorts c ON c.cohort = s.cohort
+     LEFT JOIN active a ON a.fullVisitorId = c.fullVisitorId AND a.month = m.month
+GROUP BY s.cohort, m.month, s.visitors
+"""
+
+VIEWED_TOGETHER_SQL = """
+WITH views AS (SELECT DISTINCT fullVisitorId, visitId, split_part(pagePath, '?', 1) AS product
+               FROM session_hits WHERE type = 'PAGE' AND pagePath LIKE '/product/%'),
+total AS (SELECT count(*) AS n FROM (SELECT DISTINCT fullVisitorId, visitId FROM views)),
+viewers AS (SELECT product, count(*) AS n FROM views GROUP BY ALL),
+pairs AS (SELECT a.product, b.product AS other, count(*)::BIGINT AS sessions
+          FROM views a JOIN views b USING (fullVisitorId, visitId) WHERE a.product <> b.product GROUP BY ALL)
+SELECT p.product, p.other, p.sessions, p.sessions / v.n AS share,
+       p.sessions * (SELECT n FROM total) / (v.n * o.n) AS lift
+FROM pairs p JOIN viewers v ON v.product = p.product JOIN viewers o ON o.product = p.other
+"""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from feedlake.config import ensure_rdd_checkpoint_dir, run_folder, use_utc
 from feedlake.functions.payloads import base64_ok
 from feedlake.functions.posts import parse_posts
-from feedlake.functions.windows import BATCH_PARTS, hour_start, part_of, shard_of, window_end, window_start
+from feedlake.functions.windows import (BATCH_BYTES, MESSAGE_BYTES, hour_start, part_of, shard_of, window_end,
+                                        window_start)
 from feedlake.operators import archive as arc
 from feedlake.operators import topic as ops
 from feedlake.schemas import POST_COLUMNS
@@ -117,12 +118,13 @@ def late_message_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_shard_batches(spark: SparkSession, root: str, seconds: int = 60, shards: int = 5,
-                         parts: int = BATCH_PARTS) -> DataFrame:
+                         parts: int = 1, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Each (window, shard, part) batch of (publish_time, body) pairs.
 
-    ``shards`` spreads a window over several files by message id, as the
-    windowed writer does, and ``parts`` cuts each shard into batches, so a busy
-    window never lands whole in one task.  Bodies that are not UTF-8 go to rejects.
+    ``shards`` spreads a window over several files by message id, as the windowed writer
+    does.  A shard is cut into as many parts of about ``batch_bytes`` as its messages
+    fill, and at least ``parts``, so rows stay small however busy a window is.  Bodies
+    that are not UTF-8 go to rejects.
     """
     messages = _messages(spark, root)
     body = F.try_validate_utf8(F.col("data").cast("string"))
@@ -131,9 +133,11 @@ def window_shard_batches(spark: SparkSession, root: str, seconds: int = 60, shar
     keyed = (messages.where(body.isNotNull())
                      .select(window_start(F.col("publish_time"), seconds).alias("window_start"),
                              shard_of(F.col("message_id"), shards).alias("shard"),
-                             part_of(F.col("message_id"), parts).alias("part"),
-                             "publish_time", body.alias("body")))
-    return (keyed.groupBy("window_start", "shard", "part")
+                             "message_id", "publish_time", body.alias("body")))
+    filled = F.sum(F.octet_length("body") + MESSAGE_BYTES) / batch_bytes
+    sizes = keyed.groupBy("window_start", "shard").agg(F.greatest(F.ceil(filled), F.lit(parts)).alias("parts"))
+    return (keyed.join(sizes, ["window_start", "shard"])
+                  .groupBy("window_start", "shard", part_of(F.col("message_id"), F.col("parts")).alias("part"))
                   .agg(F.sort_array(F.collect_list(F.struct("publish_time", "body")))
                        .alias("messages"))
                   .select("window_start", window_end(F.col("window_start"), seconds)

@@ -42,6 +42,8 @@ CASES = [
     (sessions.session_paths, sessions.SESSION_PATHS_SQL),
     (sessions.purchase_funnel_by_channel, sessions.FUNNEL_SQL),
     (sessions.last_touch_attribution, sessions.LAST_TOUCH_SQL),
+    (sessions.visitor_retention_by_month, sessions.RETENTION_SQL),
+    (sessions.products_viewed_together, sessions.VIEWED_TOGETHER_SQL),
     (text.distinctive_words_per_path, text.DISTINCTIVE_WORDS_SQL),
     (topic.decode_payloads, topic.DECODE_PAYLOADS_SQL),
     (topic.stream_messages_to_text, streams.MESSAGES_TO_TEXT_SQL),
@@ -77,6 +79,8 @@ def test_query_matches_sql(spark, duck, root, query, sql):
     (sessions.session_paths, sessions.SESSION_PATHS_SQL),
     (sessions.purchase_funnel_by_channel, sessions.FUNNEL_SQL),
     (sessions.last_touch_attribution, sessions.LAST_TOUCH_SQL),
+    (sessions.visitor_retention_by_month, sessions.RETENTION_SQL),
+    (sessions.products_viewed_together, sessions.VIEWED_TOGETHER_SQL),
     (text.distinctive_words_per_path, text.DISTINCTIVE_WORDS_SQL),
     (topic.decode_payloads, topic.DECODE_PAYLOADS_SQL),
     (topic.unwrap_push_events, topic.UNWRAP_PUSH_EVENTS_SQL),

@@ -126,3 +126,13 @@ def test_kafka_records_become_envelopes(spark):
     assert (row["message_id"], row["publish_time"], bytes(row["data"])) == \
         ("2:41", at(0, 0, 1), b"body")
     assert [(a["key"], a["value"]) for a in row["attributes"]] == [("format", "json")]
+
+
+def test_batches_of_a_busy_window_stay_small(spark, scratch):
+    start = dt.datetime(2024, 3, 1)
+    rows = [(str(i), start, b"x" * 68) for i in range(5000)] + [("q", start + dt.timedelta(minutes=1), b"quiet")]
+    envelopes(spark, rows).write.parquet(f"{scratch}/topic_messages.parquet")
+    found = window_shard_batches(spark, scratch, batch_bytes=10_000).collect()
+    assert sum(r["n"] for r in found) == 5001
+    assert max(r["n"] for r in found) <= 150                                      # about 100 of 100 bytes each
+    assert [(r["part"], r["messages"][0]["body"]) for r in found if r["window_start"] != start] == [(0, "quiet")]
