@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.config import named_folder, run_folder, use_utc
 from feedlake.operators import model as m
 from feedlake.operators import sessions as ops
-from feedlake.operators import visits
+from feedlake.operators import segments, visits
 from feedlake.schemas import SESSION_DDL
+from feedlake.sinks.versions import latest, publish
 from feedlake.sources.tables import read_table, table_path
 
 MODEL_NAME = "sample_model"
@@ -137,6 +140,24 @@ def products_viewed_together(spark: SparkSession, root: str) -> DataFrame:
     return visits.viewed_together(read_table(spark, root, "session_hits"))
 
 
+def visitor_segments(spark: SparkSession, root: str, k: int = 5, name: str = "visitor-segments") -> DataFrame:
+    """Every visitor's totals and segment.  The segments are saved under ``name`` in place of
+    earlier ones; `assign_segments` sorts other visitors into them."""
+    totals = f"{run_folder(spark, 'visitors')}/totals"
+    segments.visitor_totals(_sessions(spark, root)).write.parquet(totals)
+    visitors = spark.read.parquet(totals)
+    place = named_folder(spark, "segments", root, name)
+    folder = f"{place}/{uuid.uuid4().hex}"
+    segments.find_segments(visitors, k).write.parquet(folder)
+    publish(spark, f"{place}/log", folder)
+    return assign_segments(spark, visitors, place)
+
+
+def assign_segments(spark: SparkSession, visitors: DataFrame, place: str) -> DataFrame:
+    """``visitors`` (see `segments.visitor_totals`) with their segment among those last saved at ``place``."""
+    return segments.with_segment(visitors, spark.read.parquet(latest(spark, f"{place}/log")["folder"]).collect())
+
+
 # --- purchase model ----------------------------------------------------------------
 
 def train_purchase_model(sessions: DataFrame, model_root: str, name: str = MODEL_NAME,
