@@ -18,23 +18,30 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.config import ensure_rdd_checkpoint_dir
-from feedlake.llm.texts import saved, shuffles_freed
+from feedlake.llm.texts import saved, shuffles_freed, small_batches
 
 SEED_WORDS = 5
 WINDOW = 5
 GAP_COST = 0.05
 EDIT_COST = 3
 MOST_LOSS = 12
+#: Better chains of two texts that take in others inside their range.
+MOST_WIDE = 8
+#: Marks keys of all words of a passage, in place of the words to its last seed.
+WHOLE = 0xFFFFFFFF
+#: Bytes of text whose words are hashed and compared together.
+TOGETHER = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 
-_KEYS = "key long, doc_id long, text_hash long, word int, span int"
+_KEYS = "key long, doc_id long, text_hash long, place long"
 _CHAINS = ("doc_id long, text_hash long, begin int, end int, "
-           "other_id long, other_hash long, other_begin int, other_end int, anchors array<int>")
+           "other_id long, other_hash long, other_begin int, other_end int, chains array<array<int>>")
 _ALIGNED = ("doc_id long, text_hash long, other_id long, other_hash long, start int, end int, first_start int, "
             "first_end int, similarity double")
 _PIECES = "doc_id long, text_hash long, begin int, end int, text binary"
@@ -48,7 +55,7 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
 
 def _run_hashes(codes: np.ndarray, words: int) -> np.ndarray:
     """A hash of every run of so many words."""
-    n = len(codes) - words + 1
+    n = max(len(codes) - words + 1, 0)
     runs = np.zeros(n, np.uint64)
     for at in range(words):
         runs += codes[at:at + n] * np.uint64(pow(BASE, at, 1 << 64))
@@ -57,7 +64,7 @@ def _run_hashes(codes: np.ndarray, words: int) -> np.ndarray:
 
 def _arrow_schema(columns: str) -> pa.Schema:
     kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary(),
-             "array<int>": pa.list_(pa.int32())}
+             "array<array<int>>": pa.list_(pa.list_(pa.int32()))}
     return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, columns.split(", "))])
 
 
@@ -66,19 +73,34 @@ def _batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-def _word_codes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in a row, and where each text ends."""
+    codes = [np.empty(0, np.uint64)]
+    for text in texts:
+        words = text.as_py().split()
+        codes.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+    return np.concatenate(codes), np.cumsum([len(c) for c in codes[1:]], dtype=np.int64)
 
 
-def pick_seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first words of the seeds of a text: the least of every window."""
-    n = len(codes) - SEED_WORDS + 1
-    if n <= 0:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    seeds = _run_hashes(codes, SEED_WORDS)
-    window = min(WINDOW, n)
-    views = np.lib.stride_tricks.sliding_window_view(seeds, window)
-    places = views.argmin(axis=1) + np.arange(len(views))
+def _starts(ends: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], ends])[:-1]
+
+
+def _counted(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many numbers from each start on."""
+    return np.repeat(starts - _starts(np.cumsum(counts)), counts) + np.arange(counts.sum())
+
+
+def pick_seeds(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first words of the seeds of texts in a row: the least of every window."""
+    seeds, starts, stops = _run_hashes(codes, SEED_WORDS), _starts(ends), ends - SEED_WORDS + 1
+    windows = np.maximum(stops - starts - WINDOW + 1, stops > starts)
+    first, last = _counted(starts, windows), np.repeat(stops - 1, windows)
+    places, least = first.copy(), seeds[first]
+    for step in range(1, WINDOW):
+        there = np.minimum(first + step, last)
+        less = seeds[there] < least
+        places[less], least = there[less], np.minimum(least, seeds[there])
     # The place of the least never moves back, so equal ones are neighbours.
     places = places[np.diff(places, prepend=-1) > 0]
     return seeds[places], places
@@ -86,89 +108,134 @@ def pick_seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct seeds of every text."""
-    for batch in batches:
-        seeds = [np.unique(pick_seeds(_word_codes(text.as_py().split()))[0]) for text in batch.column("text")]
-        ids = np.repeat(batch.column("doc_id").to_numpy(), np.fromiter(map(len, seeds), np.int64, len(seeds)))
-        hashes = np.concatenate([np.empty(0, np.uint64), *seeds]).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ids, pa.int64())], ["seed", "doc_id"])
-
-
-def text_keys(codes: np.ndarray, shared: np.ndarray, common: np.ndarray, min_words: int
+    for batch in small_batches(batches, max_bytes=TOGETHER):
+        codes, ends = _word_codes(batch.column("text"))
+        seeds, places = pick_seeds(codes, ends)
+        text = np.searchsorted(ends, places, "right")
+        order = np.lexsort((seeds, text))
+        seeds, text = seeds[order], text[order]
+        new = np.ones(len(seeds), bool)
+        new[1:] = (seeds[1:] != seeds[:-1]) | (text[1:] != text[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(seeds[new].view(np.int64)),
+                                          pa.array(batch.column("doc_id").to_numpy()[text[new]], pa.int64())],
+                                         ["seed", "doc_id"])
+
+
+def text_keys(codes: np.ndarray, ends: np.ndarray, shared: tuple[np.ndarray, np.ndarray],
+              common: tuple[np.ndarray, np.ndarray], min_words: int
               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of a text, their first words and the words from there to their last seed.
+    """Keys of texts in a row, their first words and the words from there to their last seed
+    (``WHOLE`` for passages).
 
     ``shared`` are the seeds that other texts have as well, ``common`` those that
-    at least two others have.  Passages of ``min_words`` words are keys wherever
+    at least two others have, each with the numbers of the texts that they belong to.
+    Passages of ``min_words`` words are keys wherever
     their seeds are all shared.  Each common seed makes two keys with others that follow
     within ``min_words``, chosen by hash so that texts with small changes agree.
     """
-    seeds, places = pick_seeds(codes)
-    known = np.isin(seeds, shared)
+    seeds, places = pick_seeds(codes, ends)
+    text = np.searchsorted(ends, places, "right")
+
+    def among(wanted: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        return np.isin(seeds + _mixed(text.astype(np.uint64)), wanted[0] + _mixed(wanted[1].astype(np.uint64)))
+
+    known = among(shared)
     found = [(seeds[known], places[known], np.zeros(known.sum(), np.int64))]
-    n, reach = len(codes) - min_words + 1, min_words - SEED_WORDS
-    if n > 0:
-        # Seeds nearer to the ends of a passage may be picked for the words around it.
-        lone = np.zeros(len(codes) + 1, np.int64)
-        lone[places[~known] + 1] = 1
-        before = np.cumsum(lone)
-        first = np.arange(n) + WINDOW - 1
-        last = np.maximum(np.arange(n) + reach - WINDOW + 2, first)
-        whole = np.flatnonzero(before[np.minimum(last, len(codes))] == before[np.minimum(first, len(codes))])
-        if len(whole):
-            found.append((~_run_hashes(codes, min_words)[whole], whole, np.full(len(whole), reach)))
-    often = np.isin(seeds, common)
+    reach = min_words - SEED_WORDS
+    # Seeds nearer to the ends of a passage may be picked for the words around it.
+    lone = np.zeros(len(codes) + 1, np.int64)
+    lone[places[~known] + 1] = 1
+    before = np.cumsum(lone)
+    counts = np.maximum(ends - _starts(ends) - min_words + 1, 0)
+    start, end = _counted(_starts(ends), counts), np.repeat(ends, counts)
+    first = start + WINDOW - 1
+    last = np.maximum(start + reach - WINDOW + 2, first)
+    whole = start[before[np.minimum(last, end)] == before[np.minimum(first, end)]]
+    found.append((~_run_hashes(codes, min_words)[whole], whole, np.full(len(whole), WHOLE)))
+
+    often = among(common)
     seeds, places = seeds[often], places[often]
-    for salt in (3, 5):
-        ranks = _mixed(seeds * np.uint64(salt))
-        least, partner = np.full(len(seeds), np.iinfo(np.uint64).max), np.full(len(seeds), -1)
-        for step in range(1, min(reach + 1, len(seeds))):
-            here = np.flatnonzero((places[step:] - places[:-step] <= reach) & (ranks[step:] < least[:-step]))
-            least[here], partner[here] = ranks[here + step], here + step
-        here = np.flatnonzero(partner >= 0)
-        there = partner[here]
+    apart = places + text[often] * min_words  # seeds of different texts are out of reach
+    ranks = [_mixed(seeds * np.uint64(salt)) for salt in (3, 5)]
+    least = [np.full(len(seeds), np.iinfo(np.uint64).max) for _ in ranks]
+    partner = [np.full(len(seeds), -1) for _ in ranks]
+    for step in range(1, len(seeds)):
+        near = np.flatnonzero(apart[step:] - apart[:-step] <= reach)
+        if not len(near):
+            break
+        for rank, low, other in zip(ranks, least, partner):
+            here = near[rank[near + step] < low[near]]
+            low[here], other[here] = rank[here + step], here + step
+    for other in partner:
+        here = np.flatnonzero(other >= 0)
+        there = other[here]
         found.append((_mixed(seeds[here] * np.uint64(7) + seeds[there]), places[here], places[there] - places[here]))
     keys, words, spans = (np.concatenate(c) for c in zip(*found))
     return keys, words, spans
 
 
+def _listed(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values and the numbers of their lists."""
+    return (lists.flatten().to_numpy().view(np.uint64),
+            np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy()))
+
+
 def _key_batches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    schema = _arrow_schema(_KEYS)
-    for batch in batches:
-        columns = [[np.empty(0, np.int64)] for _ in schema]
-        for doc_id, text_hash, text, shared, common in zip(*(batch.column(c) for c in (
-                "doc_id", "text_hash", "text", "shared", "common"))):
-            shared, common = (x.values.to_numpy().view(np.uint64) for x in (shared, common))
-            keys, words, spans = text_keys(_word_codes(text.as_py().split()), shared, common, min_words)
-            for column, values in zip(columns, (keys.view(np.int64), np.full(len(keys), doc_id.as_py()),
-                                                np.full(len(keys), text_hash.as_py()), words, spans)):
-                column.append(values)
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), f.type) for c, f in zip(columns, schema)],
-                                         schema=schema)
+    """The keys of every text; ``place`` is the first word and, in the low 32 bits, the span."""
+    for batch in small_batches(batches, max_bytes=TOGETHER):
+        codes, ends = _word_codes(batch.column("text"))
+        keys, words, spans = text_keys(codes, ends, _listed(batch.column("shared")), _listed(batch.column("common")),
+                                       min_words)
+        text = np.searchsorted(ends, words, "right")
+        order = np.argsort(text, kind="stable")  # rows of one text together are stored in less space
+        keys, words, spans, text = keys[order], words[order], spans[order], text[order]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys.view(np.int64)), *(pa.array(batch.column(c).to_numpy()[text]) for c in ("doc_id", "text_hash")),
+             pa.array((words - _starts(ends)[text]) << 32 | spans)], schema=_arrow_schema(_KEYS))
+
+
+def exact_stretches(here: np.ndarray, there: np.ndarray, pair: np.ndarray
+                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pair of texts, word here, word there and words of the stretches that matched seeds make up."""
+    order = np.lexsort((there, here, pair))
+    here, there, pair = here[order], there[order], pair[order]
+    new = (np.diff(here, prepend=-1) != 0) | (np.diff(there, prepend=-1) != 0) | (np.diff(pair, prepend=-1) != 0)
+    here, there, pair = here[new], there[new], pair[new]
+    # Matches that overlap or touch on one diagonal are one exact stretch.
+    steps = np.diff(here)
+    breaks = np.flatnonzero((steps != np.diff(there)) | (steps > SEED_WORDS) | (np.diff(pair) != 0)) + 1
+    first = np.concatenate([np.zeros(min(len(here), 1), np.int64), breaks])
+    words = here[np.append(first[1:], len(here))[:len(first)] - 1] - here[first] + SEED_WORDS
+    return pair[first], here[first], there[first], words
 
 
 def chain_matches(here: np.ndarray, there: np.ndarray) -> list[list[tuple[int, int, int]]]:
-    """Chains of (word here, word there, words) that rise in both texts, best first.
+    """Chains of (word here, word there, words) that rise in both texts, best first."""
+    _, *blocks = exact_stretches(here, there, np.zeros(len(here), np.int64))
+    return chain_stretches(list(zip(*(b.tolist() for b in blocks))))
+
+
+def chain_stretches(blocks: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
+    """Chains of exact stretches, which are sorted, best first.
 
     A chain's score is its matched words less ``GAP_COST`` for each word skipped on
     either side.  That cost splits into a part of each end, so the best
     predecessor is the maximum over a prefix of a Fenwick tree.
     """
-    order = np.lexsort((there, here))
-    here, there = here[order], there[order]
-    # Matches that overlap or touch on one diagonal are one exact stretch.
-    breaks = np.flatnonzero((np.diff(here) != np.diff(there)) | (np.diff(here) > SEED_WORDS)) + 1
-    first, last = np.concatenate([[0], breaks]), np.concatenate([breaks, [len(here)]]) - 1
-    blocks = list(zip(here[first].tolist(), there[first].tolist(),
-                      (here[last] - here[first] + SEED_WORDS).tolist()))
+    if len(blocks) == 1:
+        return [blocks]
     ends = sorted({b + n for _, b, n in blocks})
     tree: list[tuple[float, int]] = [(0.0, -1)] * (len(ends) + 1)
     scores, before, waiting = [], [], sorted(range(len(blocks)), key=lambda i: blocks[i][0] + blocks[i][2])
     done = 0
     for i, (a, b, n) in enumerate(blocks):
-        while done < len(waiting) and sum(blocks[waiting[done]][::2]) <= a:
+        while done < len(waiting):
             j = waiting[done]
-            gain = scores[j] + GAP_COST * (sum(blocks[j][::2]) + sum(blocks[j][1:]))
-            at = bisect_left(ends, sum(blocks[j][1:])) + 1
+            c, d, m = blocks[j]
+            if c + m > a:
+                break
+            gain = scores[j] + GAP_COST * (c + m + d + m)
+            at = bisect_left(ends, d + m) + 1
             while at < len(tree):
                 tree[at] = max(tree[at], (gain, j))
                 at += at & -at
@@ -203,25 +270,48 @@ def _near_parts(chain: list[tuple[int, int, int]], most: int) -> Iterator[list[t
 
 
 def _chain_batches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Chains of two separate seeds and more, with the range of words to align."""
-    schema, margin = _arrow_schema(_CHAINS), min_words + WINDOW
+    """Chains of two separate seeds and more, with the range of words to align.
+
+    Chains inside the range of a better one come in its row.
+    """
+    schema, margin, reach = _arrow_schema(_CHAINS), min_words + WINDOW, min_words - SEED_WORDS
     for batch in batches:
+        matches = batch.column("matches")
+        pair = np.repeat(np.arange(len(matches)), pc.list_value_length(matches).to_numpy())
+        places = [c.to_numpy() for c in matches.flatten().flatten()]
+        a, b = (p >> 32 for p in places)
+        span, other_span = (p & 0xFFFFFFFF for p in places)
+        # A passage is one stretch; those that begin a word later need no more seeds inside.
+        whole = np.flatnonzero(span == WHOLE)
+        span[whole] = other_span[whole] = reach
+        whole = whole[np.lexsort((a[whole], a[whole] - b[whole], pair[whole]))]
+        steps = [np.diff(x[whole], prepend=-2) for x in (pair, a, b)]
+        whole = whole[(steps[0] != 0) | (steps[1] > 1) | (steps[1] != steps[2])]
+        inside = np.arange(0, reach, SEED_WORDS)
+        here, there = (np.concatenate([x, x + s, np.add.outer(x[whole], inside).ravel()])
+                       for x, s in ((a, span), (b, other_span)))
+        pair, *blocks = exact_stretches(here, there, np.concatenate([pair, pair, np.repeat(pair[whole], len(inside))]))
+        blocks = list(zip(*(x.tolist() for x in blocks)))
+        starts = np.flatnonzero(np.diff(pair, prepend=-1)).tolist()
+        ids = [batch.column(c).to_pylist() for c in ("doc_id", "text_hash", "other_id", "other_hash")]
         rows = []
-        for row in batch.to_pylist():
-            pairs = set()
-            for m in row["matches"]:
-                a, b, span, other_span = m["word"], m["other_word"], m["span"], m["other_span"]
-                pairs |= {(a, b), (a + span, b + other_span)}
-                if span == other_span == min_words - SEED_WORDS and (a - 1, b - 1) not in pairs:
-                    pairs.update((a + i, b + i) for i in range(0, span, SEED_WORDS))
-            places = np.array(list(pairs), np.int64)
-            for chain in chain_matches(places[:, 0], places[:, 1]):
+        for start, end in zip(starts, [*starts[1:], len(blocks)]):
+            doc_id, text_hash, other_id, other_hash = (c[pair[start]] for c in ids)
+            wide: list[tuple[list[int], list[list[int]]]] = []
+            for chain in chain_stretches(blocks[start:end]):
                 for part in _near_parts(chain, min_words):
                     (a, b, _), (c, d, n) = part[0], part[-1]
                     if max(c - a, d - b) + n >= 2 * SEED_WORDS:
-                        rows.append((row["doc_id"], row["text_hash"], max(a - margin, 0), c + n + margin,
-                                     row["other_id"], row["other_hash"], max(b - margin, 0), d + n + margin,
-                                     [x for block in part for x in block]))
+                        place = [max(a - margin, 0), c + n + margin, max(b - margin, 0), d + n + margin]
+                        values = place + [x for block in part for x in block]
+                        for (begin, stop, other_begin, other_stop), inner in wide[:MOST_WIDE]:
+                            if (begin <= place[0] and place[1] <= stop
+                                    and other_begin <= place[2] and place[3] <= other_stop):
+                                inner.append(values)
+                                break
+                        else:
+                            wide.append((place, [values]))
+            rows += [(doc_id, text_hash, *place[:2], other_id, other_hash, *place[2:], chains) for place, chains in wide]
         yield _batch_of(rows, schema)
 
 
@@ -255,31 +345,40 @@ def extend(a: list[bytes], b: list[bytes]) -> list[tuple[int, int, int, int]]:
     Goes on past edits as long as the words gained outweigh ``EDIT_COST`` for each,
     and gives up ``MOST_LOSS`` below the best.
     """
-    def equal(x: int, y: int) -> int:
-        n = 0
-        while x + n < len(a) and y + n < len(b) and a[x + n] == b[y + n]:
-            n += 1
-        return n
-
-    n = equal(0, 0)
+    n, most, other_most = 0, len(a), len(b)
+    while n < most and n < other_most and a[n] == b[n]:
+        n += 1
     best, best_path = n, ((0, 0, n, 0), None) if n else None
-    front, wrong = {0: (n, best_path)}, 0
+    # The furthest word in a on each diagonal from the lowest on, and the stretches up to it.
+    nowhere = (-2, None)
+    lowest, front, wrong = 0, [(n, best_path)], 0
     while front:
-        wrong, new = wrong + 1, {}
-        for d in range(min(front) - 1, max(front) + 2):
-            steps = [(front[e][0] + more, front[e][1]) for e, more in ((d, 1), (d - 1, 1), (d + 1, 0)) if e in front]
-            x, path = max(steps, key=lambda step: step[0], default=(-1, None))
-            if not 0 <= x <= len(a) or not 0 <= x - d <= len(b):
+        wrong, new = wrong + 1, []
+        before = [nowhere, nowhere, *front, nowhere, nowhere]
+        for d, (less, same, more) in enumerate(zip(before, before[1:], before[2:]), lowest - 1):
+            x, path = same[0] + 1, same[1]
+            if less[0] + 1 > x:
+                x, path = less[0] + 1, less[1]
+            if more[0] > x:
+                x, path = more
+            y = x - d
+            if not 0 <= x <= most or not 0 <= y <= other_most:
+                new.append(nowhere)
                 continue
-            n = equal(x, x - d)
-            if n:
-                path = (x, x - d, n, wrong), path
-            score = x + n - d / 2 - EDIT_COST * wrong
-            if n and score > best:
-                best, best_path = score, path
-            if score > best - MOST_LOSS:
-                new[d] = x + n, path
-        front = new
+            start = x
+            while x < most and y < other_most and a[x] == b[y]:
+                x, y = x + 1, y + 1
+            score = x - d / 2 - EDIT_COST * wrong
+            if x > start:
+                path = (start, start - d, x - start, wrong), path
+                if score > best:
+                    best, best_path = score, path
+            new.append((x, path) if score > best - MOST_LOSS else nowhere)
+        lowest -= 1
+        while new and new[-1] is nowhere:
+            new.pop()
+        cut = next((i for i, cell in enumerate(new) if cell is not nowhere), 0)
+        lowest, front = lowest + cut, new[cut:]
     stretches = []
     while best_path:
         stretches.append(best_path[0])
@@ -337,12 +436,20 @@ def _align_batches(batches: Iterator[pa.RecordBatch], min_words: int, min_simila
     for batch in batches:
         rows = []
         for r in batch.to_pylist():
-            word, other, flat = r["begin"], r["other_begin"], r["anchors"]
-            anchors = [(flat[i] - word, flat[i + 1] - other, flat[i + 2]) for i in range(0, len(flat), 3)]
-            rows += [(r["doc_id"], r["text_hash"], r["other_id"], r["other_hash"], start + word, end + word,
-                      first + other, first_end + other, similarity)
-                     for start, end, first, first_end, similarity in align(
-                         r["text"].split(), r["other_text"].split(), anchors, min_words, min_similarity)]
+            text, other_text, word, other = r["text"].split(), r["other_text"].split(), r["begin"], r["other_begin"]
+            found: list[tuple[int, int]] = []
+            for begin, end, other_begin, other_end, *flat in r["chains"]:
+                end = min(end, word + len(text))
+                # What lies inside a passage of the same texts adds nothing.
+                if any(a <= begin and end <= b and end - begin < b - a for a, b in found):
+                    continue
+                anchors = [(flat[i] - begin, flat[i + 1] - other_begin, flat[i + 2]) for i in range(0, len(flat), 3)]
+                for start, stop, first, first_stop, similarity in align(
+                        text[begin - word:end - word], other_text[other_begin - other:other_end - other], anchors,
+                        min_words, min_similarity):
+                    found.append((start + begin, stop + begin))
+                    rows.append((r["doc_id"], r["text_hash"], r["other_id"], r["other_hash"], *found[-1],
+                                 first + other_begin, first_stop + other_begin, similarity))
         yield _batch_of(rows, schema)
 
 
@@ -383,24 +490,21 @@ def shared_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
         texts = docs.filter(docs["doc_id"].isNotNull() & docs["text"].isNotNull()).select(
             F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
             F.col("text").cast("binary").alias("text"))
-        seeds = saved(texts.select("doc_id", "text").mapInArrow(_seed_batches, "seed long, doc_id long"), "seeds")
-        shared = (seeds.groupBy("seed").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
-                                            F.count("*").alias("texts"))
-                       .filter("first_id < last_id").selectExpr("seed", "texts > 2 AS common")
-                       .checkpoint())  # else the join keeps the grouping's partitions and cannot split a hot seed
-        known = seeds.join(shared, "seed").groupBy("doc_id").agg(
-            F.collect_list("seed").alias("shared"), F.expr("collect_list(IF(common, seed, NULL))").alias("common"))
+        seeds = texts.select("doc_id", "text").mapInArrow(_seed_batches, "seed long, doc_id long")
+        same = Window.partitionBy("seed")
+        known = (seeds.select("*", F.min("doc_id").over(same).alias("first_id"), F.max("doc_id").over(same).alias("last_id"),
+                              F.count("*").over(same).alias("texts"))
+                      .filter("first_id < last_id").groupBy("doc_id")
+                      .agg(F.collect_list("seed").alias("shared"),
+                           F.expr("collect_list(IF(texts > 2, seed, NULL))").alias("common")))
         keys = saved(texts.join(known, "doc_id").mapInArrow(partial(_key_batches, min_words=min_words), _KEYS), "keys")
-        first = (keys.groupBy("key").agg(F.min(F.struct("doc_id", "text_hash", "word", "span")).alias("first"),
-                                         F.max("doc_id").alias("last_id"))
-                     .filter("first.doc_id < last_id").select("key", "first").checkpoint())
-        chains = (keys.join(first, "key").filter("doc_id > first.doc_id")
+        first = F.min(F.struct("doc_id", "text_hash", "place")).over(Window.partitionBy("key"))
+        chains = (keys.withColumn("first", first).filter("doc_id > first.doc_id")
                   .groupBy("doc_id", "text_hash", F.col("first.doc_id").alias("other_id"),
                            F.col("first.text_hash").alias("other_hash"))
-                  .agg(F.collect_set(F.struct("word", "span", F.col("first.word").alias("other_word"),
-                                              F.col("first.span").alias("other_span"))).alias("matches"),
-                       F.expr("max(word + span) - min(word)").alias("reach"))
-                  .filter(F.col("reach") >= SEED_WORDS).drop("reach")
+                  .agg(F.collect_list(F.struct("place", F.col("first.place").alias("other_place"))).alias("matches"),
+                       F.expr("max((place >> 32) + (place & 4294967295)) - min(place >> 32)").alias("reach"))
+                  .filter(F.col("reach") >= SEED_WORDS).drop("reach")  # else a lone seed
                   .mapInArrow(partial(_chain_batches, min_words=min_words), _CHAINS).checkpoint())
         place, other = ["doc_id", "text_hash", "begin", "end"], ["other_id", "other_hash", "other_begin", "other_end"]
         wanted = (chains.select(place).unionByName(chains.select(*(F.col(o).alias(p) for o, p in zip(other, place))))

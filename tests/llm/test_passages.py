@@ -109,6 +109,21 @@ def test_passages_with_replaced_words(spark):
         assert len([i for i in found if i % 4 == kind]) >= 200 * share, similarity
 
 
+def test_similarity_counts_every_changed_word(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(0, 60, 3):
+        text = words(rng, 300)
+        changed = [w + "q" if at % 23 == 11 else w for at, w in enumerate(text)]
+        rows += [(i, " ".join(text)), (i + 1, " ".join(changed)), (i + 2, " ".join(text[:150] + changed[150:]))]
+    texts = {i: text.encode().split() for i, text in rows}
+    got = shared_passages(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in got} == {i for i in texts if i % 3}
+    for r in got:
+        here, there = texts[r["doc_id"]][r["start"]:r["end"]], texts[r["first_doc_id"]][r["first_start"]:r["first_end"]]
+        assert abs(r["similarity"] - (1 - edits(here, there) / max(len(here), len(there)))) < 1e-9
+
+
 def test_widest_keeps_every_run():
     rng = random.Random(7)
     for _ in range(200):
