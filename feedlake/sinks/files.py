@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.functions.avro_codec import avro_blocks
+from feedlake.sinks.named_objects import export_joined_files, is_mounted
+
 # Spark's built-in Avro file format, addressed by class name so that it
 # loads without the external package alias.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -22,7 +25,20 @@ def write_topic(envelopes: DataFrame, folder: str) -> None:
 
 def write_avro(df: DataFrame, folder: str, schema_json: str, records_per_file: int = 1,
                mode: str = "overwrite") -> None:
-    """Uncompressed Avro containers with the given record schema."""
+    """Uncompressed Avro containers with the given record schema, whose fields are numbers and texts.
+
+    Hadoop starts two processes for each file that it writes to a mounted folder.
+    Containers go there directly, after an empty one that tells the schema even if
+    there are no rows.
+    """
+    if is_mounted(folder) and records_per_file > 0 and mode != "ignore":
+        _write_avro(df.limit(0), folder, schema_json, records_per_file, mode)
+        export_joined_files(avro_blocks(df, schema_json, records_per_file), folder)
+    else:
+        _write_avro(df, folder, schema_json, records_per_file, mode)
+
+
+def _write_avro(df: DataFrame, folder: str, schema_json: str, records_per_file: int, mode: str) -> None:
     (df.write.format(AVRO_FORMAT).mode(mode)
        .option("avroSchema", schema_json)
        .option("compression", "uncompressed")

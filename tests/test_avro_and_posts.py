@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedlake.functions.avro_codec import AvroError, avro_first_record, avro_records, \
@@ -133,3 +134,24 @@ def test_containers_carry_the_record_schema(spark, scratch):
     types = {f["name"]: f["type"] for f in schema["fields"]}
     assert types["like_count"] == ["int", "null"] and types["created_time"] == "long"
     assert types["author"] == "string" and types["article_layer"] == "int"
+
+
+@pytest.mark.parametrize("per_file", [1, 4])
+def test_small_containers_need_no_other_files(spark, scratch, per_file):
+    numbers = [0, -1, 63, -64, 64, 2**31 - 1, -2**31, None]
+    rows = [post(i, like_count=n, content="é漢" * i) for i, n in enumerate(numbers * 5)]
+    posts = posts_df(spark, rows)
+    for _ in range(2):  # a second run replaces the first
+        encode_posts_as_avro(posts, f"{scratch}/avro", f"{scratch}/rejects", records_per_file=per_file)
+    back = read_avro(spark, f"{scratch}/avro").select(*WIRE_COLUMNS)
+    assert sorted(back.collect(), key=str) == sorted(posts.select(*wire_columns()).collect(), key=str)
+    files = os.listdir(f"{scratch}/avro")
+    counts = [len(read_container(open(f"{scratch}/avro/{f}", "rb").read())[1]) for f in files if f.endswith(".avro")]
+    assert max(counts) == per_file and sum(counts) == len(rows)
+    assert len(files) <= len(counts) + 3
+
+
+def test_no_posts_give_an_empty_table(spark, scratch):
+    encode_posts_as_avro(posts_df(spark, []), f"{scratch}/avro", f"{scratch}/rejects")
+    back = read_avro(spark, f"{scratch}/avro")
+    assert back.columns == WIRE_COLUMNS and back.count() == 0
