@@ -7,7 +7,8 @@ texts are stored in blocks.  The distinct n-grams of all blocks are joined with
 the model, order by order; each block gets back the values of its own n-grams,
 and they add up to its documents' cross-entropy.  The values of a fixed number of
 very common n-grams, which all blocks have, are sent to all tasks instead.  No task holds more than one
-block's n-grams and a piece of text, however large the model or a text is.
+block's n-grams and a piece of text, however large the model or a text is.  The
+blocks are scored part by part, so that only one part's texts are in a shuffle at a time.
 
 A document is rejected if its entropy lies outside what trusted documents of
 its language show that the model has not seen.
@@ -30,6 +31,8 @@ from feedlake.llm.texts import id_and_text, saved, shuffles_freed
 ORDER = 5
 #: Characters of text that a task looks at together, and such pieces in a block.
 PIECE_CHARS, BLOCK_PIECES = 1 << 20, 64
+#: Parts of the blocks that are scored one after the other.
+PARTS = 4
 #: Common n-grams whose values are sent to all tasks, sixteen bytes each.
 COMMON = 1 << 18
 #: Characters by which a short text's entropy is drawn to the usual one of its language.
@@ -69,15 +72,19 @@ def _code_points(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _codes(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One number for the ``ORDER`` characters that end at each place."""
-    out = np.zeros(len(ends), np.uint64)
+    out = np.zeros(max(len(points) - ORDER + 1, 0), np.uint64)
     for back in range(ORDER):
-        out += points[ends - back] * np.uint64(pow(BASE, back, 1 << 64))
-    return out
+        out += points[ORDER - 1 - back:len(points) - back] * np.uint64(pow(BASE, back, 1 << 64))
+    return out[ends - (ORDER - 1)]
 
 
 def _distinct(points: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each place the number of its n-gram; for each n-gram its code and a place where it ends."""
-    number, grams = pd.factorize(_codes(points, ends))
+    return _numbered(_codes(points, ends), ends)
+
+
+def _numbered(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    number, grams = pd.factorize(codes)
     place = np.empty(len(grams), np.int64)
     place[number] = ends
     return number, grams, place
@@ -122,7 +129,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     that is shorter by a character is a context with its back-off weight.  Below the
     highest order, an n-gram counts for the distinct characters before it.
     """
-    parts = []
+    out = None
     for length in range(ORDER, 0, -1):
         once, twice, more = _discounts(counts)
         discount = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
@@ -130,11 +137,12 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         contexts = split.groupBy("context").agg(F.sum("n").alias("total"), F.sum(discount).alias("freed"))
         shares = split.join(contexts, "context").select("gram", ((F.col("n") - discount) / F.col("total")).alias("value"))
         weights = contexts.select(F.col("context").alias("gram"), (F.col("freed") / F.col("total")).alias("value"))
-        parts += [t.select(F.lit(length).alias("length"), "gram", "value") for t in (shares, weights)]
-        counts = counts.groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+        # Each length is stored by itself, so that the shuffles of one are gone before the next.
+        part = shares.unionByName(weights).checkpoint().select(F.lit(length).alias("length"), "gram", "value")
+        out = out.unionByName(part) if out else part
+        if length > 1:
+            counts = (counts.groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+                            .checkpoint())
     return out
 
 
@@ -168,13 +176,15 @@ def _gram_codes(grams: pa.ChunkedArray) -> np.ndarray:
 
 def _gram_batches(batches: Iterator[pa.RecordBatch], common) -> Iterator[pa.RecordBatch]:
     """The n-grams of each block but the common ones, each once in a row of its pieces."""
-    current, seen = None, common.value
+    current, seen, everywhere = None, np.empty(0, np.uint64), pd.Index(common.value).unique()
     for batch in batches:
         for block, packed in zip(batch.column("block").to_pylist(), batch.column("packed")):
             if block != current:
-                current, seen = block, common.value
+                current, seen = block, np.empty(0, np.uint64)
             points, ends, _ = _code_points(_unpacked(packed).column("text").to_pylist())
-            _, codes, place = _distinct(points, ends)
+            codes = _codes(points, ends)
+            rare = everywhere.get_indexer(codes) < 0
+            _, codes, place = _numbered(codes[rare], ends[rare])
             new = ~np.isin(codes, seen)
             seen = np.concatenate([seen, codes[new]])
             yield pa.RecordBatch.from_arrays(
@@ -188,12 +198,11 @@ def gram_probabilities(grams: DataFrame, model: DataFrame) -> DataFrame:
     Order by order, from single characters up: the n-gram's own share, and its
     context's back-off weight times the probability without the first character.
     """
-    wanted = [grams.select("gram").distinct()]
-    for _ in range(ORDER - 1):
-        wanted.append(wanted[-1].select(F.expr("substring(gram, 2)").alias("gram")).distinct())
+    grams = grams.select("gram").distinct().checkpoint()
     known = model.filter("length = 1 AND gram <> ''").count()
     found = None
-    for length, table in enumerate(reversed(wanted), start=1):
+    for length in range(1, ORDER + 1):
+        table = grams.select(F.expr(f"right(gram, {length})").alias("gram")).distinct() if length < ORDER else grams
         own = model.filter((F.col("length") == length) & (F.char_length("gram") == length))
         contexts = model.filter((F.col("length") == length) & (F.char_length("gram") == length - 1))
         found_here = (table.withColumn("context", F.expr(f"left(gram, {length - 1})"))
@@ -207,7 +216,7 @@ def gram_probabilities(grams: DataFrame, model: DataFrame) -> DataFrame:
                 found.select(F.col("gram").alias("rest"), F.col("probability").alias("lower")), "rest")
             rest = F.col("lower")
         found = found_here.select("gram", (F.coalesce("share", F.lit(0.0))
-                                           + F.coalesce("weight", F.lit(1.0)) * rest).alias("probability"))
+                                           + F.coalesce("weight", F.lit(1.0)) * rest).alias("probability")).checkpoint()
     return found
 
 
@@ -226,13 +235,13 @@ def _score_batches(batches: Iterator[pa.RecordBatch], common) -> Iterator[pa.Rec
                 bits.append(run.column("bits").to_numpy())
                 continue
             if table is None:
-                all_codes, all_bits = np.concatenate(codes), np.concatenate(bits)
-                order = np.argsort(all_codes)
-                table, codes, bits = (all_codes[order], all_bits[order]), [], []
+                all_codes = pd.Index(np.concatenate(codes))
+                first = ~all_codes.duplicated()
+                table, codes, bits = (all_codes[first], np.concatenate(bits)[first]), [], []
             for packed in run.column("packed"):
                 own = _unpacked(packed)
                 points, ends, owner = _code_points(own.column("text").to_pylist())
-                worth = table[1][np.searchsorted(table[0], _codes(points, ends))] if len(ends) else np.zeros(0)
+                worth = table[1][table[0].get_indexer(_codes(points, ends))] if len(ends) else np.zeros(0)
                 yield pa.RecordBatch.from_arrays(
                     [*own.columns[:3], pa.array(np.bincount(owner, worth, own.num_rows), pa.float64()),
                      pa.array(np.bincount(owner, minlength=own.num_rows), pa.int64())],
@@ -246,20 +255,26 @@ def entropy(spark: SparkSession, docs: DataFrame, model: DataFrame, counts: Data
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
                         F.xxhash64("text").alias("text_hash"), F.spark_partition_id().alias("partition"),
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    blocks = saved(texts.mapInArrow(_pack_batches, "block long, packed binary"), "text-blocks")
+    part = F.expr(f"pmod((block >> 32) + block, {PARTS})").alias("part")
+    blocks = saved(texts.mapInArrow(_pack_batches, "block long, packed binary").select("*", part)
+                        .sortWithinPartitions("part", "block"), "text-blocks", "part")
     common = counts.orderBy(F.desc("n"), "gram").limit(COMMON).select("gram").checkpoint()
     codes = spark.sparkContext.broadcast(_gram_codes(common.toArrow().column("gram")))
-    grams = saved(blocks.mapInArrow(partial(_gram_batches, common=codes), "block long, gram string, code long"),
-                  "block-ngrams")
+    grams = saved(blocks.select("block", "packed").mapInArrow(partial(_gram_batches, common=codes), 
+                                                               "block long, gram string, code long"), "block-ngrams")
     worth = (gram_probabilities(grams.select("gram").unionByName(common), model)
-             .select("gram", (-F.log2("probability")).cast("float").alias("bits")).checkpoint())
+             .select("gram", (-F.log2("probability")).cast("float").alias("bits")))
     known = worth.join(common, "gram").toArrow()
     values = spark.sparkContext.broadcast((_gram_codes(known.column("gram")), known.column("bits").to_numpy()))
-    valued = grams.join(worth, "gram").select("block", "code", "bits", F.lit(None).cast("binary").alias("packed"))
+    valued = saved(grams.join(worth, "gram").select("block", "code", "bits", part), "ngram-bits", "part")
     both = valued.unionByName(blocks, allowMissingColumns=True)
-    parts = (both.repartition("block").sortWithinPartitions("block", F.col("packed").isNotNull())
-                 .mapInArrow(partial(_score_batches, common=values), _SCORES))
-    return parts.groupBy("doc_id", "lang", "text_hash").agg(F.sum("bits").alias("bits"), F.sum("chars").alias("chars"))
+    scored = None
+    for number in range(PARTS):
+        one = (both.filter(F.col("part") == number).drop("part").repartition("block")
+                   .sortWithinPartitions("block", F.col("packed").isNotNull())
+                   .mapInArrow(partial(_score_batches, common=values), _SCORES).checkpoint())
+        scored = scored.unionByName(one) if scored else one
+    return scored.groupBy("doc_id", "lang", "text_hash").agg(F.sum("bits").alias("bits"), F.sum("chars").alias("chars"))
 
 
 def judge_by_entropy(spark: SparkSession, docs: DataFrame, trusted: DataFrame,
@@ -283,7 +298,7 @@ def _judged(spark: SparkSession, docs: DataFrame, trusted: DataFrame, quantile:
     # The hash table holds ids alone, so texts are dealt out by id but never sorted.
     texts = docs.join(trusted.filter(trains).hint("shuffle_hash"), docs["doc_id"] == F.col("good_id"), "left_semi")
     counts = count_ngrams(texts).checkpoint()
-    scored = entropy(spark, docs, kneser_ney(counts).checkpoint(), counts).checkpoint()
+    scored = entropy(spark, docs, kneser_ney(counts), counts).checkpoint()
     shown = scored.join(trusted.filter(~trains), F.col("doc_id") == F.col("good_id"), "left_semi")
     usual = (shown.filter("chars > 0").groupBy(F.col("lang").alias("group"))
                   .agg(F.percentile_approx(F.col("bits") / F.col("chars"), 0.5, 10_000).alias("median")))
