@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ MOST_WIDE = 8
 WHOLE = 0xFFFFFFFF
 #: Bytes of text whose words are hashed and compared together.
 TOGETHER = 1 << 20
+#: Parts of the keys, and later of the documents, that are compared one after the other: only one is in a shuffle at a time.
+PARTS = 4
 BASE = 0x9E3779B97F4A7C15
 
 _KEYS = "key long, doc_id long, text_hash long, place long"
@@ -437,6 +439,9 @@ def _align_batches(batches: Iterator[pa.RecordBatch], min_words: int, min_simila
         rows = []
         for r in batch.to_pylist():
             text, other_text, word, other = r["text"].split(), r["other_text"].split(), r["begin"], r["other_begin"]
+            # A similar passage has at least so many words that the other text has too.
+            if sum(map(set(other_text).__contains__, text)) < min_similarity * min_words - 1e-6:
+                continue
             found: list[tuple[int, int]] = []
             for begin, end, other_begin, other_end, *flat in r["chains"]:
                 end = min(end, word + len(text))
@@ -473,6 +478,17 @@ def _widest_batches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterat
                           p["similarity"]) for row in batch.to_pylist() for p in widest(row["found"], min_words)], schema)
 
 
+def _matches(keys: DataFrame) -> DataFrame:
+    """Places of the keys that a text has in common with their first occurrences in another, and the range of its words."""
+    first = F.min(F.struct("doc_id", "text_hash", "place")).over(Window.partitionBy("key"))
+    return (keys.withColumn("other", first).filter("doc_id > other.doc_id")
+                .groupBy("doc_id", "text_hash", F.col("other.doc_id").alias("other_id"),
+                         F.col("other.text_hash").alias("other_hash"))
+                .agg(F.collect_list(F.struct("place", F.col("other.place").alias("other_place"))).alias("matches"),
+                     F.expr("min(place >> 32)").alias("first"),
+                     F.expr("max((place >> 32) + (place & 4294967295))").alias("last")))
+
+
 def shared_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
                     min_similarity: float = 0.8) -> DataFrame:
     """Passages of ``min_words`` words and more that an earlier document has as well.
@@ -498,12 +514,10 @@ def shared_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
                       .agg(F.collect_list("seed").alias("shared"),
                            F.expr("collect_list(IF(texts > 2, seed, NULL))").alias("common")))
         keys = saved(texts.join(known, "doc_id").mapInArrow(partial(_key_batches, min_words=min_words), _KEYS), "keys")
-        first = F.min(F.struct("doc_id", "text_hash", "place")).over(Window.partitionBy("key"))
-        chains = (keys.withColumn("first", first).filter("doc_id > first.doc_id")
-                  .groupBy("doc_id", "text_hash", F.col("first.doc_id").alias("other_id"),
-                           F.col("first.text_hash").alias("other_hash"))
-                  .agg(F.collect_list(F.struct("place", F.col("first.place").alias("other_place"))).alias("matches"),
-                       F.expr("max((place >> 32) + (place & 4294967295)) - min(place >> 32)").alias("reach"))
+        parts = [saved(_matches(keys.filter(F.pmod("key", F.lit(PARTS)) == number)), "matches") for number in range(PARTS)]
+        chains = (reduce(DataFrame.unionByName, parts).groupBy("doc_id", "text_hash", "other_id", "other_hash")
+                  .agg(F.flatten(F.collect_list("matches")).alias("matches"),
+                       (F.max("last") - F.min("first")).alias("reach"))
                   .filter(F.col("reach") >= SEED_WORDS).drop("reach")  # else a lone seed
                   .mapInArrow(partial(_chain_batches, min_words=min_words), _CHAINS).checkpoint())
         place, other = ["doc_id", "text_hash", "begin", "end"], ["other_id", "other_hash", "other_begin", "other_end"]
@@ -511,9 +525,12 @@ def shared_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
                         .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("begin", "end")).alias("ranges")))
         pieces = saved(texts.dropDuplicates(["doc_id", "text_hash"]).join(wanted, ["doc_id", "text_hash"])
                             .mapInArrow(_piece_batches, _PIECES), "passages")
-    others = pieces.select(*(F.col(p).alias(o) for o, p in zip(other, place)), F.col("text").alias("other_text"))
-    aligned = chains.join(pieces, place).join(others, other).mapInArrow(
-        partial(_align_batches, min_words=min_words, min_similarity=min_similarity), _ALIGNED)
-    return (aligned.groupBy("doc_id", "text_hash", "other_id", "other_hash")
-                   .agg(F.collect_set(F.struct("start", "end", "first_start", "first_end", "similarity")).alias("found"))
-                   .mapInArrow(partial(_widest_batches, min_words=min_words), PASSAGES).distinct())
+        others = pieces.select(*(F.col(p).alias(o) for o, p in zip(other, place)), F.col("text").alias("other_text"))
+        found = []
+        for number in range(PARTS):
+            aligned = (chains.filter(F.pmod(F.hash("doc_id"), F.lit(PARTS)) == number).join(pieces, place).join(others, other)
+                             .mapInArrow(partial(_align_batches, min_words=min_words, min_similarity=min_similarity), _ALIGNED))
+            found.append(aligned.groupBy("doc_id", "text_hash", "other_id", "other_hash")
+                         .agg(F.collect_set(F.struct("start", "end", "first_start", "first_end", "similarity")).alias("found"))
+                         .mapInArrow(partial(_widest_batches, min_words=min_words), PASSAGES).distinct().checkpoint())
+        return reduce(DataFrame.unionByName, found)

@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 
+from feedlake.llm import passages
 from feedlake.llm.passages import GAP_COST, chain_matches, edits, shared_passages, widest
 
 
@@ -134,5 +135,39 @@ def test_widest_keeps_every_run():
         assert len(kept) <= len(set(spans))
 
 
+def test_matches_are_found_part_by_part(spark, monkeypatch):
+    rng = random.Random(9)
+    stored = []
+
+    def counted(df, name, *by, saved=passages.saved):
+        table = saved(df, name, *by)
+        if name == "matches":
+            stored.append(table.selectExpr("coalesce(sum(size(matches)), 0)").first()[0])
+        return table
+
+    monkeypatch.setattr(passages, "saved", counted)
+    copies = [" ".join(words(rng, 300)) for _ in range(10)]
+    docs = spark.createDataFrame(list(enumerate(copies * 2)), "doc_id long, text string")
+    assert {tuple(r) for r in shared_passages(spark, docs).collect()} == {
+        (i + 10, 0, 300, i, 0, 300, 1.0) for i in range(10)}
+    assert sum(stored) >= 10 * 251 and max(stored) < sum(stored) / 2
+
+
+def test_texts_with_too_few_common_words_are_not_aligned(monkeypatch):
+    rng = random.Random(10)
+    phrase, calls = words(rng, 12), []
+    monkeypatch.setattr(passages, "align", lambda *a: calls.append(a) or [])
+
+    def row(number, text, other):
+        return (number, 1, 0, len(text), number + 1, 2, 0, len(other), [[0, len(text), 0, len(other), 40, 40, 12]],
+                " ".join(text).encode(), " ".join(other).encode())
+
+    a, b = (words(rng, 40) + phrase + words(rng, 40) for _ in range(2))
+    rows = [row(1, a, b), row(3, a, a)]
+    schema = passages._arrow_schema(passages._CHAINS + ", text binary, other_text binary")
+    list(passages._align_batches(iter([passages._batch_of(rows, schema)]), 50, 0.8))
+    assert len(calls) == 1 and calls[0][0] == calls[0][1]
+
+
 def test_no_documents(spark):
     assert shared_passages(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
